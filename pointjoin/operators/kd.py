@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from pointjoin.functions.geometry import as_col, reach
-from pointjoin.functions.random import uniform01
+from pointjoin.operators.filters import sample_mask
 from pointjoin.operators.stats import select_rank
 
 INF = float("inf")
@@ -120,7 +120,7 @@ def fit_splits(
     if not exact:
         frac = _spec_table(spark, {k: float(v) for k, v in (fraction or {}).items()}, "fraction")
         work = work.join(F.broadcast(frac), "spec_id").where(
-            uniform01(F.lit(seed), F.col("pt_id"), "kd-sample") < F.col("fraction")
+            sample_mask(seed, "pt_id", F.col("fraction"))
         ).drop("fraction")
     work = work.select("spec_id", "x", "y", F.lit(1).cast("long").alias("node"))
     work = work.persist(StorageLevel.MEMORY_AND_DISK)

@@ -117,6 +117,7 @@ def select_rank(
     near: float,
     accuracy: int = 100000,
     slack: int = 4,
+    tiebreak: list[str] | None = None,
 ) -> DataFrame:
     """Exact value at a 1-based rank per group, computed without a global sort.
 
@@ -127,7 +128,8 @@ def select_rank(
     counted and only the rows inside it are ranked.  The sketch's rank error
     is at most n / accuracy, so the bracket holds the wanted row; a group
     whose check fails anyway (tiny groups) is redone with an open bracket.
-    Returns (by..., n, value).
+    `tiebreak` columns order rows of equal value.  Returns (by..., n, value,
+    tiebreak...).
     """
     v = F.col(value)
     lo_p = max(0.0, near - slack / accuracy)
@@ -146,10 +148,12 @@ def select_rank(
             F.col("_b")[1].alias("_hi"),
         )
     )
-    return _select_in_bracket(values, stats, by, value)
+    return _select_in_bracket(values, stats, by, value, tiebreak or [])
 
 
-def _select_in_bracket(values: DataFrame, stats: DataFrame, by: list[str], value: str) -> DataFrame:
+def _select_in_bracket(
+    values: DataFrame, stats: DataFrame, by: list[str], value: str, tiebreak: list[str]
+) -> DataFrame:
     v = F.col(value)
     joined = values.join(stats, by)
     below = joined.groupBy(*by).agg(
@@ -167,9 +171,9 @@ def _select_in_bracket(values: DataFrame, stats: DataFrame, by: list[str], value
         F.when(ok, F.col("_r")).otherwise(F.col("_k")).alias("_r"),
     )
     inside = values.join(fixed, by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-    w = Window.partitionBy(*by).orderBy(v)
+    w = Window.partitionBy(*by).orderBy(v, *[F.col(c) for c in tiebreak])
     ranked = inside.withColumn("_pos", F.row_number().over(w))
-    return ranked.where(F.col("_pos") == F.col("_r")).select(*by, "n", v.alias(value))
+    return ranked.where(F.col("_pos") == F.col("_r")).select(*by, "n", v.alias(value), *tiebreak)
 
 
 def lower_median(values: DataFrame, by: list[str], value: str = "v") -> DataFrame:
