@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointjoin.functions.geometry import as_col, is_finite, reach, squared_distance
+from pointjoin.functions.random import uniform01
 from pointjoin.operators import grid as gridops
 from pointjoin.operators import kd as kdops
 
@@ -142,25 +143,44 @@ def keyed(side_rows: DataFrame, params: DataFrame, side: str) -> DataFrame:
 KEYS = ["spec_id", "_cell", "_gx", "_gy"]
 
 
-def _hot_keys(a_keyed: DataFrame, b_keyed: DataFrame, hot_rows: int, max_hot_keys: int) -> DataFrame:
+# Share of rows that the hot-key count looks at.  A key only needs splitting
+# when it holds more than hot_rows rows, and such a key still shows about
+# HOT_SAMPLE_ROWS rows in a sample of this share, so its estimate is close.
+HOT_SAMPLE_ROWS = 2000
+
+
+def _hot_keys(
+    a_rows: DataFrame, b_rows: DataFrame, params: DataFrame, hot_rows: int, max_hot_keys: int
+) -> DataFrame:
     """Keys with more than hot_rows rows on either side, with split factors.
 
-    At most max_hot_keys keys (the heaviest) are kept, so the table has a
+    Counted on a hashed sample of the rows (scaled back up), so detection
+    reads the inputs but keys and shuffles only a small share of them.  At
+    most max_hot_keys keys (the heaviest) are kept, so the table has a
     proven size bound and can be broadcast; keys beyond it simply stay
     unsplit and still join exactly.
     """
-    ca = a_keyed.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_na"))
-    cb = b_keyed.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_nb"))
-    t = F.lit(int(hot_rows))
+    q = min(1.0, HOT_SAMPLE_ROWS / float(hot_rows))
+    scale = F.lit(1.0 / q)
+
+    def counts(rows: DataFrame, side: str, name: str) -> DataFrame:
+        kept = rows.where(uniform01(F.lit(0), F.col("_hid"), "hot") < F.lit(q)) if q < 1.0 else rows
+        return keyed(kept, params, side).groupBy(*KEYS).agg((F.count(F.lit(1)) * scale).alias(name))
+
+    ca, cb = counts(a_rows, "a", "_na"), counts(b_rows, "b", "_nb")
+    # Flag keys at half the limit: an estimate a little low still splits.
+    t = F.lit(float(hot_rows) / 2.0)
+    per = F.lit(float(hot_rows))
     hot = (
         ca.where(F.col("_na") > t)
         .join(cb.where(F.col("_nb") > t), KEYS, "full")
         .select(
             *KEYS,
-            F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("_na"), F.lit(0)) / t)).cast("int").alias("_sa"),
-            F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("_nb"), F.lit(0)) / t)).cast("int").alias("_sb"),
-            (F.coalesce(F.col("_na"), F.lit(1)) * F.coalesce(F.col("_nb"), F.lit(1))).alias("_work"),
+            F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("_na"), F.lit(0.0)) / per)).cast("int").alias("_sa"),
+            F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("_nb"), F.lit(0.0)) / per)).cast("int").alias("_sb"),
+            (F.coalesce(F.col("_na"), F.lit(1.0)) * F.coalesce(F.col("_nb"), F.lit(1.0))).alias("_work"),
         )
+        .where((F.col("_sa") > 1) | (F.col("_sb") > 1))
         .orderBy(F.col("_work").desc())
         .limit(int(max_hot_keys))
         .drop("_work")
@@ -197,7 +217,7 @@ def pair_rows(
     )
     join_keys = list(KEYS)
     if salt:
-        hot = F.broadcast(_hot_keys(ak, bk, hot_rows, max_hot_keys))
+        hot = F.broadcast(_hot_keys(a_rows, b_rows, params, hot_rows, max_hot_keys))
         ak = ak.join(hot, KEYS, "left").select(
             "*",
         )
@@ -304,6 +324,7 @@ def distance_join(
         side_rows(a_ok), side_rows(b_ok), params,
         [f"_c_{i}" for i in range(len(a_cols))], [f"_c_{i}" for i in range(len(b_cols))],
         hot_rows=hot_rows,
+        salt=max(sa["n"], sb["n"]) > hot_rows,
     )
     return pairs.select(
         *[F.col(f"a__c_{i}").alias(f"a_{c}") for i, c in enumerate(a_cols)],

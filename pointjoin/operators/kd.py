@@ -122,15 +122,20 @@ def fit_splits(
         work = work.join(F.broadcast(frac), "spec_id").where(
             sample_mask(seed, "pt_id", F.col("fraction"))
         ).drop("fraction")
-    work = work.select("spec_id", "x", "y", F.lit(1).cast("long").alias("node"))
-    work = work.persist(StorageLevel.MEMORY_AND_DISK)
-    held = [work]
+    # The fitting input is read once per level, so it is kept; each level's
+    # nodes are recomputed from the splits found so far instead of being
+    # materialised level by level.
+    work = work.select("spec_id", "x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for level in range(max_depth):
             live = [k for k, d in depth.items() if d > level]
-            cur = work.where(F.col("spec_id").isin(live))
+            table = spark.createDataFrame(
+                [(k, splits[k]) for k in live], "spec_id long, _splits array<double>"
+            )
+            cur = work.join(F.broadcast(table), "spec_id")
+            node = kd_cell(F.col("x"), F.col("y"), F.col("_splits"), level) + F.lit(1 << level)
             v = F.col("x") if level % 2 == 0 else F.col("y")
-            cur = cur.select("spec_id", "node", v.alias("v"))
+            cur = cur.select("spec_id", node.alias("node"), v.alias("v"))
             if exact:
                 med = select_rank(cur, ["spec_id", "node"], "v", F.ceil(F.col("n") / F.lit(2.0)), near=0.5)
                 rows = med.select("spec_id", "node", "v").collect()
@@ -140,33 +145,10 @@ def fit_splits(
                     .agg(F.percentile_approx("v", 0.5, accuracy).alias("v"))
                     .collect()
                 )
-            level_splits = {}
             for r in rows:
                 splits[r["spec_id"]][r["node"] - 1] = float(r["v"])
-                level_splits[(r["spec_id"], r["node"])] = float(r["v"])
-            if level + 1 < max_depth:
-                table = spark.createDataFrame(
-                    [(k, n, s) for (k, n), s in level_splits.items()] or [(None, None, None)],
-                    "spec_id long, node long, split double",
-                )
-                nxt = (
-                    work.join(F.broadcast(table), ["spec_id", "node"], "left")
-                    .select(
-                        "spec_id",
-                        "x",
-                        "y",
-                        (
-                            F.col("node") * 2
-                            + F.when(v > F.coalesce(F.col("split"), F.lit(INF)), 1).otherwise(0)
-                        ).alias("node"),
-                    )
-                    .persist(StorageLevel.MEMORY_AND_DISK)
-                )
-                held.append(nxt)
-                work = nxt
     finally:
-        for df in held:
-            df.unpersist()
+        work.unpersist()
     return splits
 
 

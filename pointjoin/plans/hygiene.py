@@ -67,3 +67,51 @@ def batch_load_summary(spark: SparkSession, folder: str) -> DataFrame:
 def points_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The clean point table as it stood at load time `as_of` (UTC)."""
     return cleanops.points_as_of(_points(spark, folder), as_of)
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.
+CLEAN_POINTS_CTE = """clean AS (
+  SELECT DISTINCT pt_id, layer, x, y, note, seen_at, loaded_at, batch_id FROM plane_points
+  WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y))"""
+
+CLEAN_POINTS_SQL = f"WITH {CLEAN_POINTS_CTE} SELECT * FROM clean"
+
+POINTS_QUARANTINE_SQL = """
+SELECT DISTINCT pt_id, layer, x, y, batch_id,
+  CASE WHEN x IS NULL OR y IS NULL THEN 'null' WHEN isnan(x) OR isnan(y) THEN 'nan' ELSE 'infinite' END AS problem
+FROM plane_points WHERE NOT (x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y))"""
+
+LAYER_PROFILE_SQL = """
+WITH pts AS (SELECT DISTINCT pt_id, layer, x, y FROM plane_points),
+raw AS (SELECT layer, count(*) AS n FROM plane_points GROUP BY layer),
+cls AS (SELECT layer, count(*) AS points,
+  count(*) FILTER (WHERE x IS NULL OR y IS NULL) AS null_coord,
+  count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND (isnan(x) OR isnan(y))) AS nan_coord,
+  count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)
+                   AND (isinf(x) OR isinf(y))) AS inf_coord,
+  count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)) AS clean
+  FROM pts GROUP BY layer)
+SELECT l.layer, coalesce(r.n, 0) AS rows, coalesce(c.points, 0) AS points,
+  coalesce(r.n, 0) - coalesce(c.points, 0) AS repeated_rows,
+  coalesce(null_coord, 0) AS null_coord, coalesce(nan_coord, 0) AS nan_coord,
+  coalesce(inf_coord, 0) AS inf_coord, coalesce(clean, 0) AS clean
+FROM layers l LEFT JOIN raw r USING (layer) LEFT JOIN cls c USING (layer)"""
+
+DUPLICATE_REPORTS_SQL = """
+SELECT pt_id, any_value(layer) AS layer, count(*) AS copies FROM plane_points GROUP BY pt_id HAVING count(*) > 1"""
+
+LATE_ARRIVALS_SQL = """
+SELECT DISTINCT pt_id, layer, seen_at, loaded_at,
+  (epoch_us(loaded_at) - epoch_us(seen_at))::DOUBLE / 3.6e9 AS delay_hours
+FROM plane_points WHERE seen_at IS NOT NULL AND (epoch_us(loaded_at) - epoch_us(seen_at))::DOUBLE / 3.6e9 > 24"""
+
+BATCH_LOAD_SUMMARY_SQL = """
+SELECT batch_id, count(*) AS rows, count(DISTINCT pt_id) AS points, count(*) - count(DISTINCT pt_id) AS repeated_rows,
+  min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM plane_points GROUP BY batch_id"""
+
+POINTS_AS_OF_SQL = f"""WITH {CLEAN_POINTS_CTE}
+SELECT pt_id, layer, x, y, seen_at, loaded_at, batch_id FROM clean
+WHERE loaded_at <= TIMESTAMPTZ '2026-03-15 00:00:00+00'"""
+
+INCREMENTAL_POINT_LOAD_SQL = "SELECT DISTINCT * FROM plane_points"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pointjoin.operators import clean as cleanops
 from pointjoin.operators import join as joinops
 from pointjoin.operators import kd as kdops
+from pointjoin.operators.filters import sample_mask
 from pointjoin.operators.stats import layer_summary
 from pointjoin.plans import specs as specops
 
@@ -77,7 +78,7 @@ def load_requests(
     return JoinRequests(spark, specs, pts, stats)
 
 
-def _defining(req: JoinRequests, spec: dict) -> str:
+def defining(req: JoinRequests, spec: dict) -> str:
     sa, sb = req.layer_stats(spec, "a"), req.layer_stats(spec, "b")
     return joinops.defining_side(sa and sa["total_var"], sb and sb["total_var"])
 
@@ -88,7 +89,7 @@ def kd_splits(
     """Splits of every k-d request, fitted on its defining layer."""
     if not specs:
         return {}
-    rows = [(s["spec_id"], s["layer_a"] if _defining(req, s) == "a" else s["layer_b"]) for s in specs]
+    rows = [(s["spec_id"], s["layer_a"] if defining(req, s) == "a" else s["layer_b"]) for s in specs]
     table = req.spark.createDataFrame(rows, "spec_id long, layer string")
     pts = req.points.select("pt_id", "layer", "x", "y").join(F.broadcast(table), "layer")
     depth = {s["spec_id"]: int(s["depth"]) for s in specs}
@@ -115,7 +116,7 @@ def param_table(
             rows.append(joinops.grid_param_row(s["spec_id"], eps, sa, sb, s["nx"], s["ny"]))
         else:
             rows.append(
-                joinops.kd_param_row(s["spec_id"], eps, sa, sb, splits[s["spec_id"]], int(s["depth"]), _defining(req, s))
+                joinops.kd_param_row(s["spec_id"], eps, sa, sb, splits[s["spec_id"]], int(s["depth"]), defining(req, s))
             )
     return req.spark.createDataFrame(rows, joinops.PARAM_SCHEMA)
 
@@ -125,18 +126,33 @@ def pairs(
     method: str | None = None,
     eps_factor: float = 1.0,
     columns: list[str] | None = None,
+    a_fraction: dict | None = None,
+    seed: int = 0,
     **kw,
 ) -> DataFrame:
-    """spec_id plus a_<col> and b_<col> for every qualifying pair of every request."""
+    """spec_id plus a_<col> and b_<col> for every qualifying pair of every request.
+
+    `a_fraction` maps spec_id to a share of layer_a points to keep, decided
+    by hashing (seed, pt_id); the pairs of the kept points are exact.
+    """
     cols = columns or ["pt_id", "x", "y"]
     params = param_table(req, method, eps_factor)
 
     def side_rows(which: str) -> DataFrame:
         s = req.side(which)
+        if which == "a" and a_fraction is not None:
+            frac = req.spark.createDataFrame(
+                [(int(k), float(v)) for k, v in a_fraction.items()], "spec_id long, _frac double"
+            )
+            s = s.join(F.broadcast(frac), "spec_id").where(sample_mask(seed, "pt_id", F.col("_frac")))
         return s.select(
             "spec_id", "x", "y", F.xxhash64("pt_id").alias("_hid"), *[F.col(c).alias(f"_v_{c}") for c in cols]
         )
 
+    if "salt" not in kw:
+        # No key can hold more rows than its layer, so small layers never need splitting.
+        hot_rows = kw.get("hot_rows", joinops.DEFAULT_HOT_ROWS)
+        kw["salt"] = max((v.get("n") or 0 for v in req.stats.values()), default=0) > hot_rows
     out = joinops.pair_rows(
         side_rows("a"), side_rows("b"), params, [f"_v_{c}" for c in cols], [f"_v_{c}" for c in cols], **kw
     )

@@ -141,3 +141,48 @@ def validate_boxes(boxes: DataFrame, layers: DataFrame) -> DataFrame:
 
 def box_query_validation(boxes: DataFrame, layers: DataFrame) -> DataFrame:
     return validate_boxes(boxes, layers).select("box_id", "layer_norm", "valid", "reason")
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.
+VALID_JOIN_SPECS_CTE = """valid AS (
+  SELECT spec_id, layer_a, layer_b, eps, lower(trim(method)) AS method,
+    coalesce(nx, 16) AS nx, coalesce(ny, 16) AS ny, coalesce(depth, 6) AS depth, coalesce(fraction, 0.1) AS fraction
+  FROM join_specs
+  WHERE eps IS NOT NULL AND isfinite(eps) AND eps >= 0 AND lower(trim(method)) IN ('grid', 'kd')
+    AND layer_a IN (SELECT layer FROM layers) AND layer_b IN (SELECT layer FROM layers))"""
+
+JOIN_SPEC_VALIDATION_SQL = """
+SELECT spec_id,
+  CASE WHEN lower(trim(method)) IN ('grid', 'kd') THEN lower(trim(method)) END AS method_norm,
+  reason IS NULL AS valid, reason
+FROM (SELECT *, CASE
+    WHEN eps IS NULL THEN 'eps is null'
+    WHEN NOT isfinite(eps) THEN 'eps is not finite'
+    WHEN eps < 0 THEN 'eps is negative'
+    WHEN lower(trim(method)) NOT IN ('grid', 'kd') THEN 'unknown method'
+    WHEN layer_a NOT IN (SELECT layer FROM layers) THEN 'layer_a is not in the catalogue'
+    WHEN layer_b NOT IN (SELECT layer FROM layers) THEN 'layer_b is not in the catalogue'
+  END AS reason FROM join_specs)"""
+
+GEN_SPEC_VALIDATION_SQL = """
+SELECT spec_id, family_norm, reason IS NULL AS valid, reason FROM (
+  SELECT spec_id, lower(trim(family)) AS family_norm, CASE
+    WHEN lower(trim(family)) NOT IN ('uniform', 'blobs', 'gaussian') THEN 'unknown_family'
+    WHEN n_points IS NULL OR n_points < 1 THEN 'bad_count'
+    WHEN seed IS NULL THEN 'no_seed'
+    WHEN lower(trim(family)) IN ('uniform', 'blobs') AND NOT (isfinite(coalesce(low, -50.0))
+      AND isfinite(coalesce(high, 50.0)) AND coalesce(low, -50.0) < coalesce(high, 50.0)) THEN 'bad_box'
+    WHEN lower(trim(family)) = 'blobs' AND NOT (coalesce(centers, 40) >= 1 AND isfinite(coalesce(std, 1.0))
+      AND coalesce(std, 1.0) > 0) THEN 'bad_blob_params'
+    WHEN lower(trim(family)) = 'gaussian' AND NOT coalesce(variance IS NOT NULL AND isfinite(variance) AND variance > 0
+      AND shift IS NOT NULL AND isfinite(shift), false) THEN 'bad_gaussian_params'
+  END AS reason FROM gen_specs)"""
+
+BOX_QUERY_VALIDATION_SQL = """
+SELECT box_id, layer_norm, reason IS NULL AS valid, reason FROM (
+  SELECT box_id, lower(trim(layer)) AS layer_norm, CASE
+    WHEN layer IS NULL THEN 'no_layer'
+    WHEN lower(trim(layer)) NOT IN (SELECT layer FROM layers) THEN 'unknown_layer'
+    WHEN xmin IS NULL OR xmax IS NULL OR ymin IS NULL OR ymax IS NULL THEN 'null_edge'
+    WHEN xmin > xmax OR ymin > ymax THEN 'inverted'
+  END AS reason FROM query_boxes)"""
