@@ -68,13 +68,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: list[str] | No
         )
         n2 = nodes.join(F.broadcast(kt), key)
         e2 = edges.join(F.broadcast(kt), key)
-        packed_nodes = n2.select("_kid", "node")
         packed_edges = e2.select(
-            F.struct(F.col("_kid"), F.col("u")).alias("u"), F.struct(F.col("_kid"), F.col("v")).alias("v")
+            F.struct(F.col("_kid").alias("k"), F.col("u").alias("n")).alias("u"),
+            F.struct(F.col("_kid").alias("k"), F.col("v").alias("n")).alias("v"),
         )
-        comp = _components(packed_nodes.select(F.struct("_kid", "node").alias("node")), packed_edges)
+        packed_nodes = n2.select(F.struct(F.col("_kid").alias("k"), F.col("node").alias("n")).alias("node"))
+        comp = _components(packed_nodes, packed_edges)
         out = comp.select(
-            F.col("node._kid").alias("_kid"), F.col("node.node").alias("node"), F.col("component.node").alias("component")
+            F.col("node.k").alias("_kid"), F.col("node.n").alias("node"), F.col("component.n").alias("component")
         )
         return out.join(F.broadcast(kt), "_kid").select(*key, "node", "component")
     return _components(nodes.select("node"), edges.select("u", "v"))
