@@ -115,3 +115,8 @@ SELECT pt_id, layer, x, y, seen_at, loaded_at, batch_id FROM clean
 WHERE loaded_at <= TIMESTAMPTZ '2026-03-15 00:00:00+00'"""
 
 INCREMENTAL_POINT_LOAD_SQL = "SELECT DISTINCT * FROM plane_points"
+
+LAYER_HOURLY_COUNTS_SQL = """
+SELECT layer, time_bucket(INTERVAL 1 hour, seen_at) AS window_start, count(DISTINCT pt_id) AS points,
+  count(DISTINCT pt_id) FILTER (WHERE loaded_at > time_bucket(INTERVAL 1 hour, seen_at) + INTERVAL 2 hour) AS late_points
+FROM plane_points WHERE seen_at IS NOT NULL GROUP BY ALL"""

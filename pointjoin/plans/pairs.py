@@ -375,3 +375,7 @@ PAIR_KEYS_SQL = f"WITH {PAIRS_CTE} SELECT spec_id, a_pt_id, b_pt_id FROM pairs"
 
 SPEC_PAIR_COUNTS_SQL = f"""WITH {PAIRS_CTE}
 SELECT v.spec_id, count(p.a_pt_id) AS pair_count FROM valid v LEFT JOIN pairs p USING (spec_id) GROUP BY v.spec_id"""
+
+PAIR_MERGE_SQL = f"""WITH {PAIRS_CTE}
+SELECT p.spec_id, p.a_pt_id, p.b_pt_id, greatest(a.batch_id, b.batch_id) AS first_batch
+FROM pairs p JOIN clean a ON a.pt_id = p.a_pt_id JOIN clean b ON b.pt_id = p.b_pt_id"""
