@@ -1,15 +1,9 @@
-"""Entry-point jobs: run every valid join request and save its pairs.
-
-`run_join_specs` writes each request's pairs to its own folder
-(spec=<id>) in its own job.  A folder counts as complete only when Spark's
-commit marker (_SUCCESS) is in it, so after a stop the finished requests
-are skipped and an interrupted one is rewritten from scratch; no request
-is ever left with partial output that looks complete.
-"""
+"""Entry-point jobs: run every valid join request, save its pairs, time the methods."""
 
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +13,7 @@ from pointjoin.plans import joins as joinplans
 from pointjoin.plans.cells import new_output_dir
 from pointjoin.plans.pairs import PAIR_COLUMNS, requests
 from pointjoin.sources.csv import PAIRS_CSV_SCHEMA
-from pointjoin.sources.fs import exists
+from pointjoin.sources.fs import list_dirs, touch
 
 
 def only(req: joinplans.JoinRequests, spec: dict) -> joinplans.JoinRequests:
@@ -30,24 +24,42 @@ def only(req: joinplans.JoinRequests, spec: dict) -> joinplans.JoinRequests:
 def run_join_specs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run every valid request, write its pairs, and report its pair count.
 
-    Pair counts are read from the written folders.  Invalid requests are
-    reported by `join_spec_validation`.
+    All pending requests run as one plan whose output is written in one job,
+    a folder per request (runs/<run>/spec_id=<id>).  Only when the job has
+    committed is each request marked done (_done/<spec_id>@<run>); a stop
+    before that leaves no marker, so the rerun redoes those requests in a new
+    run folder and a half-written folder is never read.  Pair counts are read
+    from the committed folders.  Invalid requests are reported by
+    `join_spec_validation`.
     """
     out = out_dir or new_output_dir(spark, "pairs")
     req = requests(spark, folder)
-    for s in req.specs:
-        path = f"{out}/spec={s['spec_id']}"
-        if exists(spark, f"{path}/_SUCCESS"):
-            continue
-        mode = "overwrite" if exists(spark, path) else "error"
-        joinplans.pairs(only(req, s)).select(*PAIR_COLUMNS[1:]).write.mode(mode).parquet(path)
+    done = {}
+    for name in list_dirs(spark, f"{out}/_done"):
+        spec, run = name.split("@")
+        done[int(spec)] = run
+    pending = [s for s in req.specs if s["spec_id"] not in done]
+    if pending:
+        run = uuid.uuid4().hex
+        pairs = joinplans.pairs(replace(req, specs=pending)).select(*PAIR_COLUMNS)
+        pairs.write.mode("error").partitionBy("spec_id").parquet(f"{out}/runs/{run}")
+        for s in pending:
+            touch(spark, f"{out}/_done/{s['spec_id']}@{run}")
+            done[s["spec_id"]] = run
     specs = req.spec_table().select("spec_id", F.col("method").alias("method_norm"))
-    if not req.specs:
+    counts = None
+    for run in sorted(set(done.values())):
+        ids = [k for k, v in done.items() if v == run]
+        path = f"{out}/runs/{run}"
+        if not list_dirs(spark, path):
+            continue
+        part = spark.read.parquet(path).where(F.col("spec_id").isin(ids)).groupBy("spec_id").agg(
+            F.count(F.lit(1)).alias("pair_count")
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    if counts is None:
         return specs.withColumn("pair_count", F.lit(0).cast("long"))
-    written = spark.read.parquet(out).groupBy(F.col("spec").cast("long").alias("spec_id")).agg(
-        F.count(F.lit(1)).alias("pair_count")
-    )
-    return specs.join(written, "spec_id", "left").select(
+    return specs.join(counts, "spec_id", "left").select(
         "spec_id", "method_norm", F.coalesce("pair_count", F.lit(0).cast("long")).alias("pair_count")
     )
 
