@@ -125,14 +125,37 @@ def _fine_range(v: Column, side: str) -> Column:
     return F.sequence(F.floor((v - r) / g), F.floor((v + r) / g))
 
 
-def keyed(side_rows: DataFrame, params: DataFrame, side: str) -> DataFrame:
+def _param_fields() -> list[tuple[str, str]]:
+    return [tuple(f.strip().split(" ", 1)) for f in PARAM_SCHEMA.split(",")]
+
+
+def attach_params(side_rows: DataFrame, params) -> DataFrame:
+    """Add the request parameters to each row.
+
+    `params` is either the parameter table (one row per request, built on
+    the driver from a bounded list of requests, so it is broadcast and
+    joined on spec_id) or a single parameter row, given as a tuple, whose
+    values become literals that Spark folds into the expressions.
+    """
+    if isinstance(params, DataFrame):
+        return side_rows.join(F.broadcast(params), "spec_id")
+    fields = [(n, t) for n, t in _param_fields() if n != "spec_id"]
+    values = dict(zip([n for n, _ in _param_fields()], params))
+    lits = []
+    for name, typ in fields:
+        v = values[name]
+        c = F.array(*[F.lit(float(x)) for x in v]) if typ.startswith("array") else F.lit(v)
+        lits.append(c.cast(typ).alias(name))
+    return side_rows.select("*", *lits)
+
+
+def keyed(side_rows: DataFrame, params, side: str) -> DataFrame:
     """Attach the request parameters and explode each row to its keys.
 
-    `side_rows` has spec_id, x, y, _hid and payload columns.  The parameter
-    table has one row per request; it is built on the driver from a bounded
-    list of requests, so it is broadcast.
+    `side_rows` has spec_id, x, y, _hid and payload columns; `params` is as
+    for `attach_params`.
     """
-    rows = side_rows.join(F.broadcast(params), "spec_id")
+    rows = attach_params(side_rows, params)
     return (
         rows.withColumn("_cell", F.explode(_coarse_cells(side)))
         .withColumn("_gx", F.explode(_fine_range(F.col("x"), side)))
@@ -308,7 +331,7 @@ def distance_join(
         )
         splits = kdops.fit_splits(pts, {0: depth}, fraction={0: fraction}, seed=seed)[0]
         row = kd_param_row(0, e, sa, sb, splits, depth, side)
-    params = spark.createDataFrame([row], PARAM_SCHEMA)
+    params = row
     a_cols, b_cols = list(a.columns), list(b.columns)
 
     def side_rows(df: DataFrame) -> DataFrame:
