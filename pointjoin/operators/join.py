@@ -105,16 +105,26 @@ def defining_side(total_var_a, total_var_b) -> str:
     return "a" if total_var_a < total_var_b else "b"
 
 
-def _coarse_cells(side: str) -> Column:
-    """Array of the request cells a row reaches (one cell when assigned)."""
+def _coarse_cells(side: str, methods=("grid", "kd")) -> Column:
+    """Array of the request cells a row reaches (one cell when assigned).
+
+    Only the cell expressions of the methods present are built.
+    """
     x, y = F.col("x"), F.col("y")
     copied = F.col("copy_side") == F.lit(side)
     rx = F.when(copied, reach(x, F.col("eps"))).otherwise(F.lit(0.0))
     ry = F.when(copied, reach(y, F.col("eps"))).otherwise(F.lit(0.0))
-    ixs = gridops.index_range(x, F.col("xmin"), F.col("wx"), F.col("nx"), rx)
-    iys = gridops.index_range(y, F.col("ymin"), F.col("wy"), F.col("ny"), ry)
-    grid_cells = F.flatten(F.transform(ixs, lambda i: F.transform(iys, lambda j: i + F.col("nx") * j)))
-    kd_cells = kdops.kd_reach_cells(x, y, F.col("splits"), F.col("depth"), rx, ry)
+    grid_cells = kd_cells = None
+    if "grid" in methods:
+        ixs = gridops.index_range(x, F.col("xmin"), F.col("wx"), F.col("nx"), rx)
+        iys = gridops.index_range(y, F.col("ymin"), F.col("wy"), F.col("ny"), ry)
+        grid_cells = F.flatten(F.transform(ixs, lambda i: F.transform(iys, lambda j: i + F.col("nx") * j)))
+    if "kd" in methods:
+        kd_cells = kdops.kd_reach_cells(x, y, F.col("splits"), F.col("depth"), rx, ry)
+    if grid_cells is None:
+        return kd_cells
+    if kd_cells is None:
+        return grid_cells
     return F.when(F.col("method") == "kd", kd_cells).otherwise(grid_cells)
 
 
@@ -149,15 +159,17 @@ def attach_params(side_rows: DataFrame, params) -> DataFrame:
     return side_rows.select("*", *lits)
 
 
-def keyed(side_rows: DataFrame, params, side: str) -> DataFrame:
+def keyed(side_rows: DataFrame, params, side: str, methods=None) -> DataFrame:
     """Attach the request parameters and explode each row to its keys.
 
     `side_rows` has spec_id, x, y, _hid and payload columns; `params` is as
     for `attach_params`.
     """
     rows = attach_params(side_rows, params)
+    if methods is None:
+        methods = (params[1],) if isinstance(params, tuple) else ("grid", "kd")
     return (
-        rows.withColumn("_cell", F.explode(_coarse_cells(side)))
+        rows.withColumn("_cell", F.explode(_coarse_cells(side, tuple(methods))))
         .withColumn("_gx", F.explode(_fine_range(F.col("x"), side)))
         .withColumn("_gy", F.explode(_fine_range(F.col("y"), side)))
     )
@@ -173,7 +185,7 @@ HOT_SAMPLE_ROWS = 2000
 
 
 def _hot_keys(
-    a_rows: DataFrame, b_rows: DataFrame, params: DataFrame, hot_rows: int, max_hot_keys: int
+    a_rows: DataFrame, b_rows: DataFrame, params, hot_rows: int, max_hot_keys: int, methods=None
 ) -> DataFrame:
     """Keys with more than hot_rows rows on either side, with split factors.
 
@@ -188,7 +200,7 @@ def _hot_keys(
 
     def counts(rows: DataFrame, side: str, name: str) -> DataFrame:
         kept = rows.where(uniform01(F.lit(0), F.col("_hid"), "hot") < F.lit(q)) if q < 1.0 else rows
-        return keyed(kept, params, side).groupBy(*KEYS).agg((F.count(F.lit(1)) * scale).alias(name))
+        return keyed(kept, params, side, methods).groupBy(*KEYS).agg((F.count(F.lit(1)) * scale).alias(name))
 
     ca, cb = counts(a_rows, "a", "_na"), counts(b_rows, "b", "_nb")
     # Flag keys at half the limit: an estimate a little low still splits.
@@ -224,23 +236,26 @@ def pair_rows(
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     salt: bool = True,
+    methods=None,
 ) -> DataFrame:
     """All (a, b) within each request's eps: spec_id, a_<a_cols>, b_<b_cols>.
 
+    `methods` names the cell methods among the requests (both when unknown).
+
     a_rows and b_rows have spec_id, x, y, _hid (a row key for bucketing) and
     the payload columns to carry.
     """
-    ak = keyed(a_rows, params, "a").select(
+    ak = keyed(a_rows, params, "a", methods).select(
         *KEYS, "eps", "_hid", *[F.col(c).alias(f"a_{c}") for c in a_cols],
         F.col("x").alias("_ax"), F.col("y").alias("_ay"),
     )
-    bk = keyed(b_rows, params, "b").select(
+    bk = keyed(b_rows, params, "b", methods).select(
         *KEYS, "_hid", *[F.col(c).alias(f"b_{c}") for c in b_cols],
         F.col("x").alias("_bx"), F.col("y").alias("_by"),
     )
     join_keys = list(KEYS)
     if salt:
-        hot = F.broadcast(_hot_keys(a_rows, b_rows, params, hot_rows, max_hot_keys))
+        hot = F.broadcast(_hot_keys(a_rows, b_rows, params, hot_rows, max_hot_keys, methods))
         ak = ak.join(hot, KEYS, "left").select(
             "*",
         )

@@ -80,8 +80,10 @@ def merge_pairs(
             )
 
         cols = ["_v_pt_id", "_v_batch"]
-        fresh = joinops.pair_rows(side("a", True), side("b", None), params, cols, cols, salt=False).unionByName(
-            joinops.pair_rows(side("a", False), side("b", True), params, cols, cols, salt=False)
+        hot = max((v.get("n") or 0 for v in req.stats.values()), default=0) > joinops.DEFAULT_HOT_ROWS
+        kw = dict(salt=hot, methods=sorted({s["method"] for s in specs}) or ["grid"])
+        fresh = joinops.pair_rows(side("a", True), side("b", None), params, cols, cols, **kw).unionByName(
+            joinops.pair_rows(side("a", False), side("b", True), params, cols, cols, **kw)
         )
         fresh.select(
             "spec_id",

@@ -39,10 +39,13 @@ class JoinRequests:
 
     def spec_table(self) -> DataFrame:
         """spec_id, layer_a, layer_b, eps, method of the valid requests (small, local)."""
-        rows = [(s["spec_id"], s["layer_a"], s["layer_b"], float(s["eps"]), s["method"]) for s in self.specs]
-        return self.spark.createDataFrame(
-            rows, "spec_id long, layer_a string, layer_b string, eps double, method string"
-        )
+        key = tuple(s["spec_id"] for s in self.specs)
+        cached = self.__dict__.get("_spec_table")
+        if cached is None or cached[0] != key:
+            rows = [(s["spec_id"], s["layer_a"], s["layer_b"], float(s["eps"]), s["method"]) for s in self.specs]
+            df = self.spark.createDataFrame(rows, "spec_id long, layer_a string, layer_b string, eps double, method string")
+            self.__dict__["_spec_table"] = (key, df)
+        return self.__dict__["_spec_table"][1]
 
     def side(self, which: str, columns: list[str] | None = None) -> DataFrame:
         """Clean points of each request's layer_a (which='a') or layer_b ('b'), with spec_id."""
@@ -94,7 +97,8 @@ def kd_splits(
     pts = req.points.select("pt_id", "layer", "x", "y").join(F.broadcast(table), "layer")
     depth = {s["spec_id"]: int(s["depth"]) for s in specs}
     fraction = {s["spec_id"]: float(s["fraction"]) for s in specs}
-    return kdops.fit_splits(pts, depth, exact=exact, fraction=fraction, seed=seed)
+    sizes = {k: (req.stats.get(layer) or {}).get("n") or 0 for k, layer in rows}
+    return kdops.fit_splits(pts, depth, exact=exact, fraction=fraction, seed=seed, sizes=sizes)
 
 
 def param_table(
@@ -153,6 +157,7 @@ def pairs(
         # No key can hold more rows than its layer, so small layers never need splitting.
         hot_rows = kw.get("hot_rows", joinops.DEFAULT_HOT_ROWS)
         kw["salt"] = max((v.get("n") or 0 for v in req.stats.values()), default=0) > hot_rows
+    kw.setdefault("methods", sorted({method or s["method"] for s in req.specs}) or ["grid"])
     out = joinops.pair_rows(
         side_rows("a"), side_rows("b"), params, [f"_v_{c}" for c in cols], [f"_v_{c}" for c in cols], **kw
     )

@@ -28,7 +28,8 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
 
 
 def _catalogue(layers: DataFrame, name: str) -> DataFrame:
-    return layers.select(F.col("layer").alias(name), F.lit(True).alias(f"_{name}_known")).distinct()
+    """Catalogue lookup table; the catalogue is a short fixed list, so it is broadcast."""
+    return F.broadcast(layers.select(F.col("layer").alias(name), F.lit(True).alias(f"_{name}_known")).distinct())
 
 
 def validate_join_specs(specs: DataFrame, layers: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def gen_spec_validation(gen: DataFrame) -> DataFrame:
 
 def validate_boxes(boxes: DataFrame, layers: DataFrame) -> DataFrame:
     """All query_boxes columns plus layer_norm, valid and reason."""
-    cat = layers.select(F.col("layer").alias("layer_norm"), F.lit(True).alias("_known")).distinct()
+    cat = F.broadcast(layers.select(F.col("layer").alias("layer_norm"), F.lit(True).alias("_known")).distinct())
     b = boxes.withColumn("layer_norm", normalise_name("layer")).join(cat, "layer_norm", "left")
     edges = [F.col(c) for c in ("xmin", "xmax", "ymin", "ymax")]
     any_null = edges[0].isNull() | edges[1].isNull() | edges[2].isNull() | edges[3].isNull()
