@@ -105,7 +105,7 @@ def defining_side(total_var_a, total_var_b) -> str:
     return "a" if total_var_a < total_var_b else "b"
 
 
-def _coarse_cells(side: str, methods=("grid", "kd")) -> Column:
+def coarse_cells(side: str, methods=("grid", "kd")) -> Column:
     """Array of the request cells a row reaches (one cell when assigned).
 
     Only the cell expressions of the methods present are built.
@@ -169,7 +169,7 @@ def keyed(side_rows: DataFrame, params, side: str, methods=None) -> DataFrame:
     if methods is None:
         methods = (params[1],) if isinstance(params, tuple) else ("grid", "kd")
     return (
-        rows.withColumn("_cell", F.explode(_coarse_cells(side, tuple(methods))))
+        rows.withColumn("_cell", F.explode(coarse_cells(side, tuple(methods))))
         .withColumn("_gx", F.explode(_fine_range(F.col("x"), side)))
         .withColumn("_gy", F.explode(_fine_range(F.col("y"), side)))
     )
