@@ -119,3 +119,12 @@ def test_grid_kd_and_brute_force_agree(spark, a, b, eps, shape, depth):
     if eps > 0:
         assert set(want) <= set(brute_pairs(a, b, eps * 2))
     assert all(math.isfinite(v) for p in a + b for v in p)
+
+
+def test_sampled_hot_key_detection_keeps_every_pair(spark):
+    # 3000 copies of one location meet one partner; the far points have none.
+    a = [(5.0, 5.0)] * 3000
+    b = [(5.0, 5.0)] + [(100.0 + i, -100.0) for i in range(50)]
+    df = distance_join(table(spark, a), table(spark, b), 0.1, hot_rows=2500)
+    assert df.count() == 3000
+    assert df.where("b_id != 0").count() == 0
