@@ -83,8 +83,8 @@ def method_timing_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Wall-clock seconds of both methods on every valid request.
 
     For each request and method: preparation (statistics, grid or tree
-    fitting), the join with its count, and the total, as the original
-    scripts print.  Timings come from the driver's clock around each action.
+    fitting), the join with its count, and the total.  Timings come from the
+    driver's clock around each action.
     """
     req = requests(spark, folder)
     rows = []
