@@ -281,11 +281,23 @@ def pair_rows(
 
 
 def row_hash(df: DataFrame, id_col: str | None) -> Column:
+    """A per-row key: the hash of `id_col`, or of all columns when there is none."""
     if id_col:
         return F.xxhash64(F.col(id_col))
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
+def bucket_key(df: DataFrame, id_col: str | None) -> Column:
+    """The key that spreads a hot cell's rows over buckets.
+
+    Without an id column, identical rows would share a hash and land in one
+    bucket, so the row's position is mixed in.
+    """
+    if id_col:
+        return F.xxhash64(F.col(id_col))
+    return F.xxhash64(*[F.col(c) for c in df.columns], F.monotonically_increasing_id())
+
+
 def _side_stats(df: DataFrame, x: str, y: str) -> dict:
     r = df.agg(
         F.count(F.lit(1)).alias("n"),
@@ -354,7 +366,7 @@ def distance_join(
             F.lit(0).cast("long").alias("spec_id"),
             F.col(x).cast("double").alias("x"),
             F.col(y).cast("double").alias("y"),
-            row_hash(df, id_col).alias("_hid"),
+            bucket_key(df, id_col).alias("_hid"),
             *[F.col(c).alias(f"_c_{i}") for i, c in enumerate(df.columns)],
         )
 

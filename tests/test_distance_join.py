@@ -128,3 +128,10 @@ def test_sampled_hot_key_detection_keeps_every_pair(spark):
     df = distance_join(table(spark, a), table(spark, b), 0.1, hot_rows=2500)
     assert df.count() == 3000
     assert df.where("b_id != 0").count() == 0
+
+
+def test_identical_rows_in_a_hot_cell_are_spread(spark):
+    # Identical rows with no id column: every copy must still pair with every partner.
+    a = spark.createDataFrame([(1.0, 1.0)] * 40, "x double, y double")
+    b = spark.createDataFrame([(1.0, 1.0)] * 30, "x double, y double")
+    assert distance_join(a, b, 0.5, hot_rows=8).count() == 1200

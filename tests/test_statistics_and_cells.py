@@ -206,3 +206,19 @@ def test_gaussian_rings_follow_ranks(spark, small):
         for i, p in enumerate(ranked):
             want = 2 if step == 0 else min(2, i // step)
             assert got[p[0]] == want
+
+
+def test_method_choice_marks_one_setting_per_request(spark, small):
+    from pointjoin.plans import tuning
+
+    rows = tuning.choose_join_method(spark, small).collect()
+    by_spec = defaultdict(list)
+    for r in rows:
+        by_spec[r.spec_id].append(r)
+        assert r.est_comparisons >= 0 and r.est_copies >= 0
+    _, valid = duck_rows(small, pairs.PAIR_COUNTS_SQL)
+    assert set(by_spec) == {v[0] for v in valid}
+    for rs in by_spec.values():
+        assert len(rs) == 4 and sum(r.chosen for r in rs) == 1
+        best = min(r.est_cost for r in rs)
+        assert [r for r in rs if r.chosen][0].est_cost == best
