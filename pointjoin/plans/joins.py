@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointjoin.operators import clean as cleanops
@@ -168,23 +168,76 @@ def pairs(
     )
 
 
-def neighbour_counts(req: JoinRequests, pair_df: DataFrame | None = None) -> DataFrame:
+def location_pairs(
+    req: JoinRequests,
+    method: str | None = None,
+    eps_factor: float = 1.0,
+    a_fraction: dict | None = None,
+    seed: int = 0,
+    **kw,
+) -> DataFrame:
+    """spec_id, a_x, a_y, a_w, b_x, b_y, b_w for every pair of locations within eps.
+
+    The points of each side that sit at the same coordinates are merged into
+    one location whose weight w is their number.  The merge is a grouped
+    count, combined map-side, so a location holding a large share of a layer
+    reaches the join as one row per task instead of all its points, and the
+    join compares locations, not points.  Under bag semantics the number of
+    point pairs behind a location pair is a_w * b_w, so counts built on these
+    rows are exact without listing the pairs of a crowded location.
+    `a_fraction` is as for `pairs`; points are kept before they are merged.
+    """
+    params = param_table(req, method, eps_factor)
+
+    def side_rows(which: str) -> DataFrame:
+        s = req.side(which, ["pt_id", "layer", "x", "y"])
+        if which == "a" and a_fraction is not None:
+            frac = req.spark.createDataFrame(
+                [(int(k), float(v)) for k, v in a_fraction.items()], "spec_id long, _frac double"
+            )
+            s = s.join(F.broadcast(frac), "spec_id").where(sample_mask(seed, "pt_id", F.col("_frac")))
+        loc = s.groupBy("spec_id", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+        return loc.select(
+            "spec_id", "x", "y", F.xxhash64("x", "y").alias("_hid"),
+            F.col("x").alias("_v_x"), F.col("y").alias("_v_y"), F.col("w").alias("_v_w"),
+        )
+
+    if "salt" not in kw:
+        hot_rows = kw.get("hot_rows", joinops.DEFAULT_HOT_ROWS)
+        kw["salt"] = max((v.get("n") or 0 for v in req.stats.values()), default=0) > hot_rows
+    kw.setdefault("methods", sorted({method or s["method"] for s in req.specs}) or ["grid"])
+    cols = ["_v_x", "_v_y", "_v_w"]
+    out = joinops.pair_rows(side_rows("a"), side_rows("b"), params, cols, cols, **kw)
+    return out.select(
+        "spec_id",
+        *[F.col(f"{side}__v_{c}").alias(f"{side}_{c}") for side in ("a", "b") for c in ("x", "y", "w")],
+    )
+
+
+def pair_weight() -> Column:
+    """Number of point pairs behind a row of `location_pairs`."""
+    return F.col("a_w") * F.col("b_w")
+
+
+def neighbour_counts(req: JoinRequests) -> DataFrame:
     """Every clean layer_a point of every request with its pair count (0 included).
 
-    The pair count per point is aggregated map-side in the join tasks, then
-    joined back to all layer_a points.
+    Partners are counted per layer_a location (the weights of the layer_b
+    locations in reach) and joined back to the points at that location.
     """
-    p = pair_df if pair_df is not None else pairs(req)
-    counts = p.groupBy("spec_id", F.col("a_pt_id").alias("pt_id")).agg(F.count(F.lit(1)).alias("neighbours"))
+    per_loc = location_pairs(req).groupBy("spec_id", F.col("a_x").alias("x"), F.col("a_y").alias("y")).agg(
+        F.sum("b_w").alias("neighbours")
+    )
     a_pts = req.side("a", ["pt_id", "layer", "x", "y"]).select("spec_id", "pt_id", "x", "y")
-    return a_pts.join(counts, ["spec_id", "pt_id"], "left").select(
+    return a_pts.join(per_loc, ["spec_id", "x", "y"], "left").select(
         "spec_id", "pt_id", "x", "y", F.coalesce("neighbours", F.lit(0).cast("long")).alias("neighbours")
     )
 
 
-def pair_counts(req: JoinRequests, pair_df: DataFrame) -> DataFrame:
+def pair_counts(req: JoinRequests, loc_pairs: DataFrame | None = None) -> DataFrame:
     """spec_id, method_norm, pair_count for every valid request (0 included)."""
-    counts = pair_df.groupBy("spec_id").agg(F.count(F.lit(1)).alias("pair_count"))
+    lp = loc_pairs if loc_pairs is not None else location_pairs(req)
+    counts = lp.groupBy("spec_id").agg(F.sum(pair_weight()).alias("pair_count"))
     specs = req.spec_table().select("spec_id", F.col("method").alias("method_norm"))
     return specs.join(counts, "spec_id", "left").select(
         "spec_id", "method_norm", F.coalesce("pair_count", F.lit(0).cast("long")).alias("pair_count")

@@ -99,16 +99,18 @@ def neighbour_counts(spark: SparkSession, folder: str) -> DataFrame:
 def eps_sweep_counts(spark: SparkSession, folder: str, factors=SWEEP_FACTORS) -> DataFrame:
     """Pair counts at several multiples of each request's radius.
 
-    One join at the largest radius; each smaller radius is a conditional
-    count over those pairs, so the sweep costs one join, not one per factor.
+    One join of weighted locations at the largest radius; each smaller
+    radius is a conditional sum over those rows, so the sweep costs one join,
+    not one per factor.
     """
     req = requests(spark, folder)
     top = max(factors)
-    p = _with_d2(joinplans.pairs(req, eps_factor=top))
+    p = _with_d2(joinplans.location_pairs(req, eps_factor=top))
     eps = req.spec_table().select("spec_id", "eps")
+    w = joinplans.pair_weight()
     counts = p.join(F.broadcast(eps), "spec_id").groupBy("spec_id").agg(
         *[
-            F.count(F.when(F.col("d2") <= (F.col("eps") * F.lit(f)) * (F.col("eps") * F.lit(f)), 1)).alias(f"_c{i}")
+            F.sum(F.when(F.col("d2") <= (F.col("eps") * F.lit(f)) * (F.col("eps") * F.lit(f)), w)).alias(f"_c{i}")
             for i, f in enumerate(factors)
         ]
     )
@@ -128,12 +130,12 @@ def pair_distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs per tenth of the radius, min(9, floor(10 d / eps)); band 0 when eps is 0."""
     req = requests(spark, folder)
     eps = req.spec_table().select("spec_id", "eps")
-    p = _with_d2(joinplans.pairs(req)).join(F.broadcast(eps), "spec_id")
+    p = _with_d2(joinplans.location_pairs(req)).join(F.broadcast(eps), "spec_id")
     n = HISTOGRAM_BANDS
     band = F.when(
         F.col("eps") > 0, F.least(F.lit(n - 1).cast("long"), F.floor(F.lit(float(n)) * F.sqrt("d2") / F.col("eps")))
     ).otherwise(F.lit(0).cast("long"))
-    counts = p.groupBy("spec_id", band.cast("int").alias("band")).agg(F.count(F.lit(1)).alias("pairs"))
+    counts = p.groupBy("spec_id", band.cast("int").alias("band")).agg(F.sum(joinplans.pair_weight()).alias("pairs"))
     bands = eps.select("spec_id", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("band"))
     return bands.join(counts, ["spec_id", "band"], "left").select(
         "spec_id", "band", F.coalesce("pairs", F.lit(0).cast("long")).alias("pairs")
@@ -248,8 +250,8 @@ def approx_pair_count(
     for s in req.specs:
         n = int((req.layer_stats(s, "a") or {}).get("n") or 0)
         fractions[s["spec_id"]] = 1.0 if n <= target_sample else max(min_fraction, target_sample / n)
-    p = joinplans.pairs(req, a_fraction=fractions, seed=seed)
-    counts = p.groupBy("spec_id").agg(F.count(F.lit(1)).alias("_kept"))
+    p = joinplans.location_pairs(req, a_fraction=fractions, seed=seed)
+    counts = p.groupBy("spec_id").agg(F.sum(joinplans.pair_weight()).alias("_kept"))
     frac = spark.createDataFrame([(k, v) for k, v in fractions.items()], "spec_id long, _p double")
     return frac.join(counts, "spec_id", "left").select(
         "spec_id", (F.coalesce(F.col("_kept"), F.lit(0)).cast("double") / F.col("_p")).alias("estimate")
@@ -259,7 +261,7 @@ def approx_pair_count(
 def pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pair count of every valid request by its own method, the figure a run prints."""
     req = requests(spark, folder)
-    return joinplans.pair_counts(req, joinplans.pairs(req))
+    return joinplans.pair_counts(req)
 
 
 def eps_components(spark: SparkSession, folder: str) -> DataFrame:
