@@ -73,22 +73,29 @@ def self_join_unordered_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return joinplans.pairs(req).where(F.col("a_pt_id") < F.col("b_pt_id")).select(*PAIR_COLUMNS)
 
 
-def distance_semi_join(spark: SparkSession, folder: str) -> DataFrame:
-    """layer_a points with at least one partner within eps.
+def _matched_locations(req: joinplans.JoinRequests) -> DataFrame:
+    """spec_id, x, y of every layer_a location with at least one partner location.
 
-    The distinct is partial-aggregated in the join tasks, so a point with
-    many partners is reduced before its rows are shuffled.
+    Points at the same coordinates share their partners, so the join runs on
+    weighted locations and the distinct is combined map-side in the join
+    tasks; a crowded location never expands into all of its pairs.
     """
-    p = joinplans.pairs(requests(spark, folder))
-    return p.select("spec_id", F.col("a_pt_id").alias("pt_id"), F.col("a_x").alias("x"), F.col("a_y").alias("y")).distinct()
+    lp = joinplans.location_pairs(req)
+    return lp.select("spec_id", F.col("a_x").alias("x"), F.col("a_y").alias("y")).distinct()
+
+
+def distance_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    """layer_a points with at least one partner within eps."""
+    req = requests(spark, folder)
+    a_pts = req.side("a", ["pt_id", "layer", "x", "y"]).select("spec_id", "pt_id", "x", "y")
+    return a_pts.join(_matched_locations(req), ["spec_id", "x", "y"], "left_semi").select("spec_id", "pt_id", "x", "y")
 
 
 def distance_anti_join(spark: SparkSession, folder: str) -> DataFrame:
     """layer_a points with no partner within eps."""
     req = requests(spark, folder)
-    matched = joinplans.pairs(req).select("spec_id", F.col("a_pt_id").alias("pt_id")).distinct()
     a_pts = req.side("a", ["pt_id", "layer", "x", "y"]).select("spec_id", "pt_id", "x", "y")
-    return a_pts.join(matched, ["spec_id", "pt_id"], "left_anti")
+    return a_pts.join(_matched_locations(req), ["spec_id", "x", "y"], "left_anti").select("spec_id", "pt_id", "x", "y")
 
 
 def neighbour_counts(spark: SparkSession, folder: str) -> DataFrame:
