@@ -222,3 +222,42 @@ def test_method_choice_marks_one_setting_per_request(spark, small):
         assert len(rs) == 4 and sum(r.chosen for r in rs) == 1
         best = min(r.est_cost for r in rs)
         assert [r for r in rs if r.chosen][0].est_cost == best
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
+def test_sampled_kd_tree_splits_hold_their_bounds(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    first = cells.kd_splits_sampled(spark, folder).collect()
+    again = cells.kd_splits_sampled(spark, folder).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    req = pairs.requests(spark, folder, lambda s: s["method"] == "kd")
+    by_layer = clean_values(folder)
+    from pointjoin.plans.joins import defining
+
+    # A tree of depth 0 has no inner nodes and so no rows.
+    assert {r.spec_id for r in first} == {s["spec_id"] for s in req.specs if int(s["depth"]) > 0}
+    for s in req.specs:
+        layer = s["layer_a"] if defining(req, s) == "a" else s["layer_b"]
+        xy = np.array([(x, y) for _, x, y in by_layer[layer]], dtype=float).reshape(-1, 2)
+        depth = int(s["depth"])
+        rows = {r.node: r for r in first if r.spec_id == s["spec_id"]}
+        assert sorted(rows) == list(range(1, 2**depth))
+        splits = {k: r.split for k, r in rows.items()}
+        for k, r in rows.items():
+            level = k.bit_length() - 1
+            assert r.level == level and r.axis == ("x" if level % 2 == 0 else "y")
+        node = np.ones(len(xy), dtype=np.int64)
+        for level in range(depth):
+            v = xy[:, level % 2]
+            for k in range(2**level, 2 ** (level + 1)):
+                members = v[node == k]
+                split = splits[k]
+                if math.isinf(split):
+                    assert split > 0
+                    continue
+                assert split in set(members.tolist())
+                if len(members) >= 10_000:
+                    rank = (members <= split).sum() / len(members)
+                    assert 0.25 <= rank <= 0.75
+            s_here = np.array([splits[k] for k in node])
+            node = 2 * node + (v > s_here)
