@@ -171,6 +171,14 @@ def _select_in_bracket(
         F.when(ok, F.col("_r")).otherwise(F.col("_k")).alias("_r"),
     )
     inside = values.join(fixed, by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+    if not tiebreak:
+        # Equal values are interchangeable, so count them (combined map-side)
+        # and rank distinct values: a run of ties, however long, is one row.
+        counts = inside.groupBy(*by, "n", "_r", v).agg(F.count(F.lit(1)).alias("_c"))
+        upto = Window.partitionBy(*by).orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = counts.withColumn("_cum", F.sum("_c").over(upto))
+        hit = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))
+        return cum.where(hit).select(*by, "n", v.alias(value))
     w = Window.partitionBy(*by).orderBy(v, *[F.col(c) for c in tiebreak])
     ranked = inside.withColumn("_pos", F.row_number().over(w))
     return ranked.where(F.col("_pos") == F.col("_r")).select(*by, "n", v.alias(value), *tiebreak)

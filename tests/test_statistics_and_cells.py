@@ -261,3 +261,28 @@ def test_sampled_kd_tree_splits_hold_their_bounds(spark, data_root, tables):
                     assert 0.25 <= rank <= 0.75
             s_here = np.array([splits[k] for k in node])
             node = 2 * node + (v > s_here)
+
+
+def test_exact_kd_tree_fitted_level_by_level_matches_sorting(spark, small, monkeypatch):
+    from pointjoin.operators import kd
+
+    # Force the distributed fit that large inputs take.
+    monkeypatch.setattr(kd, "LOCAL_FIT_ROWS", 0)
+    test_exact_kd_tree_matches_sorting(spark, small)
+
+
+def test_lower_median_of_long_tie_runs(spark):
+    from pointjoin.operators.stats import lower_median
+
+    rng = np.random.default_rng(7)
+    groups = {
+        "ties": [5.0] * 3000 + list(rng.normal(size=1500)) + list(rng.normal(loc=9, size=1500)),
+        "one": [2.5],
+        "two": [-0.0, 1.0],
+        "spread": list(rng.uniform(-1, 1, size=4001)),
+    }
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
+    got = {r.g: (r.n, r.v) for r in lower_median(spark.createDataFrame(rows, "g string, v double"), ["g"]).collect()}
+    for g, vals in groups.items():
+        s = sorted(vals)
+        assert got[g] == (len(s), s[math.ceil(len(s) / 2) - 1])
