@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 
 def bounds(points: DataFrame, by: list[str] | None = None, x: str = "x", y: str = "y") -> DataFrame:
@@ -171,19 +172,84 @@ def _select_in_bracket(
         F.when(ok, F.col("_r")).otherwise(F.col("_k")).alias("_r"),
     )
     inside = values.join(fixed, by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+    # Equal values are interchangeable, so count them (combined map-side) and
+    # rank distinct values: a run of ties, however long, is one row.
+    counts = inside.groupBy(*by, "n", "_r", v).agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*by).orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("_cum", F.sum("_c").over(upto))
+    hit = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))
+    chosen = cum.where(hit).select(*by, "n", v, (F.col("_r") - F.col("_cum") + F.col("_c")).alias("_r"))
     if not tiebreak:
-        # Equal values are interchangeable, so count them (combined map-side)
-        # and rank distinct values: a run of ties, however long, is one row.
-        counts = inside.groupBy(*by, "n", "_r", v).agg(F.count(F.lit(1)).alias("_c"))
-        upto = Window.partitionBy(*by).orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cum = counts.withColumn("_cum", F.sum("_c").over(upto))
-        hit = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))
-        return cum.where(hit).select(*by, "n", v.alias(value))
-    w = Window.partitionBy(*by).orderBy(v, *[F.col(c) for c in tiebreak])
-    ranked = inside.withColumn("_pos", F.row_number().over(w))
+        return chosen.select(*by, "n", v.alias(value))
+    # Among the rows of the chosen value, the wanted one is the _r-th by the
+    # tiebreak columns.
+    tied = inside.select(*by, v, *tiebreak).join(chosen, [*by, value])
+    if len(tiebreak) == 1 and isinstance(values.schema[tiebreak[0]].dataType, (LongType, IntegerType)):
+        return select_by_integer_rank(tied, by, tiebreak[0]).select(*by, "n", v.alias(value), *tiebreak)
+    w = Window.partitionBy(*by).orderBy(*[F.col(c) for c in tiebreak])
+    ranked = tied.withColumn("_pos", F.row_number().over(w))
     return ranked.where(F.col("_pos") == F.col("_r")).select(*by, "n", v.alias(value), *tiebreak)
 
 
+# A range of rows this small is ranked with a window in one task.
+RANK_WINDOW_ROWS = 1_000_000
+# Each narrowing pass cuts a range of integers into this many equal parts.
+RANK_BUCKETS = 4096
+
+
+def select_by_integer_rank(rows: DataFrame, by: list[str], t: str) -> DataFrame:
+    """The row holding the _r-th smallest integer `t` of each group.
+
+    `rows` carries by..., t and the wanted 1-based rank _r (constant per
+    group).  Instead of ranking a group in one task, its range of t is cut
+    into RANK_BUCKETS equal parts whose rows are counted (combined
+    map-side); the part holding the rank becomes the new range, with the
+    rank less the rows before it.  Each pass divides the width of the range
+    by RANK_BUCKETS, so a 64-bit range needs at most six passes before every
+    range holds at most RANK_WINDOW_ROWS rows and is ranked with a window.
+    The per-group ranges are control data, one row per group.
+    """
+    spark = rows.sparkSession
+    tc = F.col(t)
+    state = rows.groupBy(*by).agg(
+        F.min(t).alias("_tlo"), F.max(t).alias("_thi"), F.first("_r").alias("_r"), F.count(F.lit(1)).alias("_m")
+    )
+    schema = state.schema
+    state_rows = state.collect()
+    for _ in range(8):
+        if all(r["_m"] <= RANK_WINDOW_ROWS or r["_tlo"] == r["_thi"] for r in state_rows):
+            break
+        current = spark.createDataFrame(state_rows, schema)
+        within = rows.drop("_r").join(F.broadcast(current), by).where(
+            (tc >= F.col("_tlo")) & (tc <= F.col("_thi"))
+        )
+        width = F.col("_thi").cast("double") - F.col("_tlo").cast("double") + F.lit(1.0)
+        offset = tc.cast("double") - F.col("_tlo").cast("double")
+        part = F.least(F.floor(offset / width * F.lit(float(RANK_BUCKETS))), F.lit(RANK_BUCKETS - 1))
+        parts = within.groupBy(*by, "_r", part.alias("_p")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min(t).alias("_plo"), F.max(t).alias("_phi")
+        )
+        upto = Window.partitionBy(*by).orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = parts.withColumn("_cum", F.sum("_c").over(upto))
+        hit = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))
+        state_rows = (
+            cum.where(hit)
+            .select(
+                *by,
+                F.col("_plo").alias("_tlo"),
+                F.col("_phi").alias("_thi"),
+                (F.col("_r") - F.col("_cum") + F.col("_c")).alias("_r"),
+                F.col("_c").alias("_m"),
+            )
+            .collect()
+        )
+    current = spark.createDataFrame(state_rows, schema).select(*by, "_tlo", "_thi", F.col("_r").alias("_rr"))
+    within = rows.join(F.broadcast(current), by).where((tc >= F.col("_tlo")) & (tc <= F.col("_thi")))
+    w = Window.partitionBy(*by).orderBy(tc)
+    ranked = within.withColumn("_pos", F.row_number().over(w))
+    return ranked.where(F.col("_pos") == F.col("_rr")).drop("_tlo", "_thi", "_rr", "_pos")
+
+
 def lower_median(values: DataFrame, by: list[str], value: str = "v") -> DataFrame:
     """Exact value at position ceil(n/2) per group: (by..., n, value)."""
     return select_rank(values, by, value, F.ceil(F.col("n") / F.lit(2.0)), near=0.5)

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pointjoin.operators.kd import leaf_bounds
 from pointjoin.plans import cells, layers, pairs, synthetic
@@ -286,3 +287,25 @@ def test_lower_median_of_long_tie_runs(spark):
     for g, vals in groups.items():
         s = sorted(vals)
         assert got[g] == (len(s), s[math.ceil(len(s) / 2) - 1])
+
+
+@pytest.mark.parametrize("window_rows", [1_000_000, 5])
+def test_rank_with_tiebreak_over_long_tie_runs(spark, monkeypatch, window_rows):
+    from pointjoin.operators import stats
+
+    # Small limits force several narrowing passes over the tied ids.
+    monkeypatch.setattr(stats, "RANK_WINDOW_ROWS", window_rows)
+    monkeypatch.setattr(stats, "RANK_BUCKETS", 4)
+    rng = np.random.default_rng(11)
+    ids = rng.choice(10**15, size=6000, replace=False)
+    vals = np.concatenate([np.full(3000, 1.5), rng.normal(size=3000)])
+    rows = [("hot" if i < 4000 else "cold", float(v), int(t)) for i, (v, t) in enumerate(zip(vals, ids))]
+    rows += [("one", 0.0, -3), ("pair", 2.0, 9), ("pair", 2.0, -(2**62))]
+    df = spark.createDataFrame(rows, "g string, v double, t long")
+    for near in (1 / 3, 0.5, 2 / 3):
+        rank = F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(near)))
+        got = {r.g: (r.n, r.v, r.t) for r in stats.select_rank(df, ["g"], "v", rank, near=near, tiebreak=["t"]).collect()}
+        for g in {r[0] for r in rows}:
+            s = sorted((v, t) for gg, v, t in rows if gg == g)
+            k = max(1, math.ceil(len(s) * near))
+            assert got[g] == (len(s), *s[k - 1])
