@@ -14,13 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from pointjoin.sources.shared import shared_folder
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -84,12 +83,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: list[str] | No
 def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     e = _cut(edges.where(F.col("u") != F.col("v")).distinct())
     sig = _signature(e)
-    for _ in range(MAX_ROUNDS):
+    settled = False
+    while not settled:
         e = _cut(_small_star(_large_star(e)))
-        new_sig = _signature(e)
-        if new_sig == sig:
-            break
-        sig = new_sig
+        before, sig = sig, _signature(e)
+        settled = before == sig
     star = _undirected(e).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
     return (
         nodes.join(star, nodes["node"] == star["u"], "left")

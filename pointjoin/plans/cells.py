@@ -19,7 +19,7 @@ from pointjoin.plans import joins as joinplans
 from pointjoin.plans.hygiene import CLEAN_POINTS_CTE
 from pointjoin.plans.specs import VALID_JOIN_SPECS_CTE
 from pointjoin.plans.pairs import requests
-from pointjoin.sources.tables import checkpoint_dir
+from pointjoin.sources.shared import new_folder
 
 GRID_PARAMS_SCHEMA = (
     "spec_id long, xmin double, xmax double, ymin double, ymax double, wx double, wy double, nx long, ny long"
@@ -128,17 +128,7 @@ def cluster_points_by_cell(spark: SparkSession, folder: str, out_dir: str | None
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's output under the session's shared work folder."""
-    import uuid
-
-    root = checkpoint_dir(spark)
-    if not root:
-        # Only a session with no shared folder configured (a local run) gets here.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="pointjoin-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return new_folder(spark, name)
 
 
 # --- median-split trees ---------------------------------------------------------------

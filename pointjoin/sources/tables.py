@@ -16,11 +16,3 @@ POINT_LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table `name` stored as `<folder>/<name>.parquet`."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None)
