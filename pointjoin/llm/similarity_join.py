@@ -51,6 +51,16 @@ def _codes(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(32)).astype(np.uint32)
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Ascending codes as differences, byte place by byte place, so that the high bytes compress to nothing."""
+    return np.diff(codes, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32)
+    return np.cumsum(steps.ravel(), dtype=np.uint32)
+
+
 def common_tokens(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the most common tokens, ascending, and the logarithm of the number of texts that have them."""
     ranges = max(8, math.ceil(docs.count() / RANGE_TEXTS))
@@ -61,11 +71,11 @@ def common_tokens(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarra
             cuts = np.searchsorted(codes, np.arange(ranges + 1, dtype=np.uint64) * (1 << 32) // ranges)
             filled = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array(filled, pa.int64()), "codes": pa.array([codes[cuts[k] : cuts[k + 1]].tobytes() for k in filled], pa.binary()),
+                "part": pa.array(filled, pa.int64()), "codes": pa.array([_packed(codes[cuts[k] : cuts[k + 1]]) for k in filled], pa.binary()),
             })
 
     def count(table: pa.Table) -> pa.Table:
-        codes, uses = np.unique(np.concatenate([np.frombuffer(c, np.uint32) for c in table["codes"].to_pylist()]), return_counts=True)
+        codes, uses = np.unique(np.concatenate([_unpacked(c) for c in table["codes"].to_pylist()]), return_counts=True)
         often = uses > 2
         levels = np.round(4 * np.log2(uses[often])).astype(np.uint8)
         sizes = np.bincount(levels, minlength=256)
@@ -127,7 +137,19 @@ def _may_link(n: Column, at: Column, other_n: Column, other_at: Column) -> Colum
     return (F.least(n - at, other_n - other_at) >= needed) & (100 * F.least(n, other_n) >= LEAST * F.greatest(n, other_n))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _full_sets(docs: DataFrame, members: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Full sets of the member texts, and by chance of a few others."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.tobytes() for s in shingle_sets(batch["text"])]
+            yield pa.RecordBatch.from_pydict({"doc": batch["doc"], "tokens": pa.array(sets, pa.binary())})
+
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    return mark_members(rows, members, ["doc"], "member").where("member").select("doc", "text").mapInArrow(whole, "doc long, tokens binary")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Those of the pairs (u, v) whose full sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,22 +164,12 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 kept.append(bool(both) and 100 * both >= LEAST * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_pydict({"u": batch["u"], "v": batch["v"]}).filter(pa.array(kept, pa.bool_()))
 
+    pairs = pairs.checkpoint()
+    sets = _full_sets(docs, pairs.select(F.explode(F.array("u", "v")).alias("doc")), id_col, text_col)
     left, right = (sets.select(F.col("doc").alias(end), F.col("tokens").alias(side)) for end, side in (("u", "left"), ("v", "right")))
     return pairs.join(left, "u").join(right, "v").select("u", "v", "left", "right").mapInArrow(compare, "u long, v long")
 
 
-def _full_sets(docs: DataFrame, members: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Full sets of the texts that share a list with another one."""
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch["text"])]
-            yield pa.RecordBatch.from_pydict({"doc": batch["doc"], "tokens": pa.array(sets, pa.binary())})
-
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return mark_members(rows, members, ["doc"], "member").where("member").select("doc", "text").mapInArrow(whole, "doc long, tokens binary")
-
-
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Size of each text's shingle set and the group it belongs to.
 
@@ -182,14 +194,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         postings.select("token", "doc", "n", "at", F.row_number().over(by_token).alias("place"), F.first(member).over(by_token).alias("head"), F.lead("doc").over(by_token).alias("next"))
         .where((F.col("place") > 1) | F.col("next").isNotNull()).drop("next").checkpoint()
     )
-    sets = _full_sets(docs, lists.select("doc").distinct(), id_col, text_col).checkpoint()
 
     head = (F.col(f"head.{c}") for c in ("n", "at"))
     pairs = (
         lists.where((F.col("head.doc") != F.col("doc")) & _may_link(F.col("n"), F.col("at"), *head))
         .select(F.col("head.doc").alias("u"), F.col("doc").alias("v")).distinct()
     )
-    edges = _linked(pairs, sets).checkpoint()
+    edges = _linked(pairs, docs, id_col, text_col).checkpoint()
     nodes = lists.select(F.col("doc").alias("node")).distinct()
     groups = connected_components(nodes, edges).checkpoint()
     lists = lists.drop("head")
@@ -213,7 +224,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .where(_may_link(F.col("n"), F.col("at"), F.col("head_n"), F.col("head_at")))
             .select(F.least("head_doc", "doc").alias("u"), F.greatest("head_doc", "doc").alias("v")).distinct()
         )
-        found = _linked(pairs, sets).checkpoint()
+        found = _linked(pairs, docs, id_col, text_col).checkpoint()
         if not found.isEmpty():
             edges = edges.unionByName(found)
             groups = connected_components(nodes, edges).checkpoint()
