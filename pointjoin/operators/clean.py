@@ -130,4 +130,4 @@ def batch_load_summary(points: DataFrame) -> DataFrame:
 def points_as_of(points: DataFrame, as_of) -> DataFrame:
     """The clean point table as it stood at load time `as_of`."""
     cols = ["pt_id", "layer", "x", "y", "seen_at", "loaded_at", "batch_id"]
-    return clean_points(points.where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp")), cols)
+    return clean_points(points.where(F.col("loaded_at") <= F.lit(as_of)), cols)

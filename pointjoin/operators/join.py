@@ -31,13 +31,15 @@ from pointjoin.operators import grid as gridops
 from pointjoin.operators import kd as kdops
 
 DEFAULT_HOT_ROWS = 50_000
-DEFAULT_MAX_HOT_KEYS = 10_000
 # Fine sub-cells are this many radii wide: copies per copied point are about
 # (1 + 2/FINE_WIDTH_RADII)^2 and comparisons about (FINE_WIDTH_RADII + 2)^2 / pi
 # times the output.
 FINE_WIDTH_RADII = 2.0
-# Fine cell numbers stay within +-2^FINE_INDEX_BITS so that they fit a long.
-FINE_INDEX_BITS = 30
+# Fine cell numbers are clamped to this magnitude.  Clamping keeps their order, so no
+# pair is lost; it only puts points that are far out for the radius into one cell.
+FINE_INDEX_LIMIT = 2.0**38
+# Coordinates closer to 0 than this can have a squared distance that rounds to 0.
+ALMOST_ZERO = 1e-140
 
 PARAM_SCHEMA = (
     "spec_id long, method string, eps double, g double, "
@@ -56,14 +58,9 @@ def check_eps(eps) -> float:
     return e
 
 
-def fine_width(eps: float, boxes: list[dict | None]) -> float:
-    """Width of the global sub-cells for a request."""
-    m = 0.0
-    for b in boxes:
-        if b and b.get("n"):
-            m = max(m, abs(b["xmin"]), abs(b["xmax"]), abs(b["ymin"]), abs(b["ymax"]))
-    g = max(FINE_WIDTH_RADII * eps, m * 2.0 ** (-FINE_INDEX_BITS))
-    return g if g > 0 else 1.0
+def fine_width(eps: float) -> float:
+    """Width of the sub-cells for a radius; a radius of 0 needs none."""
+    return FINE_WIDTH_RADII * eps or 1.0
 
 
 def joint_box(*stats: dict | None) -> tuple:
@@ -83,13 +80,13 @@ def grid_param_row(spec_id, eps, stats_a, stats_b, nx=None, ny=None) -> tuple:
     xmin, xmax, ymin, ymax = joint_box(stats_a, stats_b)
     x0, wx, nxx = gridops.axis_grid(xmin, xmax, nx)
     y0, wy, nyy = gridops.axis_grid(ymin, ymax, ny)
-    g = fine_width(eps, [stats_a, stats_b])
+    g = fine_width(eps)
     return (int(spec_id), "grid", float(eps), g, x0, wx, nxx, y0, wy, nyy, 0, [], "b")
 
 
 def kd_param_row(spec_id, eps, stats_a, stats_b, splits: list[float], depth: int, defining: str) -> tuple:
     """Parameter row of a k-d request; `defining` is the side whose points fit the cells."""
-    g = fine_width(eps, [stats_a, stats_b])
+    g = fine_width(eps)
     copy_side = "b" if defining == "a" else "a"
     return (
         int(spec_id), "kd", float(eps), g, 0.0, 1.0, 1, 0.0, 1.0, 1, int(depth), [float(s) for s in splits], copy_side
@@ -131,8 +128,12 @@ def coarse_cells(side: str, methods=("grid", "kd")) -> Column:
 def _fine_range(v: Column, side: str) -> Column:
     copied = F.col("copy_side") == F.lit(side)
     r = F.when(copied, reach(v, F.col("eps"))).otherwise(F.lit(0.0))
-    g = F.col("g")
-    return F.sequence(F.floor((v - r) / g), F.floor((v + r) / g))
+
+    def cell(edge: Column) -> Column:
+        return F.floor(F.greatest(F.least(edge / F.col("g"), F.lit(FINE_INDEX_LIMIT)), F.lit(-FINE_INDEX_LIMIT)))
+
+    same_value = F.array(F.xxhash64(F.when(F.abs(v) < ALMOST_ZERO, F.lit(0.0)).otherwise(v)))
+    return F.when(F.col("eps") == 0, same_value).otherwise(F.sequence(cell(v - r), cell(v + r)))
 
 
 def _param_fields() -> list[tuple[str, str]]:
@@ -185,15 +186,12 @@ HOT_SAMPLE_ROWS = 2000
 
 
 def _hot_keys(
-    a_rows: DataFrame, b_rows: DataFrame, params, hot_rows: int, max_hot_keys: int, methods=None
+    a_rows: DataFrame, b_rows: DataFrame, params, hot_rows: int, methods=None
 ) -> DataFrame:
     """Keys with more than hot_rows rows on either side, with split factors.
 
     Counted on a hashed sample of the rows (scaled back up), so detection
-    reads the inputs but keys and shuffles only a small share of them.  At
-    most max_hot_keys keys (the heaviest) are kept, so the table has a
-    proven size bound and can be broadcast; keys beyond it simply stay
-    unsplit and still join exactly.
+    reads the inputs but keys and shuffles only a small share of them.
     """
     q = min(1.0, HOT_SAMPLE_ROWS / float(hot_rows))
     scale = F.lit(1.0 / q)
@@ -203,9 +201,8 @@ def _hot_keys(
         return keyed(kept, params, side, methods).groupBy(*KEYS).agg((F.count(F.lit(1)) * scale).alias(name))
 
     ca, cb = counts(a_rows, "a", "_na"), counts(b_rows, "b", "_nb")
-    # Flag keys at half the limit: an estimate a little low still splits.
-    t = F.lit(float(hot_rows) / 2.0)
-    per = F.lit(float(hot_rows))
+    # Keys are split from half the limit: an estimate a little low still splits.
+    t = per = F.lit(float(hot_rows) / 2.0)
     hot = (
         ca.where(F.col("_na") > t)
         .join(cb.where(F.col("_nb") > t), KEYS, "full")
@@ -213,12 +210,8 @@ def _hot_keys(
             *KEYS,
             F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("_na"), F.lit(0.0)) / per)).cast("int").alias("_sa"),
             F.greatest(F.lit(1), F.ceil(F.coalesce(F.col("_nb"), F.lit(0.0)) / per)).cast("int").alias("_sb"),
-            (F.coalesce(F.col("_na"), F.lit(1.0)) * F.coalesce(F.col("_nb"), F.lit(1.0))).alias("_work"),
         )
         .where((F.col("_sa") > 1) | (F.col("_sb") > 1))
-        .orderBy(F.col("_work").desc())
-        .limit(int(max_hot_keys))
-        .drop("_work")
     )
     return hot
 
@@ -234,7 +227,6 @@ def pair_rows(
     a_cols: list[str],
     b_cols: list[str],
     hot_rows: int = DEFAULT_HOT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     salt: bool = True,
     methods=None,
 ) -> DataFrame:
@@ -255,10 +247,8 @@ def pair_rows(
     )
     join_keys = list(KEYS)
     if salt:
-        hot = F.broadcast(_hot_keys(a_rows, b_rows, params, hot_rows, max_hot_keys, methods))
-        ak = ak.join(hot, KEYS, "left").select(
-            "*",
-        )
+        hot = _hot_keys(a_rows, b_rows, params, hot_rows, methods)
+        ak = ak.join(hot, KEYS, "left")
         ak = ak.withColumn("_sa", F.coalesce("_sa", F.lit(1))).withColumn("_sb", F.coalesce("_sb", F.lit(1)))
         ak = ak.withColumn("_ka", _bucket(F.col("_hid"), F.col("_sa"), "a")).withColumn(
             "_kb", F.explode(F.sequence(F.lit(0), F.col("_sb") - 1))

@@ -90,73 +90,12 @@ def kd_halo(points: DataFrame, splits, depth, eps, x: str = "x", y: str = "y", p
     return points.withColumn("cell_id", F.explode(kd_reach_cells(F.col(x), F.col(y), splits, depth, rx, ry)))
 
 
-# A request whose fitting input has at most this many rows is fitted in one
-# task (all levels at once, with numpy); larger inputs are fitted level by
-# level with distributed aggregations.
-LOCAL_FIT_ROWS = 2_000_000
-
-
-def _tree_fitter():
-    """Build the one-pass tree fitter as a closure, so that Spark ships it to
-    Python workers by value (workers need not import this package)."""
-
-    def tree_of(x, y, depth: int) -> list[float]:
-        """Exact median splits of the points (x, y) as numpy arrays, all levels.
-
-        Each node splits at the value ranked ceil(m/2) among its m values
-        (ties go low); an empty node gets +inf.
-        """
-        import numpy as np
-
-        inf = float("inf")
-        splits = [inf] * ((1 << depth) - 1)
-        node = np.ones(len(x), dtype=np.int64)
-        for level in range(depth):
-            v = x if level % 2 == 0 else y
-            order = np.lexsort((v, node))
-            sn, sv = node[order], v[order]
-            starts = np.flatnonzero(np.r_[True, sn[1:] != sn[:-1]]) if len(sn) else np.zeros(0, dtype=np.int64)
-            counts = np.diff(np.r_[starts, len(sn)])
-            level_split = np.full(1 << level, inf)
-            level_split[sn[starts] - (1 << level)] = sv[starts + (counts + 1) // 2 - 1]
-            splits[(1 << level) - 1:(1 << (level + 1)) - 1] = [float(s) for s in level_split]
-            node = node * 2 + (v > level_split[node - (1 << level)])
-        return splits
-
-    return tree_of
-
-
-tree_of = _tree_fitter()
-
-
-def _fit_in_groups(work: DataFrame, depth: dict) -> dict:
-    """Fit every request's tree in one task per request (bounded inputs only)."""
-    import numpy as np
-    import pandas as pd
-
-    depths = dict(depth)
-    fitter = _tree_fitter()
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        spec = int(pdf["spec_id"].iloc[0])
-        values = fitter(pdf["x"].to_numpy(np.float64), pdf["y"].to_numpy(np.float64), depths[spec])
-        return pd.DataFrame({"spec_id": spec, "node": np.arange(1, len(values) + 1), "split": values})
-
-    rows = work.groupBy("spec_id").applyInPandas(fit, "spec_id long, node long, split double").collect()
-    out = {k: [INF] * ((1 << d) - 1) for k, d in depth.items()}
-    for r in rows:
-        out[r["spec_id"]][r["node"] - 1] = float(r["split"])
-    return out
-
-
 def fit_splits(
     points: DataFrame,
     depth: dict,
     exact: bool = False,
     fraction: dict | None = None,
     seed: int = 0,
-    accuracy: int = 1000,
-    sizes: dict | None = None,
 ) -> dict:
     """Median splits per key.
 
@@ -164,10 +103,9 @@ def fit_splits(
     depth.  With `exact`, each split is the value ranked ceil(m/2) among the
     node's m points (no sample).  Otherwise each point is kept with
     probability fraction[spec_id], decided by hashing (seed, pt_id), and the
-    split is a median of the kept points.  `sizes` (rows per key before
-    sampling) lets bounded inputs be fitted in one pass; without it, or
-    when an input may exceed LOCAL_FIT_ROWS, the tree is fitted level by
-    level with one grouped aggregation per level.  Returns
+    same rule applies to the kept points, so neither the number of tasks nor
+    a rerun changes a split.  All requests are fitted together, level by
+    level.  Returns
     {spec_id: [split of node 1, ..., split of node 2^d - 1]}.
     """
     spark = points.sparkSession
@@ -185,15 +123,6 @@ def fit_splits(
         work = work.join(F.broadcast(frac), "spec_id").where(
             sample_mask(seed, "pt_id", F.col("fraction"))
         ).drop("fraction")
-    if sizes is not None:
-        def bound(k):
-            n = float(sizes.get(k) or 0)
-            if exact:
-                return n
-            f = float((fraction or {}).get(k, 1.0))
-            return n * f + 6.0 * (n * f) ** 0.5 + 10.0
-        if all(bound(k) <= LOCAL_FIT_ROWS for k in depth):
-            return _fit_in_groups(work.select("spec_id", "x", "y"), depth)
     # The fitting input is read once per level, so it is kept; each level's
     # nodes are recomputed from the splits found so far instead of being
     # materialised level by level.
@@ -208,16 +137,8 @@ def fit_splits(
             node = kd_cell(F.col("x"), F.col("y"), F.col("_splits"), level) + F.lit(1 << level)
             v = F.col("x") if level % 2 == 0 else F.col("y")
             cur = cur.select("spec_id", node.alias("node"), v.alias("v"))
-            if exact:
-                med = select_rank(cur, ["spec_id", "node"], "v", F.ceil(F.col("n") / F.lit(2.0)), near=0.5)
-                rows = med.select("spec_id", "node", "v").collect()
-            else:
-                rows = (
-                    cur.groupBy("spec_id", "node")
-                    .agg(F.percentile_approx("v", 0.5, accuracy).alias("v"))
-                    .collect()
-                )
-            for r in rows:
+            median = select_rank(cur, ["spec_id", "node"], "v", F.ceil(F.col("n") / F.lit(2.0)), near=0.5)
+            for r in median.select("spec_id", "node", "v").collect():
                 splits[r["spec_id"]][r["node"] - 1] = float(r["v"])
     finally:
         work.unpersist()

@@ -156,7 +156,7 @@ def _select_in_bracket(
     values: DataFrame, stats: DataFrame, by: list[str], value: str, tiebreak: list[str]
 ) -> DataFrame:
     v = F.col(value)
-    joined = values.join(stats, by)
+    joined = values.join(F.broadcast(stats), by)
     below = joined.groupBy(*by).agg(
         F.count(F.when(v < F.col("_lo"), 1)).alias("_below"),
         F.count(F.when((v >= F.col("_lo")) & (v <= F.col("_hi")), 1)).alias("_inside"),
@@ -171,7 +171,7 @@ def _select_in_bracket(
         F.when(ok, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_hi"),
         F.when(ok, F.col("_r")).otherwise(F.col("_k")).alias("_r"),
     )
-    inside = values.join(fixed, by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+    inside = values.join(F.broadcast(fixed), by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
     # Equal values are interchangeable, so count them (combined map-side) and
     # rank distinct values: a run of ties, however long, is one row.
     counts = inside.groupBy(*by, "n", "_r", v).agg(F.count(F.lit(1)).alias("_c"))

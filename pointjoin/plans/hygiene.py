@@ -1,9 +1,8 @@
 """Jobs over the raw point reports: the clean table, its quarantine and load history.
 
-Each job takes the folder holding the archive's tables and returns a lazy
-DataFrame.  `write_clean_points` is the production step that materialises
-the clean table (partitioned by layer, so later jobs prune by layer) and its
-quarantine.
+Each job takes the folder holding the archive's tables and returns a
+DataFrame.  `clean_points` writes the clean table partitioned by layer, so
+that later jobs read only the layers they need, and its quarantine.
 """
 
 from __future__ import annotations
@@ -13,18 +12,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pointjoin.operators import clean as cleanops
-from pointjoin.sources.tables import read_table
+from pointjoin.sources.shared import new_folder
+from pointjoin.sources.tables import PLANE_POINTS_SCHEMA, read_table
 
-DEFAULT_AS_OF = dt.datetime(2026, 3, 15, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2026, 3, 15, tzinfo=dt.UTC)
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "plane_points")
 
 
-def clean_points(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per pt_id whose x and y are finite; all columns unchanged."""
-    return cleanops.clean_points(_points(spark, folder)).select(*cleanops.POINT_COLUMNS)
+def clean_points(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean point table and its quarantine, and return the clean table.
+
+    One row per pt_id whose x and y are finite, all columns unchanged.  The
+    table goes to `points`, partitioned by layer, and the excluded reports to
+    `quarantine`, both under `out_dir`; existing ones are an error.
+    """
+    out = out_dir or new_folder(spark, "clean-points")
+    write_clean_points(_points(spark, folder), f"{out}/points", f"{out}/quarantine")
+    return spark.read.schema(PLANE_POINTS_SCHEMA).parquet(f"{out}/points").select(*cleanops.POINT_COLUMNS)
 
 
 def write_clean_points(points: DataFrame, clean_path: str, quarantine_path: str, mode: str = "error") -> None:
@@ -65,8 +72,8 @@ def batch_load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def points_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The clean point table as it stood at load time `as_of` (UTC)."""
-    return cleanops.points_as_of(_points(spark, folder), as_of)
+    """The clean point table as it stood at load time `as_of`; without a time zone it is UTC."""
+    return cleanops.points_as_of(_points(spark, folder), as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.UTC))
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pointjoin.plans import joins as joinplans
 from pointjoin.plans.cells import new_output_dir
 from pointjoin.plans.pairs import PAIR_COLUMNS, requests
+from pointjoin.plans.requests import join_spec_validation
 from pointjoin.sources.csv import PAIRS_CSV_SCHEMA
-from pointjoin.sources.fs import list_dirs, touch
+from pointjoin.sources.fs import list_dirs, mkdirs, touch
 
 
 def only(req: joinplans.JoinRequests, spec: dict) -> joinplans.JoinRequests:
@@ -28,9 +29,9 @@ def run_join_specs(spark: SparkSession, folder: str, out_dir: str | None = None)
     a folder per request (runs/<run>/spec_id=<id>).  Only when the job has
     committed is each request marked done (_done/<spec_id>@<run>); a stop
     before that leaves no marker, so the rerun redoes those requests in a new
-    run folder and a half-written folder is never read.  Pair counts are read
-    from the committed folders.  Invalid requests are reported by
-    `join_spec_validation`.
+    run folder and a half-written folder is never read.  A request without
+    pairs has an empty folder.  Pair counts are read from the committed
+    folders.  Invalid requests are written with the reason to invalid/<run>.
     """
     out = out_dir or new_output_dir(spark, "pairs")
     req = requests(spark, folder)
@@ -43,17 +44,16 @@ def run_join_specs(spark: SparkSession, folder: str, out_dir: str | None = None)
         run = uuid.uuid4().hex
         pairs = joinplans.pairs(replace(req, specs=pending)).select(*PAIR_COLUMNS)
         pairs.write.mode("error").partitionBy("spec_id").parquet(f"{out}/runs/{run}")
+        join_spec_validation(spark, folder).where("NOT valid").write.parquet(f"{out}/invalid/{run}")
         for s in pending:
+            mkdirs(spark, f"{out}/runs/{run}/spec_id={s['spec_id']}")
             touch(spark, f"{out}/_done/{s['spec_id']}@{run}")
             done[s["spec_id"]] = run
     specs = req.spec_table().select("spec_id", F.col("method").alias("method_norm"))
     counts = None
     for run in sorted(set(done.values())):
         ids = [k for k, v in done.items() if v == run]
-        path = f"{out}/runs/{run}"
-        if not list_dirs(spark, path):
-            continue
-        part = spark.read.parquet(path).where(F.col("spec_id").isin(ids)).groupBy("spec_id").agg(
+        part = spark.read.schema("spec_id long").parquet(f"{out}/runs/{run}").where(F.col("spec_id").isin(ids)).groupBy("spec_id").agg(
             F.count(F.lit(1)).alias("pair_count")
         )
         counts = part if counts is None else counts.unionByName(part)
@@ -71,10 +71,13 @@ def export_pairs_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
     fails the write.  Returns the folders read back.
     """
     out = out_dir or new_output_dir(spark, "pairs-csv")
-    p = joinplans.pairs(requests(spark, folder))
+    req = requests(spark, folder)
+    p = joinplans.pairs(req)
     p.select("spec_id", "a_x", "a_y", "b_x", "b_y").write.mode("error").partitionBy("spec_id").option(
         "header", "false"
     ).csv(out)
+    for s in req.specs:  # requests without pairs get an empty folder
+        mkdirs(spark, f"{out}/spec_id={s['spec_id']}")
     back = spark.read.schema(f"{PAIRS_CSV_SCHEMA}, spec_id long").option("header", "false").csv(out)
     return back.select("spec_id", "a_x", "a_y", "b_x", "b_y")
 

@@ -10,6 +10,8 @@ depend only on its own parameters.
 from __future__ import annotations
 
 import math
+import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pointjoin.functions.random import standard_normal, uniform01
 from pointjoin.plans import specs as specops
 from pointjoin.plans.cells import new_output_dir
 from pointjoin.sources.csv import read_points_csv, write_points_csv
-from pointjoin.sources.fs import exists, touch
+from pointjoin.sources.fs import exists, rename, touch
 from pointjoin.sources.tables import read_table
 
 ROWS_PER_PARTITION = 2_000_000
@@ -131,14 +133,24 @@ def generate_gaussian(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_generated(spark: SparkSession, spec: dict, path: str) -> None:
-    """Write one request as headerless x,y CSV unless a finished copy is there.
+    """Write one request as headerless x,y CSV unless its finished copy is there.
 
-    A finished folder carries Spark's _SUCCESS marker; a folder without it is
-    an interrupted try and is rewritten.
+    The points are written to a fresh folder beside the target, which gets a
+    marker naming the request and is then renamed.  A stop before that leaves
+    the target absent.  A target without this request's marker belongs to
+    someone else and is an error.
     """
-    if exists(spark, f"{path}/_SUCCESS"):
-        return
-    write_points_csv(generate(spark, spec), path, mode="overwrite" if exists(spark, path) else "error")
+    folder, name = path.rsplit("/", 1)
+    wanted = zlib.crc32(repr(sorted(spec.items())).encode())
+    marker = f"_request-{wanted:08x}"
+    if exists(spark, path):
+        if exists(spark, f"{path}/{marker}"):
+            return
+        raise FileExistsError(f"{path} exists and was not written for this request")
+    fresh = f"{folder}/_unfinished/{name}-{uuid.uuid4().hex}"
+    write_points_csv(generate(spark, spec), fresh)
+    touch(spark, f"{fresh}/{marker}")
+    rename(spark, fresh, path)
 
 
 def run_gen_specs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -32,6 +32,13 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final name; the target must not exist."""
+    fs, p = _fs_path(spark, source)
+    if exists(spark, target) or not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise FileExistsError(f"cannot rename {source} to {target}")
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)

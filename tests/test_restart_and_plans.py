@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pointjoin import distance_join
-from pointjoin.plans import ingest, pairs, runs, synthetic
+from pointjoin.plans import hygiene, ingest, pairs, runs, synthetic
 from pointjoin.plans.increments import merge_pairs
 from pointjoin.sources.tables import read_table
 from pointjoin.streaming import jobs as streams
@@ -76,6 +76,66 @@ def test_stream_resumes_without_doubling(spark, small, out_dir):
     assert clean.count() == clean.select("pt_id").distinct().count()
 
 
+def test_restarted_pair_counts_match_those_of_one_run(spark, small, out_dir):
+    """The second half arrives after a stop and holds points far from all earlier ones."""
+    folder = f"{out_dir}/archive"
+    for name in ("layers", "join_specs"):
+        read_table(spark, small, name).write.parquet(f"{folder}/{name}.parquet")
+    points = read_table(spark, small, "plane_points").orderBy("x")
+    half = points.where("pt_id % 2 = 0 AND abs(x) < 20")
+    half.coalesce(1).write.parquet(f"{folder}/plane_points.parquet")
+    streams.stream_pair_counts(spark, folder, f"{out_dir}/counts")
+    points.where("NOT coalesce(pt_id % 2 = 0 AND abs(x) < 20, false)").coalesce(1).write.mode("append").parquet(f"{folder}/plane_points.parquet")
+    got = streams.stream_pair_counts(spark, folder, f"{out_dir}/counts").collect()
+    assert bag(got) == bag(pairs.pair_counts(spark, small).select("spec_id", "pair_count").collect())
+
+
+def test_resume_with_only_a_request_without_pairs_left(spark, small, out_dir):
+    first = {r.spec_id: r.pair_count for r in runs.run_join_specs(spark, small, out_dir).collect()}
+    empty = min(k for k, n in first.items() if n == 0)
+    done = f"{out_dir}/_done"
+    mark = next(name for name in os.listdir(done) if name.startswith(f"{empty}@"))
+    assert os.path.isdir(f"{out_dir}/runs/{mark.split('@')[1]}/spec_id={empty}")
+    os.remove(f"{done}/{mark}")
+    for _ in range(2):
+        assert {r.spec_id: r.pair_count for r in runs.run_join_specs(spark, small, out_dir).collect()} == first
+
+
+def test_every_request_gets_a_folder_of_pairs(spark, small, out_dir):
+    runs.export_pairs_csv(spark, small, f"{out_dir}/csv")
+    valid = {s["spec_id"] for s in pairs.requests(spark, small).specs}
+    assert {int(d.split("=")[1]) for d in os.listdir(f"{out_dir}/csv") if d.startswith("spec_id=")} == valid
+
+
+def test_generated_points_never_replace_a_foreign_folder(spark, small, out_dir):
+    spec = min(synthetic.valid_gen_specs(spark, small), key=lambda s: s["spec_id"])
+    target = f"{out_dir}/spec={spec['spec_id']}"
+    os.makedirs(target)
+    with open(f"{target}/mine.txt", "w") as file:
+        file.write("keep")
+    with pytest.raises(FileExistsError):
+        synthetic.run_gen_specs(spark, small, out_dir)
+    assert open(f"{target}/mine.txt").read() == "keep"
+
+
+def test_clean_points_are_written_by_layer_beside_their_quarantine(spark, small, out_dir):
+    clean = hygiene.clean_points(spark, small, out_dir)
+    assert {d.split("=")[1] for d in os.listdir(f"{out_dir}/points") if "=" in d} == {r.layer for r in clean.select("layer").distinct().collect()}
+    assert spark.read.parquet(f"{out_dir}/quarantine").count() == hygiene.points_quarantine(spark, small).count()
+
+
+def test_one_far_point_does_not_widen_the_join_cells(spark):
+    from pointjoin.operators.join import grid_param_row, keyed
+
+    a = spark.range(4000).selectExpr("id", "cast(id AS double) / 4000 AS x", "cast(id * 7 % 4000 AS double) / 4000 AS y")
+    far = a.unionByName(spark.createDataFrame([(9999, 1e12, -1e12)], "id long, x double, y double"))
+    assert distance_join(far, far, 0.001).count() == distance_join(a, a, 0.001).count() + 1
+    assert distance_join(far, far, 0.0).count() == 4001
+    row = grid_param_row(0, 0.001, {"n": 1, "xmin": 0.0, "xmax": 1e12, "ymin": -1e12, "ymax": 1.0}, None)
+    side = far.selectExpr("0L AS spec_id", "x", "y", "id AS _hid")
+    assert keyed(side, row, "a").groupBy("_cell", "_gx", "_gy").count().agg({"count": "max"}).first()[0] < 20
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

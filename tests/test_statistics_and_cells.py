@@ -264,12 +264,13 @@ def test_sampled_kd_tree_splits_hold_their_bounds(spark, data_root, tables):
             node = 2 * node + (v > s_here)
 
 
-def test_exact_kd_tree_fitted_level_by_level_matches_sorting(spark, small, monkeypatch):
-    from pointjoin.operators import kd
+def test_trees_do_not_depend_on_the_number_of_tasks(spark):
+    from pointjoin.operators.kd import fit_splits
 
-    # Force the distributed fit that large inputs take.
-    monkeypatch.setattr(kd, "LOCAL_FIT_ROWS", 0)
-    test_exact_kd_tree_matches_sorting(spark, small)
+    points = spark.range(5000).selectExpr("id % 2 AS spec_id", "id AS pt_id", "cast(hash(id) % 997 AS double) AS x", "cast(hash(id, 1) AS double) AS y")
+    for exact in (True, False):
+        trees = [fit_splits(points.repartition(n), {0: 4, 1: 2}, exact=exact, fraction={0: 0.3, 1: 0.9}) for n in (3, 7, 11)]
+        assert trees[0] == trees[1] == trees[2]
 
 
 def test_lower_median_of_long_tie_runs(spark):
