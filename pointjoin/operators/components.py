@@ -30,7 +30,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     d = _undirected(edges)
     m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     out = d.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
+    return out.where(F.col("u") != F.col("v"))  # the small star removes repeated edges
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
