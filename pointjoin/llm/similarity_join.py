@@ -226,8 +226,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         )
         found = _linked(pairs, docs, id_col, text_col).checkpoint()
         if not found.isEmpty():
-            edges = edges.unionByName(found)
-            groups = connected_components(nodes, edges).checkpoint()
+            # The groups so far are stars already; only the new links have to be worked in.
+            stars = groups.where(F.col("node") != F.col("component")).select(F.col("component").alias("u"), F.col("node").alias("v"))
+            groups = connected_components(nodes, stars.unionByName(found)).checkpoint()
         done, width = done + width, width * WIDEN
 
     result = (
