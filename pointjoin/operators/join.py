@@ -75,6 +75,27 @@ def joint_box(*stats: dict | None) -> tuple:
     )
 
 
+def shared_extent(stats_a: dict | None, stats_b: dict | None) -> tuple[float, float, float, float]:
+    """Where the extents of both sides overlap, as (xlow, xhigh, ylow, yhigh); low > high if they lie apart."""
+    if not (stats_a and stats_a.get("n") and stats_b and stats_b.get("n")):
+        return -math.inf, math.inf, -math.inf, math.inf
+    return (
+        max(stats_a["xmin"], stats_b["xmin"]),
+        min(stats_a["xmax"], stats_b["xmax"]),
+        max(stats_a["ymin"], stats_b["ymin"]),
+        min(stats_a["ymax"], stats_b["ymax"]),
+    )
+
+
+def may_match(x, y, eps, xlow, xhigh, ylow, yhigh) -> Column:
+    """Whether a point reaches the shared extent; no other point can have a partner within eps."""
+    x, y = as_col(x), as_col(y)
+    rx, ry = reach(x, eps), reach(y, eps)
+    return (
+        (x + rx >= as_col(xlow)) & (x - rx <= as_col(xhigh)) & (y + ry >= as_col(ylow)) & (y - ry <= as_col(yhigh))
+    )
+
+
 def grid_param_row(spec_id, eps, stats_a, stats_b, nx=None, ny=None) -> tuple:
     """Parameter row of a grid request: the grid over both sides' joint box."""
     xmin, xmax, ymin, ymax = joint_box(stats_a, stats_b)
@@ -277,15 +298,14 @@ def row_hash(df: DataFrame, id_col: str | None) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
-def bucket_key(df: DataFrame, id_col: str | None) -> Column:
-    """The key that spreads a hot cell's rows over buckets.
+def number_copies(df: DataFrame) -> DataFrame:
+    """Add `_copy`, which counts identical rows from 1.
 
-    Without an id column, identical rows would share a hash and land in one
-    bucket, so the row's position is mixed in.
+    With it every row has a key of its own that a retried task computes again
+    in the same way, unlike a row's position.
     """
-    if id_col:
-        return F.xxhash64(F.col(id_col))
-    return F.xxhash64(*[F.col(c) for c in df.columns], F.monotonically_increasing_id())
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).drop("_copies")
 
 
 def _side_stats(df: DataFrame, x: str, y: str) -> dict:
@@ -350,21 +370,27 @@ def distance_join(
         row = kd_param_row(0, e, sa, sb, splits, depth, side)
     params = row
     a_cols, b_cols = list(a.columns), list(b.columns)
+    salt = max(sa["n"], sb["n"]) > hot_rows
+    extent = shared_extent(sa, sb)
 
     def side_rows(df: DataFrame) -> DataFrame:
+        columns = df.columns
+        df = df.where(may_match(F.col(x).cast("double"), F.col(y).cast("double"), e, *extent))
+        if salt and not id_col:
+            df = number_copies(df)
         return df.select(
             F.lit(0).cast("long").alias("spec_id"),
             F.col(x).cast("double").alias("x"),
             F.col(y).cast("double").alias("y"),
-            bucket_key(df, id_col).alias("_hid"),
-            *[F.col(c).alias(f"_c_{i}") for i, c in enumerate(df.columns)],
+            row_hash(df, id_col).alias("_hid"),
+            *[F.col(c).alias(f"_c_{i}") for i, c in enumerate(columns)],
         )
 
     pairs = pair_rows(
         side_rows(a_ok), side_rows(b_ok), params,
         [f"_c_{i}" for i in range(len(a_cols))], [f"_c_{i}" for i in range(len(b_cols))],
         hot_rows=hot_rows,
-        salt=max(sa["n"], sb["n"]) > hot_rows,
+        salt=salt,
     )
     return pairs.select(
         *[F.col(f"a__c_{i}").alias(f"a_{c}") for i, c in enumerate(a_cols)],

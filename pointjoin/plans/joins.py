@@ -124,6 +124,18 @@ def param_table(
     return req.spark.createDataFrame(rows, joinops.PARAM_SCHEMA)
 
 
+def near_other_layer(req: JoinRequests, rows: DataFrame, eps_factor: float) -> DataFrame:
+    """Drop points too far from the other layer's extent to have a partner, before they are copied or shuffled."""
+    extents = [
+        (s["spec_id"], float(s["eps"]) * eps_factor, *joinops.shared_extent(req.layer_stats(s, "a"), req.layer_stats(s, "b")))
+        for s in req.specs
+    ]
+    names = ["_eps", "_xlow", "_xhigh", "_ylow", "_yhigh"]
+    table = req.spark.createDataFrame(extents, "spec_id long, " + ", ".join(f"{n} double" for n in names))
+    near = joinops.may_match("x", "y", *names)
+    return rows.join(F.broadcast(table), "spec_id").where(near).drop(*names)
+
+
 def pairs(
     req: JoinRequests,
     method: str | None = None,
@@ -131,18 +143,21 @@ def pairs(
     columns: list[str] | None = None,
     a_fraction: dict | None = None,
     seed: int = 0,
+    params: DataFrame | None = None,
     **kw,
 ) -> DataFrame:
     """spec_id plus a_<col> and b_<col> for every qualifying pair of every request.
 
     `a_fraction` maps spec_id to a share of layer_a points to keep, decided
     by hashing (seed, pt_id); the pairs of the kept points are exact.
+    `params` takes a `param_table` made before with the same method and factor.
     """
     cols = columns or ["pt_id", "x", "y"]
-    params = param_table(req, method, eps_factor)
+    if params is None:
+        params = param_table(req, method, eps_factor)
 
     def side_rows(which: str) -> DataFrame:
-        s = req.side(which)
+        s = near_other_layer(req, req.side(which), eps_factor)
         if which == "a" and a_fraction is not None:
             frac = req.spark.createDataFrame(
                 [(int(k), float(v)) for k, v in a_fraction.items()], "spec_id long, _frac double"
@@ -189,7 +204,7 @@ def location_pairs(
     params = param_table(req, method, eps_factor)
 
     def side_rows(which: str) -> DataFrame:
-        s = req.side(which, ["pt_id", "layer", "x", "y"])
+        s = near_other_layer(req, req.side(which, ["pt_id", "layer", "x", "y"]), eps_factor)
         if which == "a" and a_fraction is not None:
             frac = req.spark.createDataFrame(
                 [(int(k), float(v)) for k, v in a_fraction.items()], "spec_id long, _frac double"

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointjoin.operators.stats import layer_summary
 from pointjoin.plans import joins as joinplans
 from pointjoin.plans.cells import new_output_dir
 from pointjoin.plans.pairs import PAIR_COLUMNS, requests
@@ -17,11 +18,6 @@ from pointjoin.sources.csv import PAIRS_CSV_SCHEMA
 from pointjoin.sources.fs import list_dirs, mkdirs, touch
 
 
-def only(req: joinplans.JoinRequests, spec: dict) -> joinplans.JoinRequests:
-    """The same requests object narrowed to one request."""
-    return replace(req, specs=[spec])
-
-
 def run_join_specs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Run every valid request, write its pairs, and report its pair count.
 
@@ -85,20 +81,20 @@ def export_pairs_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
 def method_timing_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Wall-clock seconds of both methods on every valid request.
 
-    For each request and method: preparation (statistics, grid or tree
-    fitting), the join with its count, and the total.  Timings come from the
-    driver's clock around each action.
+    For each request and method: preparation (statistics of both layers, grid
+    or tree fitting), the join with its count on what was prepared, and the
+    total.  Timings come from the driver's clock around each action.
     """
     req = requests(spark, folder)
     rows = []
     for s in req.specs:
-        one = only(req, s)
+        own = req.points.where(F.col("layer").isin(s["layer_a"], s["layer_b"]))
         for method in ("grid", "kd"):
             t0 = time.perf_counter()
+            one = replace(req, specs=[s], stats=layer_summary(own.select("layer", "x", "y")))
             params = joinplans.param_table(one, method)
-            params.collect()
             t1 = time.perf_counter()
-            n = joinplans.pairs(one, method=method).count()
+            n = joinplans.pairs(one, method=method, params=params).count()
             t2 = time.perf_counter()
             rows.append((s["spec_id"], method, n, t1 - t0, t2 - t1, t2 - t0))
     return spark.createDataFrame(
