@@ -26,6 +26,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +44,11 @@ _END = 0x400  # added to a character that ends a word
 _UNUSUAL = regex.compile(r"[\x1c-\x1f\u0530-\u1fff\u2060-\U0010ffff]")
 
 
-def _byte_characters() -> list[str]:
-    """The printable character that stands for each byte in vocabulary files."""
+def _bytes_of_characters() -> dict[int, int]:
+    """The byte that each printable character of a vocabulary file stands for."""
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
     others = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
+    return {b if b in plain else next(others): b for b in range(256)}
 
 
 class Encoder:
@@ -55,26 +56,27 @@ class Encoder:
         spec = json.loads(vocabulary)
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         ids = model["vocab"]
-        self.names = {i: name for name, i in ids.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        names = {i: name for name, i in ids.items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.large_string())
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word_pattern = regex.compile(pattern)
         self.split = Split(Regex(pattern), "removed", invert=True)
         self.normalizer = Sequence([NFC(), Lowercase()])
-        self.inner = {b: c for b, c in enumerate(_byte_characters())}
-        self.final = {b: chr(ord(c) + _END) for b, c in self.inner.items()}
         self.parts, self.rank, self.pair_rank = {}, {}, {}
         for k, (left, right) in enumerate(model["merges"]):
             whole = ids[left + right]
             self.parts[whole], self.rank[whole] = (ids[left], ids[right]), k
             self.pair_rank[ids[left], ids[right]] = k
-        self.automaton = ahocorasick.Automaton()
+        self.automaton, to_bytes = ahocorasick.Automaton(), _bytes_of_characters()
         for name, i in ids.items():
             ends = name.endswith(suffix) and name != suffix
             body = name[: -len(suffix)] if ends else name
             if i in self.parts or len(body) == 1:
-                symbols = body[:-1] + chr(ord(body[-1]) + _END) if ends else body
+                symbols = body.translate(to_bytes)
+                if ends:
+                    symbols = symbols[:-1] + chr(ord(symbols[-1]) + _END)
                 self.automaton.add_word(symbols, (i, len(symbols)))
         self.automaton.make_automaton()
         self.side_by_side: dict[tuple[int, int], bool] = {}
@@ -102,8 +104,8 @@ class Encoder:
 
     def word(self, word: str) -> bytes:
         """Token ids of one word."""
-        data = word.encode()
-        symbols = "".join([self.inner[b] for b in data[:-1]]) + self.final[data[-1]]
+        symbols = word.encode().decode("latin-1")  # one character a byte
+        symbols = symbols[:-1] + chr(ord(symbols[-1]) + _END)
         last, sizes, fits = [-1] * (len(symbols) + 1), [0] * (len(symbols) + 1), self.side_by_side
         for end, (token, size) in self.automaton.iter(symbols):
             end += 1
@@ -198,8 +200,10 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, ids_col: str = "token_ids
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        names = _encoder(shared.value).names
-        return pa.array([" ".join([names[i] for i in row.values.to_pylist()]) if row.is_valid else "" for row in ids], pa.string())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        words = _encoder(shared.value).names.take(ids.flatten())
+        texts = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), words)
+        return pc.binary_join(texts, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
     return encoded.withColumn(text_col, decode(F.col(ids_col)))
 
