@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointjoin.sources.shared import shared_folder
+from pointjoin.sources.shared import shared_folder, task_count
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -26,21 +26,21 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("u"), F.col("v")).unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     d = _undirected(edges)
     m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     out = d.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v"))  # the small star removes repeated edges
+    return out.where(F.col("u") != F.col("v")).coalesce(tasks)  # the small star removes repeated edges
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     d = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     j = d.join(m, "u")
     out = j.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         j.select(F.col("u"), F.col("m").alias("v"))
     )
-    return out.where(F.col("u") != F.col("v")).distinct()
+    return out.where(F.col("u") != F.col("v")).coalesce(tasks).distinct().coalesce(tasks)
 
 
 def _signature(edges: DataFrame) -> tuple:
@@ -85,7 +85,8 @@ def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     sig = _signature(e)
     settled = False
     while not settled:
-        e = _cut(_small_star(_large_star(e)))
+        tasks = task_count(e.sparkSession, sig[0])
+        e = _cut(_small_star(_large_star(e.coalesce(tasks), tasks), tasks))
         before, sig = sig, _signature(e)
         settled = before == sig
     star = _undirected(e).groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))

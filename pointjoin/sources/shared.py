@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+#: Rows that one task of a repeated step over short rows takes.
+ROWS_PER_TASK = 50_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
@@ -28,6 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for a step over this many short rows: one a core at least, more as the table grows.
+
+    Steps that are repeated many times would otherwise write a few files for
+    each of the session's shuffle partitions every time, most of them empty.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """Path of a fresh folder for one run's output under the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
