@@ -28,7 +28,7 @@ from pyspark.sql import Window as W
 from pointjoin.llm.columns import mark_members
 from pointjoin.llm.shingles import mix, shingle_sets
 from pointjoin.operators.components import connected_components
-from pointjoin.sources.shared import shared_folder
+from pointjoin.sources.shared import shared_folder, task_count
 from pointjoin.sources.tables import read_table
 
 #: Least similarity, in hundredths.
@@ -201,20 +201,21 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select(F.col("head.doc").alias("u"), F.col("doc").alias("v")).distinct()
     )
     edges = _linked(pairs, docs, id_col, text_col).checkpoint()
+    tasks = task_count(docs.sparkSession, lists.count())
+    lists = lists.drop("head").coalesce(tasks)
     nodes = lists.select(F.col("doc").alias("node")).distinct()
-    groups = connected_components(nodes, edges).checkpoint()
-    lists = lists.drop("head")
+    groups = connected_components(nodes, edges).coalesce(tasks).checkpoint()
     done, width = 1, WIDEN
     while True:
-        grouped = lists.join(groups.withColumnRenamed("node", "doc"), "doc")
+        grouped = lists.join(groups.withColumnRenamed("node", "doc"), "doc").coalesce(tasks)
         open_lists = (
             grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("place").alias("length"))
             .where((F.col("low") != F.col("high")) & (F.col("length") > done + 1)).select("token")
         )
-        lists = grouped.join(open_lists, "token", "left_semi").drop("component").checkpoint()
+        lists = grouped.join(open_lists, "token", "left_semi").drop("component").coalesce(tasks).checkpoint()
         if lists.isEmpty():
             break
-        unsettled = lists.join(groups.withColumnRenamed("node", "doc"), "doc")
+        unsettled = lists.join(groups.withColumnRenamed("node", "doc"), "doc").coalesce(tasks)
         heads = unsettled.where((F.col("place") > done) & (F.col("place") <= done + width)).select(
             "token", *[F.col(c).alias(f"head_{c}") for c in ("doc", "n", "at", "place", "component")]
         )
@@ -228,7 +229,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if not found.isEmpty():
             # The groups so far are stars already; only the new links have to be worked in.
             stars = groups.where(F.col("node") != F.col("component")).select(F.col("component").alias("u"), F.col("node").alias("v"))
-            groups = connected_components(nodes, stars.unionByName(found)).checkpoint()
+            groups = connected_components(nodes, stars.unionByName(found)).coalesce(tasks).checkpoint()
         done, width = done + width, width * WIDEN
 
     result = (
