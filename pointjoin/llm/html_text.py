@@ -3,7 +3,8 @@
 A block of text hangs at a path of tags from the root.  Article text sits on
 few paths with long, punctuated blocks, while menus and adverts sit on paths
 with many short ones.  Per page, text length and punctuation are summed over
-every root-to-leaf path and fused into one ratio.  The section that holds most
+every root-to-leaf path and fused into one ratio, lowered where class names
+speak of surroundings such as a sidebar.  The section that holds most
 of the weight lends its best ratio to all of its blocks, so that headings and
 short paragraphs of an article stay; scores are smoothed along the page and
 compared with a threshold.
@@ -15,6 +16,8 @@ import html
 import math
 import re
 from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +30,8 @@ from pointjoin.sources.tables import read_table
 THRESHOLD = 0.6
 #: Weight of what stands outside the elements by which a page marks its article, if it does.
 OUTSIDE = 0.05
+#: Weight of what stands in elements named after an article's surroundings.
+BESIDE = 0.01
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 _MARK = re.compile(r"""(?:^|\s)(id|class|role|hidden|aria-hidden|itemprop|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -37,18 +42,20 @@ _PUNCTUATION = re.compile(r"[.,;:!?。，、！？؟]")
 #: Elements whose content is no text of the page.
 RAW = frozenset("script style noscript template textarea title iframe svg math object canvas select option button".split())
 #: Elements that are never part of an article's text.
-APART = frozenset("nav footer aside form dialog menu head".split()) | RAW
+APART = frozenset("nav footer aside dialog menu head".split()) | RAW
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a block; all others begin and end one.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-#: Words in an element's class, id or role that mark what surrounds an article.
+#: Words in an element's class, id or role that hint at what surrounds an article; layout wrappers and articles carry them too.
 SURROUNDINGS = re.compile(
     r"(?:^|[\s_-])(ads?|adverts?|alert|complementary|consent|gdpr|modal|overlay|advertisement|banner|breadcrumbs?|comments?|contentinfo|cookies?|copyright|disqus|footer|masthead|"
     r"menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|respond|search|share|sharing|sidebar|"
     r"signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_\d-])", re.I)
+#: Names of elements whose articles are comments or teasers of other pages.
+FURTHER = re.compile(r"(?:^|\s)(comments?|related)(?:$|[\s_-])", re.I)
 _CLOSES_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav "
     "ol p pre section table ul".split()
@@ -57,7 +64,32 @@ _CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {
 _SCOPES = frozenset("ul ol dl table article section div body main aside nav footer header blockquote".split())
 
 
+@dataclass(slots=True, eq=False)
+class _Named:
+    """An element named after an article's surroundings, and what it turns out to hold."""
+
+    depth: int  # open elements, itself included
+    level: int  # block elements on its path
+    in_article: bool
+    further: bool
+    holds_article: bool = False
+    holds_blocks: bool = False
+    chars: int = 0
+
+    def surrounds(self, page_chars: int, has_article: bool) -> bool:
+        """Whether it is no part or wrapper of the article: it holds none, nor most of the page's text.
+
+        Where an article stands elsewhere, comments and single adverts may be longer than it.
+        """
+        if self.holds_article:
+            return False
+        if 2 * self.chars <= page_chars:
+            return True
+        return has_article and (self.further or not (self.in_article or self.holds_blocks))
+
+
 def _set_apart(tag: str, attributes: str, within: list[str]) -> bool:
+    """Whether an element is hidden or never part of an article."""
     if tag in APART or (tag == "header" and not {"article", "main"} & set(within)):
         return True
     if not attributes or tag in ("html", "body", "main"):
@@ -68,21 +100,33 @@ def _set_apart(tag: str, attributes: str, within: list[str]) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none", value, re.I):
             return True
-        if name in ("id", "class", "role") and SURROUNDINGS.search(re.sub(r"([a-z])([A-Z])", r"\1-\2", value)):
-            return True
     return False
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Blocks of visible text outside menus, adverts and the like: (path of block elements, text), in page order.
+def _surroundings_name(tag: str, attributes: str) -> str | None:
+    """The class, id or role that hints at surroundings, if the element has one."""
+    if tag == "form":
+        return tag
+    if attributes and tag not in ("html", "body", "main"):
+        for name, value in _MARK.findall(attributes):
+            value = re.sub(r"([a-z])([A-Z])", r"\1-\2", value.strip("\"'"))
+            if name.lower() in ("id", "class", "role") and SURROUNDINGS.search(value):
+                return value
+    return None
+
+
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
+    """Blocks of visible text in page order: (path of block elements, text, whether it stands in an article's surroundings).
 
     Elements left open are closed where the next one of their kind begins; a
     page cut off in the middle ends there.
     """
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    blocks: list[tuple[tuple[str, ...], str, list[tuple[_Named, ...]]]] = []
     open_tags: list[str] = []
     path: list[str] = []
     pending: list[str] = []
+    named: tuple[_Named, ...] = ()  # open elements named after surroundings
+    within: list[tuple[_Named, ...]] = []  # those around each piece of the pending text
     apart = 0  # depth at which a part that is no article text began
     at, raw_until = 0, 0
 
@@ -90,11 +134,21 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if pending:
             text = _SPACES.sub(" ", html.unescape("".join(pending))).strip()
             if text:
-                blocks.append((tuple(path), text))
+                blocks.append((tuple(path), text, within.copy()))
             pending.clear()
+            within.clear()
+
+    def add(text: str) -> None:
+        pending.append(text)
+        size = len(text.strip())
+        if size:
+            within.append(named)
+            for element in named:
+                element.chars += size
+                element.holds_blocks |= len(path) > element.level
 
     def close(depth: int) -> None:
-        nonlocal apart
+        nonlocal apart, named
         for _ in range(len(open_tags) - depth):
             tag = open_tags.pop()
             if tag not in INLINE:
@@ -102,13 +156,15 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 path.pop()
         if apart and len(open_tags) < apart:
             apart = 0
+        while named and len(open_tags) < named[-1].depth:
+            named = named[:-1]
 
     for token in _TOKEN.finditer(page):
         begin = token.start()
         if begin < raw_until:
             continue
         if not apart and begin > at:
-            pending.append(page[at:begin])
+            add(page[at:begin])
         at = token.end()
         closing, tag, attributes = token.group(1), (token.group(2) or "").lower(), token.group(3)
         if not tag:
@@ -134,20 +190,34 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                     break
         if tag not in INLINE:
             end_block()
-            named = _NAME.search(attributes)
-            path.append(f"{tag}.{named.group(1)}" if named else tag)
+            name = _NAME.search(attributes)
+            path.append(f"{tag}.{name.group(1)}" if name else tag)
         open_tags.append(tag)
         if not apart and _set_apart(tag, attributes, open_tags):
             end_block()
             apart = len(open_tags)
+        if not apart:
+            hint = _surroundings_name(tag, attributes)
+            if hint:
+                named += (_Named(len(open_tags), len(path), _in_article(path[:-1]), bool(FURTHER.search(hint))),)
+            if tag in ("article", "main"):
+                for element in reversed(named):
+                    if element.further and tag == "article":
+                        break
+                    element.holds_article = True
         if tag in RAW:
             ending = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = raw_until = ending.end() if ending else len(page)
             close(len(open_tags) - 1)
     if not apart and at < len(page):
-        pending.append(page[at:])
+        add(page[at:])
     end_block()
-    return blocks
+    page_chars = sum(len(text) for _, text, _ in blocks)
+    has_article = any(_in_article(path) and not any(e.further for around in pieces for e in around) for path, _, pieces in blocks)
+    return [
+        (path, text, all(any(e.surrounds(page_chars, has_article) for e in around) for around in pieces))
+        for path, text, pieces in blocks
+    ]
 
 
 def main_text(page: str | None) -> str:
@@ -155,24 +225,30 @@ def main_text(page: str | None) -> str:
     blocks = text_blocks(page or "")
     if not blocks:
         return ""
-    sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
-        total = sums[path]
+    sums: dict[tuple[tuple[str, ...], bool], list[int]] = defaultdict(lambda: [0, 0, 0])
+    for path, text, beside in blocks:
+        total = sums[path, beside]
         total[0] += 1
         total[1] += len(text)
         total[2] += len(_PUNCTUATION.findall(text))
-    marked = any(map(_in_article, sums))
+    marked = any(_in_article(path) for path, _ in sums)
     ratio = {
-        path: chars / n * (1 + marks / n) * (OUTSIDE if marked and not _in_article(path) else 1)
-        for path, (n, chars, marks) in sums.items()
+        (path, beside): chars / n * (1 + marks / n) * (OUTSIDE if marked and not _in_article(path) else 1) * (BESIDE if beside else 1)
+        for (path, beside), (n, chars, marks) in sums.items()
     }
-    section = _article_section({path: chars * ratio[path] for path, (_, chars, _) in sums.items()})
+    weights: dict[tuple[str, ...], float] = defaultdict(float)
+    for (path, beside), (_, chars, _) in sums.items():
+        weights[path] += chars * ratio[path, beside]
+    section = _article_section(weights)
     best = max(ratio.values())
-    scores = [math.log1p(best if path[: len(section)] == section else ratio[path]) for path, _ in blocks]
-    padded = [scores[0], *scores, scores[-1]]
-    smooth = [(before + 2 * own + after) / 4 for before, own, after in zip(padded, scores, padded[2:], strict=False)]
+    scores = [math.log1p(best if path[: len(section)] == section and not beside else ratio[path, beside]) for path, _, beside in blocks]
+    # Surroundings in the midst of an article must not pull its neighbouring blocks down, nor be pulled up by them.
+    own = [k for k, (_, _, beside) in enumerate(blocks) if not beside]
+    smooth = scores.copy()
+    for before, k, after in zip([*own[:1], *own], own, [*own[1:], *own[-1:]], strict=False):
+        smooth[k] = (scores[before] + 2 * scores[k] + scores[after]) / 4
     least = THRESHOLD * max(smooth)
-    return "\n\n".join(text for (_, text), score in zip(blocks, smooth, strict=True) if score >= least)
+    return "\n\n".join(text for (_, text, _), score in zip(blocks, smooth, strict=True) if score >= least)
 
 
 def _article_section(weights: dict[tuple[str, ...], float]) -> tuple[str, ...]:
@@ -190,7 +266,7 @@ def _article_section(weights: dict[tuple[str, ...], float]) -> tuple[str, ...]:
         section = heaviest
 
 
-def _in_article(path: tuple[str, ...]) -> bool:
+def _in_article(path: Sequence[str]) -> bool:
     return any(step.split(".")[0] in ("article", "main") for step in path)
 
 

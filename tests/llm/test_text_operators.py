@@ -83,6 +83,25 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert texts[1:] == ["", "", "open"]
 
 
+PARAGRAPHS = ["Some long words, of an article, which go on for a while. " * 8 + f"End of part {k}." for k in range(4)]
+BODY = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='content-sidebar-wrap'><main>{BODY}</main></div><p>Outside.</p>",
+    f"<div class='site has-sidebar'>{BODY}</div><div class='sidebar'><p>Buy this.</p></div>",
+    f"<article class='post category-social tag-search'>{BODY}</article><div id='comments'><article><p>Nice, thanks.</p></article></div>",
+    f"<form id='page'><div>{BODY}</div></form>",
+])
+def test_wrappers_named_after_surroundings_keep_their_article(page):
+    assert html_text.main_text(page) == "\n\n".join(PARAGRAPHS)
+
+
+def test_words_of_a_sentence_stay_whatever_their_class():
+    page = "<article><p>See <span class='search-term'>this</span> word.</p><p><a class='share'>Share</a></p></article>"
+    assert html_text.main_text(page) == "See this word."
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(400, 16))
