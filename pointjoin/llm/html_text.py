@@ -4,9 +4,10 @@ A block of text hangs at a path of tags from the root.  Article text sits on
 few paths with long, punctuated blocks, while menus and adverts sit on paths
 with many short ones.  Per page, text length and punctuation are summed over
 every root-to-leaf path and fused into one ratio, lowered where class names
-speak of surroundings such as a sidebar.  The section that holds most
-of the weight lends its best ratio to all of its blocks, so that headings and
-short paragraphs of an article stay; scores are smoothed along the page and
+speak of surroundings such as a sidebar.  All blocks of the article get the
+best ratio, so that its headings and short paragraphs stay: the article is what
+the page marks as such, or else the section that holds most of the weight, with
+its headings and sibling sections.  Scores are smoothed along the page and
 compared with a threshold.
 """
 
@@ -239,9 +240,10 @@ def main_text(page: str | None) -> str:
     weights: dict[tuple[str, ...], float] = defaultdict(float)
     for (path, beside), (_, chars, _) in sums.items():
         weights[path] += chars * ratio[path, beside]
-    section = _article_section(weights)
     best = max(ratio.values())
-    scores = [math.log1p(best if path[: len(section)] == section and not beside else ratio[path, beside]) for path, _, beside in blocks]
+    dense = {path for (path, beside), r in ratio.items() if not beside and math.log1p(r) >= THRESHOLD * math.log1p(best)}
+    part = _article_parts([path for path, _, _ in blocks], weights, dense)
+    scores = [math.log1p(best if inside and not beside else ratio[path, beside]) for (path, _, beside), inside in zip(blocks, part, strict=True)]
     # Surroundings in the midst of an article must not pull its neighbouring blocks down, nor be pulled up by them.
     own = [k for k, (_, _, beside) in enumerate(blocks) if not beside]
     smooth = scores.copy()
@@ -251,23 +253,62 @@ def main_text(page: str | None) -> str:
     return "\n\n".join(text for (_, text, _), score in zip(blocks, smooth, strict=True) if score >= least)
 
 
-def _article_section(weights: dict[tuple[str, ...], float]) -> tuple[str, ...]:
-    """Deepest path that holds most of the page's weight without being a single kind of block itself."""
+def _article_parts(paths: list[tuple[str, ...]], weights: dict[tuple[str, ...], float], dense: set[tuple[str, ...]]) -> list[bool]:
+    """Whether each block, given by its path in page order, belongs to the article."""
+    core = _heaviest_section(weights)
+    if core and _tag(core[-1]) == "main":
+        return [path[: len(core)] == core for path in paths]
+    if any(map(_in_article, paths)):
+        return [_in_article(path) for path in paths]
+    # The headings above the text may stand outside its element: the nearest one, then those of higher levels.
+    first = next((k for k, path in enumerate(paths) if path[: len(core)] == core and not _heading_level(path)), 0)
+    section, level = core, 7
+    for k in range(first, -1, -1):
+        if 0 < _heading_level(paths[k]) < level:
+            first, level = k, _heading_level(paths[k])
+            section = section[: _shared_steps(section, paths[k])]
+    siblings = set()
+    for path in set(paths):
+        k = _shared_steps(section, path)
+        if k < len(section) and len(path) > k + 1 and (path in dense or _tag(path[k]) == _tag(section[k]) == "section"):
+            siblings.add(path[: k + 1])
+    return [
+        path[: len(core)] == core or (k >= first and path[: len(section)] == section) or any(path[: len(s)] == s for s in siblings)
+        for k, path in enumerate(paths)
+    ]
+
+
+def _heaviest_section(weights: dict[tuple[str, ...], float]) -> tuple[str, ...]:
+    """Path that holds most of the page's weight: the outermost article or main element, or else the deepest that is not a single kind of block."""
     section: tuple[str, ...] = ()
     half = sum(weights.values()) / 2
-    while True:
+    while not _in_article(section):
         below: dict[tuple[str, ...], float] = defaultdict(float)
         for path, weight in weights.items():
             if len(path) > len(section) + 1 and path[: len(section)] == section:
                 below[path[: len(section) + 1]] += weight
         heaviest = max(below, key=below.__getitem__, default=None)
         if heaviest is None or below[heaviest] <= half:
-            return section
+            break
         section = heaviest
+    return section
+
+
+def _tag(step: str) -> str:
+    return step.split(".")[0]
+
+
+def _heading_level(path: tuple[str, ...]) -> int:
+    """1 to 6 for a block in h1 to h6, else 0."""
+    return next((int(tag[1]) for tag in map(_tag, path) if tag in ("h1", "h2", "h3", "h4", "h5", "h6")), 0)
+
+
+def _shared_steps(a: tuple[str, ...], b: tuple[str, ...]) -> int:
+    return next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 
 def _in_article(path: Sequence[str]) -> bool:
-    return any(step.split(".")[0] in ("article", "main") for step in path)
+    return any(_tag(step) in ("article", "main") for step in path)
 
 
 @F.arrow_udf(StringType())

@@ -97,6 +97,16 @@ def test_wrappers_named_after_surroundings_keep_their_article(page):
     assert html_text.main_text(page) == "\n\n".join(PARAGRAPHS)
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>{}</h1><div class='entry'>{}</div><p>{}</p></article>",
+    "<main><section id='a'><h2>{}</h2>{}</section><section id='b'><p>{}</p></section></main>",
+    "<ul><li>Home<li>News</ul><div class='post'><h1>{}</h1><div class='entry'>{}</div><p>{}</p></div>",
+    "<ul><li>Home<li>News</ul><div><section id='a'><h2>{}</h2>{}</section><section id='b'><p>{}</p></section></div>",
+])
+def test_titles_and_short_sections_stay_outside_the_longest_element(page):
+    assert html_text.main_text(page.format("Title", BODY, "Short.")) == "\n\n".join(["Title", *PARAGRAPHS, "Short."])
+
+
 def test_words_of_a_sentence_stay_whatever_their_class():
     page = "<article><p>See <span class='search-term'>this</span> word.</p><p><a class='share'>Share</a></p></article>"
     assert html_text.main_text(page) == "See this word."
