@@ -1,29 +1,29 @@
-"""Remove runs of lines that repeat an earlier run, by winnowing.
-
-A window slides over a document's lines, wide enough to hold `RUN_WORDS`
-words, and its least line becomes a fingerprint.  Two documents that share a
-whole window share its fingerprint, so every repeated run of that many words
-is found, while most lines are never compared.  Each fingerprint is joined
-with its first position in the collection, and the match is extended line by
-line in both directions.  Where the run is long enough, the later one goes.
+"""Remove runs of lines that repeat an earlier run, by fingerprints of windows.
+
+A window is a sequence of whole lines just long enough to hold `RUN_WORDS`
+words, and its fingerprint is the hash of all its lines, blank ones included.
+One window begins at every line and one ends there, so that the windows inside
+a run of that many words cover all of its lines.  A line therefore belongs to
+a repeated run exactly if one of its windows stands earlier in the collection,
+and the first holder of each fingerprint is the only one to compare with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
 
 from pointjoin.llm.columns import unused
-from pointjoin.llm.shingles import runs_of_texts, word_hashes
+from pointjoin.llm.shingles import mix, powers, runs_of_texts, word_hashes
 from pointjoin.sources.shared import shared_folder
 from pointjoin.sources.tables import read_table
 
 RUN_WORDS = 10
+#: Makes blank lines, whose hash is 0, count in a fingerprint.
+_LINE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def line_table(data: np.ndarray, begin: int, end: int, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,27 +37,29 @@ def line_table(data: np.ndarray, begin: int, end: int, starts: np.ndarray, words
     return (sums[cuts[1:]] - sums[cuts[:-1]]).view(np.int64), counts
 
 
-def window_minima(hashes: np.ndarray, counts: np.ndarray, run_words: int = RUN_WORDS) -> np.ndarray:
-    """Positions of the fingerprint lines: of each window, the line with most words, then the least hash."""
-    filled = np.flatnonzero(counts)
-    total = np.concatenate(([0], np.cumsum(counts[filled])))
-    ends = np.searchsorted(total, total[:-1] + run_words)
-    chosen = []
-    for begin, end in enumerate(ends.tolist()):
-        if end > len(filled):
-            break
-        window = filled[begin:end]
-        chosen.append(min(window.tolist(), key=lambda k: (-counts[k], hashes[k])) if len(window) > 1 else int(window[0]))
-    return np.unique(np.array(chosen, np.int32))
-
-
-_LINES = StructType([
-    StructField("hashes", ArrayType(LongType())), StructField("counts", ArrayType(IntegerType())), StructField("picks", ArrayType(IntegerType())),
+def windows(hashes: np.ndarray, counts: np.ndarray, run_words: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprint, first and last line of the shortest windows of `run_words` words that begin or end at each line."""
+    n = len(hashes)
+    total = np.concatenate(([0], np.cumsum(counts)))
+    lines = np.arange(n)
+    ends = np.searchsorted(total, total[:-1] + run_words) - 1  # n if too few words follow
+    begins = np.searchsorted(total, total[1:] - run_words, "right") - 1  # -1 if too few words precede
+    ahead, behind = ends < n, begins >= 0
+    pairs = np.unique(np.concatenate((lines[ahead] * n + ends[ahead], begins[behind] * n + lines[behind])))
+    first, last = pairs // max(n, 1), pairs % max(n, 1)
+    up, down = powers(n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(mix(hashes.view(np.uint64) ^ _LINE) * up[:n], out=sums[1:])
+    return mix((sums[last + 1] - sums[first]) * down[first]).view(np.int64), first.astype(np.int32), last.astype(np.int32)
+
+
+_WINDOWS = StructType([
+    StructField("prints", ArrayType(LongType())), StructField("firsts", ArrayType(IntegerType())), StructField("lasts", ArrayType(IntegerType())),
 ])
 
 
-@F.arrow_udf(_LINES)
-def _lines(texts: pa.Array) -> pa.Array:
+@F.arrow_udf(_WINDOWS)
+def _windows(texts: pa.Array) -> pa.Array:
     columns: tuple[list, list, list] = ([], [], [])
     for data, bounds in runs_of_texts(texts):
         starts, words = word_hashes(data)
@@ -65,7 +67,7 @@ def _lines(texts: pa.Array) -> pa.Array:
         for k in range(len(bounds) - 1):
             own = slice(cuts[k], cuts[k + 1])
             hashes, counts = line_table(data, bounds[k], bounds[k + 1] - 1, starts[own], words[own])
-            for column, values in zip(columns, (hashes, counts, window_minima(hashes, counts)), strict=True):
+            for column, values in zip(columns, windows(hashes, counts), strict=True):
                 column.append(values)
     types = (pa.int64(), pa.int32(), pa.int32())
     arrays = []
@@ -73,53 +75,21 @@ def _lines(texts: pa.Array) -> pa.Array:
         offsets = np.concatenate(([0], np.cumsum([len(v) for v in column]))).astype(np.int32)
         values = np.concatenate(column) if column else np.zeros(0)
         arrays.append(pa.ListArray.from_arrays(offsets, pa.array(values.astype(kind.to_pandas_dtype()))))
-    return pa.StructArray.from_arrays(arrays, ["hashes", "counts", "picks"])
+    return pa.StructArray.from_arrays(arrays, ["prints", "firsts", "lasts"])
 
 
-def repeated_runs(own: list, counts: list, source: list, matches: list[tuple[int, int]], within: bool, run_words: int) -> list[tuple[int, int]]:
-    """First and last lines of the runs around matching lines that hold `run_words` words or more.
-
-    `matches` pairs a line with the equal line of the source.  Within one
-    document a run ends before it would meet its own source.
-    """
-    runs: list[tuple[int, int]] = []
-    done = -1
-    for at, source_at in sorted(matches):
-        if at <= done:
-            continue
-        shift, reach = at - source_at, at - source_at if within else len(own)
-        first, last, words = at, at, counts[at]
-        while last + 1 < len(own) and last + 1 - shift < len(source) and last - first + 1 < reach and own[last + 1] == source[last + 1 - shift]:
-            last += 1
-            words += counts[last]
-        while first > 0 and first - shift > 0 and last - first + 1 < reach and own[first - 1] == source[first - 1 - shift]:
-            if first - 1 <= done and words >= run_words:
-                break
-            first -= 1
-            words += counts[first]
-        if words >= run_words:
-            runs.append((first, last))
-            done = last
-    return runs
-
-
-def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("doc", pa.int64()), ("body", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
-    for batch in batches:
-        found = []
-        for r in batch.to_pylist():
-            within = (r["doc"], r["body"]) == (r["source_doc"], r["source_body"])
-            matches = [(m["at"], m["source_at"]) for m in r["matches"]]
-            for first, last in repeated_runs(r["hashes"], r["counts"], r["source_hashes"], matches, within, RUN_WORDS):
-                found.append({"doc": r["doc"], "body": r["body"], "first": first, "last": last})
-        yield pa.RecordBatch.from_pylist(found, schema)
-
-
-def _without(text: Column, runs: Column) -> Column:
-    """The text without the lines of the given runs."""
-    lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda line, k: ~F.exists(runs, lambda run: (k >= run["first"]) & (k <= run["last"])))
-    return F.array_join(kept, "\n")
+@F.arrow_udf(ArrayType(BooleanType()))
+def _covered(found: pa.Array) -> pa.Array:
+    """For each text, whether each line up to the last repeated one lies in a repeated window."""
+    offsets, values = found.offsets.to_numpy(), found.values
+    firsts, lasts = values.field("first").to_numpy(), values.field("last").to_numpy()
+    covered = []
+    for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        size = int(lasts[begin:end].max(initial=-1)) + 2
+        steps = np.bincount(firsts[begin:end], minlength=size) - np.bincount(lasts[begin:end] + 1, minlength=size)
+        covered.append(np.cumsum(steps)[:-1] > 0)
+    sizes = np.concatenate(([0], np.cumsum([len(c) for c in covered]))).astype(np.int32)
+    return pa.ListArray.from_arrays(sizes, pa.array(np.concatenate(covered) if covered else np.zeros(0, bool)))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed_col: str | None = None) -> DataFrame:
@@ -136,39 +106,32 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines deleted.
     """
     shared_folder(docs.sparkSession)
-    doc, body, runs = (unused(docs, name) for name in ("doc_key", "body_key", "runs"))
+    doc, body, gone = (unused(docs, name) for name in ("doc_key", "body_key", "gone"))
     key = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
     keyed = docs.withColumns({doc: key, body: F.xxhash64(text_col)})
-    lines = (
-        keyed.where(F.length(text_col) > 0).select(F.col(doc).alias("doc"), F.col(body).alias("body"), _lines(text_col).alias("lines"))
-        .select("doc", "body", "lines.*").checkpoint()
-    )
-    picks = lines.select(
-        "doc", "body", F.explode(F.transform("picks", lambda k: F.struct(k.alias("at"), F.get("hashes", k).alias("line")))).alias("pick")
-    ).select("doc", "body", "pick.*")
-    first = (
-        picks.groupBy("line").agg(F.min(F.struct("doc", "body", "at")).alias("source"), F.count(F.lit(1)).alias("uses"))
-        .where(F.col("uses") > 1)
-        .select("line", *[F.col(f"source.{c}").alias(f"source_{c}") for c in ("doc", "body", "at")])
+    prints = (
+        keyed.where(F.length(text_col) > 0).select(F.col(doc).alias("doc"), F.col(body).alias("body"), _windows(text_col).alias("windows"))
+        .select("doc", "body", "windows.*").checkpoint()
+        .select("doc", "body", F.explode(F.arrays_zip("prints", "firsts", "lasts")).alias("window"))
+        .select("doc", "body", F.col("window.prints").alias("print"), F.col("window.firsts").alias("first"), F.col("window.lasts").alias("last"))
     )
-    matches = (
-        picks.join(first, "line")
-        .where((F.col("doc") != F.col("source_doc")) | (F.col("body") != F.col("source_body")) | (F.col("at") != F.col("source_at")))
-        .groupBy("doc", "body", "source_doc", "source_body").agg(F.collect_list(F.struct("at", "source_at")).alias("matches"))
+    sources = (
+        prints.groupBy("print").agg(F.min(F.struct("doc", "body", "first", "last")).alias("source"), F.count(F.lit(1)).alias("uses"))
+        .where(F.col("uses") > 1).select("print", "source")
     )
-    sources = lines.select(*[F.col(c).alias(f"source_{c}") for c in ("doc", "body", "hashes")])
-    found = (
-        matches.join(lines.select("doc", "body", "hashes", "counts"), ["doc", "body"]).join(sources, ["source_doc", "source_body"])
-        .mapInArrow(_find_runs, "doc long, body long, first int, last int")
+    # Within one text a window repeats its source only if it begins after the source's end.
+    elsewhere = (F.col("doc") != F.col("source.doc")) | (F.col("body") != F.col("source.body"))
+    found = prints.join(sources, "print").where(elsewhere | (F.col("first") > F.col("source.last")))
+    per_text = (
+        found.groupBy(F.col("doc").alias(doc), F.col("body").alias(body)).agg(F.collect_list(F.struct("first", "last")).alias(gone))
+        .withColumn(gone, _covered(gone))
     )
-    per_text = found.groupBy(F.col("doc").alias(doc), F.col("body").alias(body)).agg(F.collect_set(F.struct("first", "last")).alias(runs))
-    text = F.when(F.col(runs).isNull(), F.col(text_col)).otherwise(_without(F.col(text_col), F.col(runs)))
+    kept = F.filter(F.split(text_col, "\n"), lambda line, k: ~F.coalesce(F.get(F.col(gone), k), F.lit(False)))
+    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     joined = keyed.join(per_text, [doc, body], "left")
     columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
     if removed_col:
-        before = F.size(F.split(text_col, "\n"))
-        kept = F.size(F.filter(F.sequence(F.lit(0), before - 1), lambda k: ~F.exists(runs, lambda run: (k >= run["first"]) & (k <= run["last"]))))
-        columns.append(F.when(F.col(runs).isNull(), 0).otherwise(before - kept).alias(removed_col))
+        columns.append(F.when(F.col(gone).isNull(), 0).otherwise(F.size(F.filter(gone, lambda line: line))).alias(removed_col))
     return joined.select(columns)
 
 

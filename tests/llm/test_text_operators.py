@@ -160,6 +160,38 @@ def test_repeated_lines_go_from_later_documents_only(spark):
     assert got == [texts[0], f"{own[2]}\n{own[3]}", texts[2], texts[3], f"{own[0][::-1]}\n{own[1][::-1]}"]
 
 
+def lines_without_repeats(texts):
+    """Each text without the lines of any ten-word run that stands earlier, by trying every run."""
+    earlier, kept = {}, []
+    for doc, text in enumerate(texts):
+        lines = text.split("\n")
+        gone = set()
+        for a, b in itertools.combinations(range(len(lines) + 1), 2):
+            run = tuple(" ".join(line.split()) for line in lines[a:b])
+            if sum(len(line.split()) for line in run) >= 10:
+                source, end = earlier.setdefault(run, (doc, b))
+                if source < doc or end <= a:
+                    gone.update(range(a, b))
+        kept.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
+    return kept
+
+
+def test_repeated_lines_match_brute_force(spark):
+    rng = random.Random(11)
+    lines = ["", "", *[sentence(rng, n) for n in (1, 2, 3, 3, 4, 5, 6, 9, 10, 12)]]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 14))) for _ in range(60)]
+    got = line_dedup.remove_repeated_lines(table(spark, texts), removed_col="removed").orderBy("doc_id").collect()
+    assert [r.text for r in got] == lines_without_repeats(texts)
+
+
+def test_short_line_first_seen_elsewhere_goes_with_its_run(spark):
+    rng = random.Random(12)
+    short, long = sentence(rng, 5), sentence(rng, 9)
+    texts = [f"{sentence(rng, 9)}\n{short}", f"{long}\n{short}", f"{sentence(rng, 9)}\n{long}\n{short}"]
+    got = [r.text for r in line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [*texts[:2], texts[2].split("\n")[0]]
+
+
 def test_repeated_passages_go_even_when_shifted(spark):
     rng = random.Random(4)
     passage = sentence(rng, 80)
