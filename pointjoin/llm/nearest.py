@@ -72,6 +72,7 @@ def search_block(index: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The k best rows of one block for each of its queries."""
     found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     if index.num_rows and queries.num_rows:
+        index = index.sort_by("id")  # so that of equally promising rows the smaller ids are measured
         ids, vectors = index["id"].to_numpy(), _matrix(index["vector"])
         files = np.ascontiguousarray(_matrix(index["ranks"]).T)  # one inverted file per pivot: each row's rank of it
         measured = min(len(ids), max(RERANKED_LEAST, math.ceil(RERANKED * len(ids))))
@@ -80,7 +81,9 @@ def search_block(index: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             for postings, rank in zip(files, ranks, strict=True):
                 footrule += np.abs(postings - rank)
             footrule[ids == query] = np.iinfo(np.int32).max
-            best = np.argpartition(footrule, measured - 1)[:measured]
+            limit = np.partition(footrule, measured - 1)[measured - 1]
+            best = np.flatnonzero(footrule < limit)
+            best = np.concatenate((best, np.flatnonzero(footrule == limit)[: measured - len(best)]))
             best = best[ids[best] != query]
             distance = np.sqrt(((vectors[best] - vector) ** 2).sum(1))
             order = np.lexsort((ids[best], distance))[:k]

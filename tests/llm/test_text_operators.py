@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -146,6 +147,18 @@ def test_permutation_index_finds_nine_of_ten_before_reranking_all(spark):
     assert hits >= 0.9 * 200
 
 
+def test_copies_beyond_the_measured_share_are_found_by_smallest_id():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6_000, 8))
+    copies = rng.permutation(6_000)[:2_500]
+    vectors[copies] = vectors[copies[0]]
+    ids = rng.permutation(6_000)
+    ranks = nearest.pivot_ranks(vectors, vectors[:32])
+    rows = pa.table({"id": ids, "vector": vectors.tolist(), "ranks": ranks.tolist()})
+    found = nearest.search_block(rows, rows.slice(int(copies[0]), 1), 10)
+    assert found["vec_id"].to_pylist() == sorted(set(ids[copies].tolist()) - {int(ids[copies[0]])})[:10]
+
+
 def test_repeated_lines_go_from_later_documents_only(spark):
     rng = random.Random(3)
     shared = [sentence(rng, 8) for _ in range(4)]
