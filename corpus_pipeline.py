@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointjoin.llm.bpe import encode_texts, read_vocabulary
+from pointjoin.llm.columns import unused
 from pointjoin.llm.line_dedup import remove_repeated_lines
 from pointjoin.llm.mixing import mix_sources
 from pointjoin.llm.quality import keep_good_texts
@@ -25,8 +26,9 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete runs of lines seen in an earlier document, and documents of which nothing is left."""
-    return remove_repeated_lines(docs).where(F.length("text") > 0)
+    """Delete runs of lines seen in an earlier document, and documents of which nothing is left; texts empty from the start stay."""
+    removed = unused(docs, "removed_lines")
+    return remove_repeated_lines(docs, removed_col=removed).where((F.col(removed) == 0) | (F.length("text") > 0)).drop(removed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -331,6 +331,12 @@ def test_mixing_meets_the_target_weights(spark):
         assert seen[k] == pytest.approx(2_000 * np.exp(-rate) * rate**k / float(np.prod(np.arange(1, k + 1))), rel=0.25)
 
 
+def test_line_stage_drops_only_texts_that_it_emptied(spark, small):
+    text = sentence(random.Random(13), 12)
+    docs = table(spark, [text, None, "", text, "short"])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, small).collect()) == [0, 1, 2, 4]
+
+
 def test_pipeline_ends_in_tokens_and_keeps_the_columns_between(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
