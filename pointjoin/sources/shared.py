@@ -6,7 +6,7 @@ import math
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Rows that one task of a repeated step over short rows takes.
 ROWS_PER_TASK = 50_000
@@ -44,3 +44,14 @@ def task_count(spark: SparkSession, rows: int) -> int:
 def new_folder(spark: SparkSession, name: str) -> str:
     """Path of a fresh folder for one run's output under the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` under the shared folder and read it back.
+
+    Later steps then read one fixed table, however often they are retried, and
+    a lost executor costs no more than the step it worked on.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
