@@ -27,8 +27,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 def _earlier_places(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of equal stretches of `size` words, grouped and ascending; where each place's group begins, and where it stands."""
-    numbers: dict[bytes, int] = {}
-    codes = mix(np.fromiter((numbers.setdefault(w, len(numbers) + 1) for w in words), np.uint64, len(words)))
+    numbers = {word: k for k, word in enumerate(dict.fromkeys(words), 1)}
+    codes = mix(np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words)))
     stretches = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
         stretches = stretches * _STEP + codes[k : k + len(stretches)]
@@ -59,12 +59,22 @@ def find_runs(words: list[bytes], shortest: int = SHORTEST_RUN) -> list[tuple[in
             if matched >= lag and matched + lag >= shortest:
                 runs.append((int(since[lag]) - lag, matched + lag, lag))
 
-    for at in np.flatnonzero(standing > group).tolist():
+    known_before = np.flatnonzero(standing > group)
+    # A row of such places gives no diagonal more matches than it is long, so longer lags cannot end as runs.
+    rows = np.split(known_before, np.flatnonzero(np.diff(known_before) > 1) + 1)
+    longest = np.repeat([len(row) + size - 1 for row in rows], [len(row) for row in rows])
+    nearest = known_before - places[standing[known_before] - 1]
+    worth = nearest <= longest
+    columns = known_before, nearest, places[group[known_before]], longest
+    only, begun = 0, 0  # the only active lag, if there is just one, and where its matches began
+    for at, lag, earliest, longest_lag in zip(*(c[worth].tolist() for c in columns), strict=True):
+        if lag == only and at == previous + 1 and at - begun + size >= lag and earliest >= begun - lag:
+            latest[lag] = previous = at  # deep inside a run, with no earlier place outside it
+            continue
         if at != previous + 1:
             end(active, previous)
             active = active[:0]
         known = places[group[at] : standing[at]]
-        lag = at - int(known[-1])
         begun = int(since[lag]) if latest[lag] == at - 1 else at
         if at - begun + size >= lag:
             # Inside a run of the nearest lag, all earlier places are whole periods away and tell nothing new.
@@ -72,7 +82,7 @@ def find_runs(words: list[bytes], shortest: int = SHORTEST_RUN) -> list[tuple[in
             lags = np.concatenate(([lag], at - known[::-1]))
         else:
             lags = at - known[::-1]
-        lags = lags[: np.searchsorted(lags, len(words) // 2, "right")]
+        lags = lags[: np.searchsorted(lags, longest_lag, "right")]
         fresh = lags[latest[lags] != at - 1]
         since[fresh] = at
         for lag in lags[at - since[lags] + size >= lags].tolist():
@@ -80,6 +90,8 @@ def find_runs(words: list[bytes], shortest: int = SHORTEST_RUN) -> list[tuple[in
         latest[lags] = at
         end(active[latest[active] != at], previous)
         active, previous = lags, at
+        only = int(lags[0]) if len(lags) == 1 else 0
+        begun = int(since[only])
     end(active, previous)
     return sorted(runs, key=lambda run: (run[0], run[2]))
 
