@@ -20,6 +20,7 @@ from pointjoin.plans.hygiene import CLEAN_POINTS_CTE
 from pointjoin.plans.specs import VALID_JOIN_SPECS_CTE
 from pointjoin.plans.pairs import requests
 from pointjoin.sources.shared import new_folder
+from pointjoin.sources.tables import read_written
 
 GRID_PARAMS_SCHEMA = (
     "spec_id long, xmin double, xmax double, ymin double, ymax double, wx double, wy double, nx long, ny long"
@@ -123,7 +124,7 @@ def cluster_points_by_cell(spark: SparkSession, folder: str, out_dir: str | None
     target = out_dir or new_output_dir(spark, "cells")
     laid = cluster_by_cell(celled, ["spec_id", "cell_id"]).sortWithinPartitions("spec_id", "cell_id")
     laid.write.mode("error").partitionBy("spec_id").parquet(target)
-    return spark.read.parquet(target).select("spec_id", "pt_id", "ix", "iy", "cell_id")
+    return read_written(spark, target, laid.schema).select("spec_id", "pt_id", "ix", "iy", "cell_id")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

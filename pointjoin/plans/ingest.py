@@ -16,9 +16,10 @@ from pointjoin.plans.cells import new_output_dir
 from pointjoin.sources import lines as lineops
 from pointjoin.sources.csv import POINTS_CSV_SCHEMA, write_points_csv
 from pointjoin.sources.fs import exists, list_dirs, touch
-from pointjoin.sources.tables import POINT_LINES_SCHEMA, read_table
+from pointjoin.sources.tables import PLANE_POINTS_SCHEMA, POINT_LINES_SCHEMA, read_table, read_written
 
 ACCEPTED_COLUMNS = ["file_path", "line_no", "layer", "x", "y"]
+ACCEPTED_SCHEMA = "file_path string, line_no bigint, x double, y double, layer string"
 REJECT_COLUMNS = ["file_path", "line_no", "line_text", "reason"]
 
 
@@ -47,7 +48,7 @@ def ingest_point_files(spark: SparkSession, folder: str, out_dir: str | None = N
     """
     out = out_dir or new_output_dir(spark, "point-files")
     write_point_files(parsed_lines(spark, folder), f"{out}/points", f"{out}/rejects")
-    return spark.read.parquet(f"{out}/points").select(*ACCEPTED_COLUMNS)
+    return read_written(spark, f"{out}/points", ACCEPTED_SCHEMA).select(*ACCEPTED_COLUMNS)
 
 
 def point_file_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -149,7 +150,7 @@ def incremental_point_load(
     """Load plane_points batch by batch into a table keyed by pt_id and return it."""
     out = out_dir or new_output_dir(spark, "point-load")
     incremental_load(read_table(spark, folder, "plane_points"), out, batches_per_commit=batches_per_commit)
-    return spark.read.parquet(f"{out}/data").select(*cleanops.POINT_COLUMNS)
+    return read_written(spark, f"{out}/data", PLANE_POINTS_SCHEMA).select(*cleanops.POINT_COLUMNS)
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.

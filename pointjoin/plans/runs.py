@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from pointjoin.operators.stats import layer_summary
 from pointjoin.plans import joins as joinplans
 from pointjoin.plans.cells import new_output_dir
+from pointjoin.plans.ingest import ACCEPTED_SCHEMA, PARSED_LINES_CTE, parsed_lines, write_point_files
 from pointjoin.plans.pairs import PAIR_COLUMNS, requests
 from pointjoin.plans.requests import join_spec_validation
+from pointjoin.plans.specs import VALID_JOIN_SPECS_CTE, valid_join_specs
 from pointjoin.sources.csv import PAIRS_CSV_SCHEMA
 from pointjoin.sources.fs import list_dirs, mkdirs, touch
+from pointjoin.sources.tables import read_table, read_written
 
 
 def run_join_specs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -66,10 +69,13 @@ def export_pairs_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
     One job writes all requests (spec_id=<id> folders); an existing target
     fails the write.  Returns the folders read back.
     """
-    out = out_dir or new_output_dir(spark, "pairs-csv")
-    req = requests(spark, folder)
-    p = joinplans.pairs(req)
-    p.select("spec_id", "a_x", "a_y", "b_x", "b_y").write.mode("error").partitionBy("spec_id").option(
+    return save_pairs_csv(requests(spark, folder), out_dir or new_output_dir(spark, "pairs-csv"))
+
+
+def save_pairs_csv(req: joinplans.JoinRequests, out: str) -> DataFrame:
+    """Write the pairs of all requests as CSV under `out` and read them back."""
+    spark = req.spark
+    joinplans.pairs(req).select("spec_id", "a_x", "a_y", "b_x", "b_y").write.mode("error").partitionBy("spec_id").option(
         "header", "false"
     ).csv(out)
     for s in req.specs:  # requests without pairs get an empty folder
@@ -78,6 +84,25 @@ def export_pairs_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
     return back.select("spec_id", "a_x", "a_y", "b_x", "b_y")
 
 
+def join_point_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run every valid request straight on the delivered point files.
+
+    The lines are parsed into `points` and `rejects`, each request's pairs are
+    saved as headerless a_x,a_y,b_x,b_y CSV under `pairs/spec_id=<id>`, and the
+    sizes of both layers and the number of saved pairs are reported.
+    """
+    out = out_dir or new_output_dir(spark, "joined-files")
+    write_point_files(parsed_lines(spark, folder), f"{out}/points", f"{out}/rejects")
+    line = F.xxhash64("file_path", "line_no").alias("pt_id")
+    points = read_written(spark, f"{out}/points", ACCEPTED_SCHEMA).select(line, "layer", "x", "y")
+    specs = valid_join_specs(read_table(spark, folder, "join_specs"), read_table(spark, folder, "layers"))
+    req = joinplans.JoinRequests(spark, specs, points, layer_summary(points.select("layer", "x", "y")))
+    counts = save_pairs_csv(req, f"{out}/pairs").groupBy("spec_id").agg(F.count(F.lit(1)).alias("pair_count"))
+    sizes = [(s["spec_id"], *[int((req.layer_stats(s, side) or {}).get("n") or 0) for side in ("a", "b")]) for s in specs]
+    report = spark.createDataFrame(sizes, "spec_id long, a_points long, b_points long").join(counts, "spec_id", "left")
+    return report.select("spec_id", "a_points", "b_points", F.coalesce("pair_count", F.lit(0).cast("long")).alias("pair_count"))
+
+
 def method_timing_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Wall-clock seconds of both methods on every valid request.
 
@@ -101,3 +126,14 @@ def method_timing_benchmark(spark: SparkSession, folder: str) -> DataFrame:
         rows,
         "spec_id long, method string, pair_count long, prepare_sec double, join_sec double, total_sec double",
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+JOIN_POINT_FILES_SQL = f"""WITH {PARSED_LINES_CTE},
+{VALID_JOIN_SPECS_CTE},
+points AS (SELECT split_part(file_path, '/', 1) AS layer, x, y FROM classified WHERE ok)
+SELECT spec_id, (SELECT count(*) FROM points WHERE layer = layer_a) AS a_points,
+  (SELECT count(*) FROM points WHERE layer = layer_b) AS b_points,
+  (SELECT count(*) FROM points a JOIN points b ON a.layer = layer_a AND b.layer = layer_b
+    AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= eps * eps) AS pair_count
+FROM valid"""

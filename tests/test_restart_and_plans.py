@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pointjoin import distance_join
-from pointjoin.plans import hygiene, ingest, pairs, runs, synthetic
+from pointjoin.plans import cells, hygiene, ingest, neighbourhoods, pairs, runs, synthetic
 from pointjoin.plans.increments import merge_pairs
 from pointjoin.sources.tables import read_table
 from pointjoin.streaming import jobs as streams
@@ -151,3 +151,21 @@ def test_join_plan_has_no_cross_product_or_python(spark):
 def test_archive_join_reads_only_needed_columns(spark, small):
     plan = _plan(pairs.distance_join_grid(spark, small))
     assert "note" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+
+
+@pytest.fixture(scope="module")
+def nothing_delivered(spark, small, tmp_path_factory):
+    """The archive with its requests, but without points and point files."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in ("plane_points", "point_lines", "join_specs", "layers"):
+        table = read_table(spark, small, name)
+        (table.limit(0) if name.startswith("p") else table).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    ingest.ingest_point_files, ingest.incremental_point_load, cells.cluster_points_by_cell, streams.incremental_pair_merge,
+    neighbourhoods.density_clusters, neighbourhoods.thin_layer, neighbourhoods.match_layers,
+])
+def test_empty_point_tables_give_empty_results(spark, nothing_delivered, job):
+    assert job(spark, nothing_delivered).collect() == []
