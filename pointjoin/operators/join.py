@@ -358,6 +358,7 @@ def distance_join(
     if method == "grid":
         row = grid_param_row(0, e, sa, sb, nx, ny)
     else:
+        depth = min(depth, kdops.JOIN_DEPTH)
         side = defining_side(sa["total_var"], sb["total_var"])
         fit_on = a_ok if side == "a" else b_ok
         pts = fit_on.select(

@@ -6,14 +6,17 @@ Level l splits on x when l is even and on y when it is odd.  Leaves
 2^d .. 2^(d+1) - 1 are cells 0 .. 2^d - 1.  An empty node's split is +inf,
 which sends everything to its low child and keeps the join exact.
 
-Fitting runs one grouped aggregation per level over all requests at once,
-keyed by (spec_id, node); the driver only ever holds the split values.
+Fitting splits large nodes level by level, one selection for all requests at
+once, and fits the subtrees below them in separate tasks.  The driver only
+ever holds the split values.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -24,6 +27,9 @@ from pointjoin.operators.stats import select_rank
 
 INF = float("inf")
 MAX_DEPTH = 24
+#: Joins use no more levels than this: their cells are refined by a fine grid
+#: anyway, so deeper trees would add splits but save no comparisons.
+JOIN_DEPTH = 14
 
 
 def _levels(depth) -> Column:
@@ -90,6 +96,32 @@ def kd_halo(points: DataFrame, splits, depth, eps, x: str = "x", y: str = "y", p
     return points.withColumn("cell_id", F.explode(kd_reach_cells(F.col(x), F.col(y), splits, depth, rx, ry)))
 
 
+#: Locations of a node whose whole subtree is fitted in one task.
+SUBTREE_ROWS = 200_000
+
+
+def _subtree(locations: pa.Table, depth: dict) -> pa.Table:
+    """Splits of a node and of all nodes below it that hold points, from its weighted locations."""
+    spec, root = locations["spec_id"][0].as_py(), locations["node"][0].as_py()
+    axes, weights = [locations[c].to_numpy() for c in ("x", "y")], locations["weight"].to_numpy()
+    found, waiting = [], [(root, np.arange(len(weights)))]
+    while waiting:
+        node, rows = waiting.pop()
+        level = node.bit_length() - 1
+        if level == depth[spec] or not len(rows):
+            continue
+        values = axes[level % 2][rows]
+        order = np.argsort(values)
+        passed = np.cumsum(weights[rows][order])
+        split = float(values[order[np.searchsorted(passed, (passed[-1] + 1) // 2)]])
+        found.append((spec, node, split))
+        low = values <= split
+        waiting += [(2 * node, rows[low]), (2 * node + 1, rows[~low])]
+    columns = zip(*found, strict=True) if found else ([], [], [])
+    kinds = (pa.int64(), pa.int64(), pa.float64())
+    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["spec_id", "node", "split"])
+
+
 def fit_splits(
     points: DataFrame,
     depth: dict,
@@ -104,8 +136,11 @@ def fit_splits(
     node's m points (no sample).  Otherwise each point is kept with
     probability fraction[spec_id], decided by hashing (seed, pt_id), and the
     same rule applies to the kept points, so neither the number of tasks nor
-    a rerun changes a split.  All requests are fitted together, level by
-    level.  Returns
+    a rerun changes a split.
+
+    All requests are fitted together.  Nodes too large for one task are split
+    level by level, each level one selection over all rows; once every node
+    fits, each task fits the subtrees of its nodes.  Returns
     {spec_id: [split of node 1, ..., split of node 2^d - 1]}.
     """
     spark = points.sparkSession
@@ -123,23 +158,27 @@ def fit_splits(
         work = work.join(F.broadcast(frac), "spec_id").where(
             sample_mask(seed, "pt_id", F.col("fraction"))
         ).drop("fraction")
-    # The fitting input is read once per level, so it is kept; each level's
-    # nodes are recomputed from the splits found so far instead of being
-    # materialised level by level.
-    work = work.select("spec_id", "x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    # Points at one location stay together, so a crowded one is a single row.
+    work = work.groupBy("spec_id", "x", "y").agg(F.count(F.lit(1)).alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for level in range(max_depth):
             live = [k for k, d in depth.items() if d > level]
             table = spark.createDataFrame(
-                [(k, splits[k]) for k in live], "spec_id long, _splits array<double>"
+                [(k, splits[k][: (1 << level) - 1]) for k in live], "spec_id long, _splits array<double>"
             )
-            cur = work.join(F.broadcast(table), "spec_id")
             node = kd_cell(F.col("x"), F.col("y"), F.col("_splits"), level) + F.lit(1 << level)
-            v = F.col("x") if level % 2 == 0 else F.col("y")
-            cur = cur.select("spec_id", node.alias("node"), v.alias("v"))
-            median = select_rank(cur, ["spec_id", "node"], "v", F.ceil(F.col("n") / F.lit(2.0)), near=0.5)
-            for r in median.select("spec_id", "node", "v").collect():
-                splits[r["spec_id"]][r["node"] - 1] = float(r["v"])
+            cur = work.join(F.broadcast(table), "spec_id").select("spec_id", node.alias("node"), "x", "y", "weight")
+            largest = cur.groupBy("spec_id", "node").count().agg(F.max("count")).first()[0] or 0
+            if largest <= SUBTREE_ROWS:
+                found = cur.groupBy("spec_id", "node").applyInArrow(lambda t: _subtree(t, depth), "spec_id long, node long, split double")
+            else:
+                v = F.col("x") if level % 2 == 0 else F.col("y")
+                rows = cur.select("spec_id", "node", v.alias("v"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("weight"))).alias("_")).drop("_")
+                found = select_rank(rows, ["spec_id", "node"], "v", F.ceil(F.col("n") / F.lit(2.0)), near=0.5).withColumnRenamed("v", "split")
+            for r in found.select("spec_id", "node", "split").toLocalIterator():
+                splits[r["spec_id"]][r["node"] - 1] = float(r["split"])
+            if largest <= SUBTREE_ROWS:
+                break
     finally:
         work.unpersist()
     return splits

@@ -109,8 +109,9 @@ def param_table(
     own method is used.
     """
     rows = []
-    kd_specs = [s for s in req.specs if (method or s["method"]) == "kd"]
+    kd_specs = [{**s, "depth": min(int(s["depth"]), kdops.JOIN_DEPTH)} for s in req.specs if (method or s["method"]) == "kd"]
     splits = kd_splits(req, kd_specs, seed=seed)
+    depth = {s["spec_id"]: s["depth"] for s in kd_specs}
     for s in req.specs:
         m = method or s["method"]
         eps = float(s["eps"]) * eps_factor
@@ -119,7 +120,7 @@ def param_table(
             rows.append(joinops.grid_param_row(s["spec_id"], eps, sa, sb, s["nx"], s["ny"]))
         else:
             rows.append(
-                joinops.kd_param_row(s["spec_id"], eps, sa, sb, splits[s["spec_id"]], int(s["depth"]), defining(req, s))
+                joinops.kd_param_row(s["spec_id"], eps, sa, sb, splits[s["spec_id"]], depth[s["spec_id"]], defining(req, s))
             )
     return req.spark.createDataFrame(rows, joinops.PARAM_SCHEMA)
 

@@ -135,3 +135,8 @@ def test_identical_rows_in_a_hot_cell_are_spread(spark):
     a = spark.createDataFrame([(1.0, 1.0)] * 40, "x double, y double")
     b = spark.createDataFrame([(1.0, 1.0)] * 30, "x double, y double")
     assert distance_join(a, b, 0.5, hot_rows=8).count() == 1200
+
+
+def test_any_depth_is_accepted(spark):
+    points = spark.range(200).selectExpr("cast(id AS double) AS x", "0.0D AS y")
+    assert distance_join(points, points, 1.0, method="kd", depth=40).count() == 598

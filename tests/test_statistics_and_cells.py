@@ -264,6 +264,15 @@ def test_sampled_kd_tree_splits_hold_their_bounds(spark, data_root, tables):
             node = 2 * node + (v > s_here)
 
 
+def test_large_nodes_are_split_like_small_ones(spark, monkeypatch):
+    from pointjoin.operators import kd
+
+    points = spark.range(3000).selectExpr("0 AS spec_id", "id AS pt_id", "cast(hash(id) % 50 AS double) AS x", "cast(id % 7 AS double) AS y")
+    whole = kd.fit_splits(points, {0: 7}, exact=True)
+    monkeypatch.setattr(kd, "SUBTREE_ROWS", 60)
+    assert kd.fit_splits(points, {0: 7}, exact=True) == whole
+
+
 def test_trees_do_not_depend_on_the_number_of_tasks(spark):
     from pointjoin.operators.kd import fit_splits
 
