@@ -3,9 +3,10 @@
 A gear hash rolls over the UTF-8 bytes of a text.  A chunk begins where the
 hash is the least within `REACH` bytes on either side, so borders depend on
 the nearby bytes only and an insertion moves no border beyond its own
-neighbourhood.  Chunks are compared by digest.  A passage is repeated where
-neighbouring chunks that occur earlier in the collection add up to
-`PASSAGE_BYTES`; shorter coincidences are left alone.
+neighbourhood.  From each border on, as many whole chunks as make up
+`PASSAGE_BYTES` are compared by one digest.  So all that is deleted stands
+earlier in one piece at least that long; shorter coincidences, and passages
+put together from several places, are left alone.
 """
 
 from __future__ import annotations
@@ -63,12 +64,18 @@ def chunk_borders(data: np.ndarray) -> np.ndarray:
     return at[least] + 1
 
 
+def passage_ends(edges: np.ndarray) -> np.ndarray:
+    """For each border that has so much text after it, the number of the border that ends its passage."""
+    ends = np.searchsorted(edges, edges + PASSAGE_BYTES)
+    return ends[ends < len(edges)]
+
+
 _CHUNKS = StructType([StructField("digests", ArrayType(LongType())), StructField("sizes", ArrayType(IntegerType()))])
 
 
 @F.arrow_udf(_CHUNKS)
 def _chunks(texts: pa.Array) -> pa.Array:
-    digests, sizes, counts = [], [], []
+    digests, sizes = [], []
     for data, bounds in runs_of_texts(texts):
         up, down = powers(len(data) + 1)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_DIGEST[data] * up[: len(data)])))
@@ -76,25 +83,24 @@ def _chunks(texts: pa.Array) -> pa.Array:
             edges = np.concatenate(([begin], chunk_borders(data[begin:end]) + begin, [end]))
             if end == begin:
                 edges = edges[:1]
-            digests.append(mix((sums[edges[1:]] - sums[edges[:-1]]) * down[edges[:-1]]).view(np.int64))
+            last = passage_ends(edges)
+            digests.append(mix((sums[edges[last]] - sums[edges[: len(last)]]) * down[edges[: len(last)]]).view(np.int64))
             sizes.append(np.diff(edges).astype(np.int32))
-            counts.append(len(edges) - 1)
-    offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
     lists = [
-        pa.ListArray.from_arrays(offsets, np.concatenate(column) if column else np.zeros(0, kind))
+        pa.ListArray.from_arrays(np.cumsum([0, *map(len, column)]).astype(np.int32), np.concatenate(column) if column else np.zeros(0, kind))
         for column, kind in ((digests, np.int64), (sizes, np.int32))
     ]
     return pa.StructArray.from_arrays(lists, ["digests", "sizes"])
 
 
 def repeated_spans(sizes: np.ndarray, repeats: np.ndarray) -> list[tuple[int, int]]:
-    """(first byte, bytes) of the runs of neighbouring repeated chunks that are long enough."""
-    flags = np.zeros(len(sizes) + 2, bool)
-    flags[repeats + 1] = True
-    edges = np.flatnonzero(flags[1:] != flags[:-1])
-    starts = np.concatenate(([0], np.cumsum(sizes)))
-    spans = zip(starts[edges[::2]].tolist(), starts[edges[1::2]].tolist(), strict=True)
-    return [(a, b - a) for a, b in spans if b - a >= PASSAGE_BYTES]
+    """(first byte, bytes) of what the repeated passages cover; `repeats` holds their first chunks."""
+    edges = np.concatenate(([0], np.cumsum(sizes)))
+    repeats = np.sort(repeats)
+    begins, ends = edges[repeats], edges[passage_ends(edges)[repeats]]
+    first = np.concatenate(([True], begins[1:] > ends[:-1]))
+    last = np.concatenate((first[1:], [True]))
+    return list(zip(begins[first].tolist(), (ends[last] - begins[first]).tolist(), strict=True))
 
 
 def _cut(texts: Iterator[pa.RecordBatch], text_col: str, sizes: str, repeats: str, removed: str) -> Iterator[pa.RecordBatch]:
@@ -118,7 +124,7 @@ def _cut(texts: Iterator[pa.RecordBatch], text_col: str, sizes: str, repeats: st
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed_col: str = "removed_bytes") -> DataFrame:
-    """Delete passages that occur earlier in the collection, whole texts compared.
+    """Delete passages that an earlier text, or the same text before, has in one piece.
 
     Earlier means a smaller integer id, then a smaller hash of the text, then
     an earlier place; rows without an id come last, and equal rows count as

@@ -205,6 +205,32 @@ def test_short_line_first_seen_elsewhere_goes_with_its_run(spark):
     assert got == [*texts[:2], texts[2].split("\n")[0]]
 
 
+def test_deleted_passages_stand_earlier_in_one_piece(spark):
+    """Every text against all earlier bytes: what goes is there in one piece, and long repeats go but for their rims."""
+    rng = random.Random(8)
+    source = [sentence(rng, 300) for _ in range(4)]
+    short = "".join(text[k * 100 : k * 100 + 75] for k in range(8) for text in source)  # no piece reaches the limit
+    texts = [*source, short]
+    for _ in range(30):
+        parts = [sentence(rng, rng.randint(1, 30))]
+        for _ in range(rng.randint(1, 4)):
+            text, at = rng.choice(texts), rng.randint(0, 800)
+            parts += [text[at : at + rng.choice([60, 79, 90, 200, 500])], sentence(rng, rng.randint(1, 30))]
+        texts.append(" ".join(parts))
+    got = substring_dedup.remove_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.removed_bytes for r in got[:5]] == [0] * 5
+    for k, text in enumerate(texts):
+        earlier, size = "\0".join(texts[:k]), substring_dedup.PASSAGE_BYTES
+        covered = set()
+        for at in range(len(text) - size + 1):
+            if text[at : at + size] in earlier:
+                covered.update(range(at, at + size))
+        runs = np.split(np.array(sorted(covered)), np.flatnonzero(np.diff(sorted(covered)) > 1) + 1) if covered else []
+        assert sum(max(0, len(run) - 250) for run in runs) <= got[k].removed_bytes <= len(covered)
+        left = iter(got[k].text)
+        assert all(c in left for at, c in enumerate(text) if at not in covered)  # nothing else is missing
+
+
 def test_repeated_passages_go_even_when_shifted(spark):
     rng = random.Random(4)
     passage = sentence(rng, 80)
