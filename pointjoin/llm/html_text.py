@@ -2,13 +2,14 @@
 
 A block of text hangs at a path of tags from the root.  Article text sits on
 few paths with long, punctuated blocks, while menus and adverts sit on paths
-with many short ones.  Per page, text length and punctuation are summed over
-every root-to-leaf path and fused into one ratio, lowered where class names
-speak of surroundings such as a sidebar.  All blocks of the article get the
-best ratio, so that its headings and short paragraphs stay: the article is what
-the page marks as such, or else the section that holds most of the weight, with
-its headings and sibling sections.  Scores are smoothed along the page and
-compared with a threshold.
+with many short ones, mostly links.  Per page, text length, punctuation and links
+are summed over every root-to-leaf path and fused into one ratio, lowered where
+class names speak of surroundings such as a sidebar.  All blocks of the article
+but lists of links get the best ratio, so that its headings and short paragraphs
+stay: the article is what the page marks as such, or else the section that holds
+most of the weight, with its headings and sibling sections.  Scores are smoothed
+along the page and compared with a threshold.  Where the page marks its article,
+nothing outside counts, be it comments or adverts of any name.
 """
 
 from __future__ import annotations
@@ -29,26 +30,31 @@ from pointjoin.sources.tables import read_table
 
 #: A block counts as article from this share of the best block's score.
 THRESHOLD = 0.6
-#: Weight of what stands outside the elements by which a page marks its article, if it does.
-OUTSIDE = 0.05
+#: The elements by which a page marks its article count if they hold this share of its weight.
+MARKED = 0.1
+#: Article elements within the main part hold its text if they have this share of its weight.
+MAIN_ARTICLE = 0.2
+#: A path with a few short blocks is a list of links if more of its text than this is linked.
+LINKED, LINK_CHARS = 0.8, 80
 #: Weight of what stands in elements named after an article's surroundings.
 BESIDE = 0.01
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)", re.S)
 _MARK = re.compile(r"""(?:^|\s)(id|class|role|hidden|aria-hidden|itemprop|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 _NAME = re.compile(r"""\b(?:class|id)\s*=\s*["']?\s*([^\s"'>]+)""", re.I)
 _SPACES = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？؟]")
 
 #: Elements whose content is no text of the page.
-RAW = frozenset("script style noscript template textarea title iframe svg math object canvas select option button".split())
+RAW = frozenset("script style noscript template textarea title iframe svg object canvas annotation annotation-xml select option button".split())
 #: Elements that are never part of an article's text.
 APART = frozenset("nav footer aside dialog menu head".split()) | RAW
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a block; all others begin and end one.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    "math semantics mi mn mo ms mtext mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle mspace mpadded".split()
 )
 #: Words in an element's class, id or role that hint at what surrounds an article; layout wrappers and articles carry them too.
 SURROUNDINGS = re.compile(
@@ -116,33 +122,38 @@ def _surroundings_name(tag: str, attributes: str) -> str | None:
     return None
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
-    """Blocks of visible text in page order: (path of block elements, text, whether it stands in an article's surroundings).
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool, int]]:
+    """Blocks of visible text in page order: (path of block elements, text, whether it stands in an article's surroundings, linked characters).
 
     Elements left open are closed where the next one of their kind begins; a
     page cut off in the middle ends there.
     """
-    blocks: list[tuple[tuple[str, ...], str, list[tuple[_Named, ...]]]] = []
+    blocks: list[tuple[tuple[str, ...], str, list[tuple[_Named, ...]], int]] = []
     open_tags: list[str] = []
     path: list[str] = []
     pending: list[str] = []
     named: tuple[_Named, ...] = ()  # open elements named after surroundings
     within: list[tuple[_Named, ...]] = []  # those around each piece of the pending text
+    linked = 0  # characters of the pending text inside links
     apart = 0  # depth at which a part that is no article text began
     at, raw_until = 0, 0
 
     def end_block() -> None:
+        nonlocal linked
         if pending:
             text = _SPACES.sub(" ", html.unescape("".join(pending))).strip()
             if text:
-                blocks.append((tuple(path), text, within.copy()))
+                blocks.append((tuple(path), text, within.copy(), linked))
             pending.clear()
             within.clear()
+            linked = 0
 
     def add(text: str) -> None:
+        nonlocal linked
         pending.append(text)
         size = len(text.strip())
         if size:
+            linked += size if "a" in open_tags[-3:] else 0
             within.append(named)
             for element in named:
                 element.chars += size
@@ -176,7 +187,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
             continue
         if tag in VOID:
             if not apart:
-                pending.append(" ")
+                if tag != "wbr":
+                    pending.append(" ")
                 if tag == "hr":
                     end_block()
             continue
@@ -213,11 +225,11 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
     if not apart and at < len(page):
         add(page[at:])
     end_block()
-    page_chars = sum(len(text) for _, text, _ in blocks)
-    has_article = any(_in_article(path) and not any(e.further for around in pieces for e in around) for path, _, pieces in blocks)
+    page_chars = sum(len(text) for _, text, _, _ in blocks)
+    has_article = any(_in_article(path) and not any(e.further for around in pieces for e in around) for path, _, pieces, _ in blocks)
     return [
-        (path, text, all(any(e.surrounds(page_chars, has_article) for e in around) for around in pieces))
-        for path, text, pieces in blocks
+        (path, text, all(any(e.surrounds(page_chars, has_article) for e in around) for around in pieces), links)
+        for path, text, pieces, links in blocks
     ]
 
 
@@ -226,40 +238,59 @@ def main_text(page: str | None) -> str:
     blocks = text_blocks(page or "")
     if not blocks:
         return ""
-    sums: dict[tuple[tuple[str, ...], bool], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, beside in blocks:
+    sums: dict[tuple[tuple[str, ...], bool], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+    for path, text, beside, links in blocks:
         total = sums[path, beside]
-        total[0] += 1
-        total[1] += len(text)
-        total[2] += len(_PUNCTUATION.findall(text))
-    marked = any(_in_article(path) for path, _ in sums)
+        for k, value in enumerate((1, len(text), len(_PUNCTUATION.findall(text)), min(links, len(text)))):
+            total[k] += value
     ratio = {
-        (path, beside): chars / n * (1 + marks / n) * (OUTSIDE if marked and not _in_article(path) else 1) * (BESIDE if beside else 1)
-        for (path, beside), (n, chars, marks) in sums.items()
+        key: chars / n * (1 + marks / n) * (1 - links / (chars + 1)) * (BESIDE if key[1] else 1)
+        for key, (n, chars, marks, links) in sums.items()
     }
+    weight = {key: sums[key][1] * ratio[key] for key in sums}
+    marked = sum(w for (path, _), w in weight.items() if _in_article(path)) > MARKED * sum(weight.values())
+    if marked:  # comments and adverts elsewhere, however long, are no article
+        blocks = [block for block in blocks if _in_article(block[0])]
     weights: dict[tuple[str, ...], float] = defaultdict(float)
-    for (path, beside), (_, chars, _) in sums.items():
-        weights[path] += chars * ratio[path, beside]
-    best = max(ratio.values())
+    for path, beside in {(path, beside) for path, _, beside, _ in blocks}:
+        weights[path] += weight[path, beside]
+    best = max(ratio[path, beside] for path, _, beside, _ in blocks)
     dense = {path for (path, beside), r in ratio.items() if not beside and math.log1p(r) >= THRESHOLD * math.log1p(best)}
-    part = _article_parts([path for path, _, _ in blocks], weights, dense)
-    scores = [math.log1p(best if inside and not beside else ratio[path, beside]) for (path, _, beside), inside in zip(blocks, part, strict=True)]
-    # Surroundings in the midst of an article must not pull its neighbouring blocks down, nor be pulled up by them.
-    own = [k for k, (_, _, beside) in enumerate(blocks) if not beside]
+    part = _article_parts([path for path, _, _, _ in blocks], weights, dense, marked)
+    lists = {
+        key for key, (n, chars, _, links) in sums.items()
+        if n > 2 and links > LINKED * chars and chars < n * LINK_CHARS and not _heading_level(key[0])
+    }
+    scores = [
+        math.log1p(best if inside and not beside and (path, beside) not in lists else ratio[path, beside])
+        for (path, _, beside, _), inside in zip(blocks, part, strict=True)
+    ]
+    # What is no part of a marked article must not pull its neighbouring blocks down, nor be pulled up by them.
+    own = [k for k, (path, _, beside, _) in enumerate(blocks) if not beside and (path, beside) not in lists and (part[k] or not marked)]
     smooth = scores.copy()
     for before, k, after in zip([*own[:1], *own], own, [*own[1:], *own[-1:]], strict=False):
         smooth[k] = (scores[before] + 2 * scores[k] + scores[after]) / 4
     least = THRESHOLD * max(smooth)
-    return "\n\n".join(text for (_, text, _), score in zip(blocks, smooth, strict=True) if score >= least)
+    chosen = own if marked else range(len(blocks))
+    return "\n\n".join(blocks[k][1] for k in chosen if smooth[k] >= least)
 
 
-def _article_parts(paths: list[tuple[str, ...]], weights: dict[tuple[str, ...], float], dense: set[tuple[str, ...]]) -> list[bool]:
+def _article_parts(
+    paths: list[tuple[str, ...]], weights: dict[tuple[str, ...], float], dense: set[tuple[str, ...]], marked: bool
+) -> list[bool]:
     """Whether each block, given by its path in page order, belongs to the article."""
     core = _heaviest_section(weights)
-    if core and _tag(core[-1]) == "main":
-        return [path[: len(core)] == core for path in paths]
-    if any(map(_in_article, paths)):
-        return [_in_article(path) for path in paths]
+    if marked:
+        if not core or _tag(core[-1]) != "main":
+            return [True] * len(paths)
+        inside = [path[: len(core)] == core for path in paths]
+        articles = [within and any(_tag(step) == "article" for step in path[len(core) :]) for path, within in zip(paths, inside, strict=True)]
+        held = sum(weights[path] for path in {path for path, article in zip(paths, articles, strict=True) if article})
+        if held <= MAIN_ARTICLE * sum(weights.values()):
+            return inside
+        # The article elements are no mere teasers of other pages: what comes before the first is its heading, the rest is not its text.
+        first = articles.index(True)
+        return [article or (within and k < first) for k, (article, within) in enumerate(zip(articles, inside, strict=True))]
     # The headings above the text may stand outside its element: the nearest one, then those of higher levels.
     first = next((k for k, path in enumerate(paths) if path[: len(core)] == core and not _heading_level(path)), 0)
     section, level = core, 7

@@ -103,7 +103,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repetition becomes empty.
 
     Returns the columns of `docs` and, if named, `removed_col`, the number of
-    lines deleted.
+    lines deleted; if `docs` has a column of that name, the new one gets a
+    leading underscore.
     """
     shared_folder(docs.sparkSession)
     doc, body, gone = (unused(docs, name) for name in ("doc_key", "body_key", "gone"))
@@ -131,7 +132,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     joined = keyed.join(per_text, [doc, body], "left")
     columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
     if removed_col:
-        columns.append(F.when(F.col(gone).isNull(), 0).otherwise(F.size(F.filter(gone, lambda line: line))).alias(removed_col))
+        columns.append(F.when(F.col(gone).isNull(), 0).otherwise(F.size(F.filter(gone, lambda line: line))).alias(unused(docs, removed_col)))
     return joined.select(columns)
 
 

@@ -68,7 +68,8 @@ def mix_sources(
     none.  Without it, weights are source sizes to the power `TEMPER`.  A null
     source is a source of its own.  The result has about `growth` times the
     rows of `docs` in a random but repeatable order, with the columns of
-    `docs` and, if named, `copy_col` counting a document's copies from 1.
+    `docs` and, if named, `copy_col` counting a document's copies from 1; if
+    `docs` has a column of that name, the new one gets a leading underscore.
     """
     rates = source_rates(docs, source_col, weights, growth).select("source", poisson_steps(F.col("rate")).alias("steps"))
     few = len(rates.select("source").take(BROADCAST_SOURCES + 1)) <= BROADCAST_SOURCES
@@ -90,7 +91,7 @@ def mix_sources(
         .withColumn(place, F.xxhash64(F.lit(seed + 1), F.col(draw), F.col(id_col), F.col(copy)))
         .repartition(F.col(place)).sortWithinPartitions(place)
     )
-    return mixed.select(*[mixed[c] for c in docs.columns], *([F.col(copy).alias(copy_col)] if copy_col else []))
+    return mixed.select(*[mixed[c] for c in docs.columns], *([F.col(copy).alias(unused(docs, copy_col))] if copy_col else []))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,8 +130,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     an earlier place; rows without an id come last, and equal rows count as
     one.  Nulls, and texts without a repeated passage, stay as they are.
 
-    Returns the columns of `docs` and `removed_col`, the UTF-8 bytes deleted.
+    Returns the columns of `docs` and `removed_col`, the UTF-8 bytes deleted;
+    if `docs` has a column of that name, the new one gets a leading underscore.
     """
+    removed_col = unused(docs, removed_col)
     shared_folder(docs.sparkSession)
     doc, body, sizes, repeats = (unused(docs, name) for name in ("doc_key", "body_key", "sizes", "repeats"))
     key = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))

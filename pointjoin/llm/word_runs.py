@@ -122,11 +122,10 @@ def add_runs(docs: DataFrame, text_col: str = "text", runs_col: str = "runs", co
     Words are parted by ASCII white space and compared exactly.  `runs_col`
     lists start (a word number from 0), length and period in words;
     `collapsed_col` keeps each run's first period only.  Null and empty texts
-    have no runs and an empty collapsed text.  Raises ValueError if `docs`
-    has a column of either name.
+    have no runs and an empty collapsed text.  If `docs` has a column of
+    either name, the new one gets a leading underscore.
     """
-    if clash := {runs_col.lower(), collapsed_col.lower()} & {c.lower() for c in docs.columns}:
-        raise ValueError(f"columns exist already: {sorted(clash)}")
+    runs_col, collapsed_col = unused(docs, runs_col), unused(docs, collapsed_col)
     found = unused(docs, "found")
     search = F.arrow_udf(_runs_and_text, "struct<runs:array<struct<start:bigint,length:bigint,period:bigint>>,text:string>")
     rows = docs.withColumn(found, search(F.col(text_col)))

@@ -17,7 +17,7 @@ from pointjoin.llm import bpe, exact_dedup, html_text, line_dedup, mixing, neare
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 #: Names that the operators use for their own columns.
-CLASHING = ["id", "body", "doc", "rows", "runs", "sizes", "repeats", "draw", "steps", "place", "member", "token", "size", "_bits", "statistics"]
+CLASHING = ["id", "body", "doc", "rows", "runs", "sizes", "repeats", "draw", "steps", "place", "member", "token", "size", "_bits", "statistics", "removed_lines", "removed_bytes", "copy_no"]
 
 
 def sentence(rng, n):
@@ -46,13 +46,13 @@ def odd(spark):
 
 OPERATORS = {
     "exact": exact_dedup.exact_duplicates,
-    "lines": line_dedup.remove_repeated_lines,
+    "lines": lambda docs: line_dedup.remove_repeated_lines(docs, removed_col="removed_lines"),
     "groups": similarity_join.similar_groups,
     "passages": substring_dedup.remove_repeated_passages,
     "tokens": lambda docs: bpe.encode_texts(docs, bpe.read_vocabulary(docs.sparkSession)),
     "shards": lambda docs: sharding.assign_shards(docs, 3),
     "statistics": lambda docs: docs.select(quality.statistics(F.col("text")).alias("stats")),
-    "mixing": lambda docs: mixing.mix_sources(docs, growth=3.0),
+    "mixing": lambda docs: mixing.mix_sources(docs, growth=3.0, copy_col="copy_no"),
 }
 
 
@@ -108,6 +108,37 @@ def test_titles_and_short_sections_stay_outside_the_longest_element(page):
     assert html_text.main_text(page.format("Title", BODY, "Short.")) == "\n\n".join(["Title", *PARAGRAPHS, "Short."])
 
 
+COMMENTS = "".join(f"<div><b>Reader {k}</b><p>{'I do not agree with this, and let me say why, at length. ' * 12}</p></div>" for k in range(5))
+
+
+@pytest.mark.parametrize("page", [
+    f"<article>{BODY}</article>{COMMENTS}",
+    f"<article>{BODY}</article><div class='kommentare'>{COMMENTS}</div>",
+    f"<article>{BODY}</article><ol class=commentlist>{COMMENTS}</ol>",
+    f"<main><article>{BODY}</article><section class='discussion'>{COMMENTS}</section></main>",
+    f"<article>{BODY}<ul><li><a href=1>More on fish</a><li><a href=2>More on chips</a><li><a href=3>All news</a></ul></article>",
+])
+def test_comments_and_link_lists_go_whatever_their_name(page):
+    assert html_text.main_text(page) == "\n\n".join(PARAGRAPHS)
+
+
+def test_adverts_between_articles_go():
+    page = f"<article><p>{PARAGRAPHS[0]}</p></article><div>Advertisement: buy shoes now</div><article><p>{PARAGRAPHS[1]}</p></article>"
+    assert html_text.main_text(page) == "\n\n".join(PARAGRAPHS[:2])
+    assert html_text.main_text(f"<main>{page}</main>") == "\n\n".join(PARAGRAPHS[:2])
+
+
+def test_markup_inside_sentences_leaves_them_whole():
+    page = "<article><p class=\"a\"\">An extra<wbr>ordinary <math><mi>x</mi><mo>+</mo><mn>1</mn></math> is <i title='a > b'>here</i>.</p><p id=\"open>And more.</p></article>"
+    assert html_text.main_text(page) == "An extraordinary x+1 is here.\n\nAnd more."
+
+
+def test_ratios_decide_where_the_page_marks_no_article():
+    menu = "".join(f"<li><a href={k}>Topic {k}</a>" for k in range(20))
+    page = f"<div><ul>{menu}</ul></div><div>{BODY}</div><address>Call us now</address>"
+    assert html_text.main_text(page) == "\n\n".join(PARAGRAPHS)
+
+
 def test_words_of_a_sentence_stay_whatever_their_class():
     page = "<article><p>See <span class='search-term'>this</span> word.</p><p><a class='share'>Share</a></p></article>"
     assert html_text.main_text(page) == "See this word."

@@ -63,5 +63,4 @@ def test_columns_of_the_report_and_odd_rows(spark):
     runs = add_runs(docs).where("doc_id = 1").first()
     assert [tuple(r) for r in runs.runs] == [(4, 14, 2)] and runs.collapsed == "É a b c d x Y end"
     assert run_report(docs.limit(0)).collect() == []
-    with pytest.raises(ValueError, match="runs"):
-        add_runs(docs.withColumn("Runs", F.lit(1)))
+    assert add_runs(docs.withColumn("Runs", F.lit(1))).columns[-3:] == ["Runs", "_runs", "collapsed"]
