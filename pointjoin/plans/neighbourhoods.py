@@ -16,7 +16,7 @@ from pointjoin.operators.components import connected_components
 from pointjoin.operators.join import pair_rows
 from pointjoin.operators.locations import merge_locations, number_rows, tell_points
 from pointjoin.plans import joins as joinplans
-from pointjoin.plans.pairs import requests
+from pointjoin.plans.pairs import PAIRS_CTE, requests
 from pointjoin.sources.shared import stored
 
 
@@ -179,3 +179,53 @@ def match_layers(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     return report(a, "a", "a_id", "b_id").unionByName(report(b, "b", "b_id", "a_id"))
+
+
+def layer_offset(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:
+    """The shift between the two layers of each request that brings most points together.
+
+    Layer b is shifted by i and j radii, up to `steps` either way, and the
+    pairs within the radius are counted.  All shifts are counted in one join:
+    each pair of locations near enough for any of them adds to the few shifts
+    that bring it together.  Ties go to the shorter shift, then the smaller i
+    and j; without any pair the result is 0.
+    """
+    req = requests(spark, folder, lambda s: s["layer_a"] != s["layer_b"] and s["eps"] > 0)
+
+    def rows(which: str) -> DataFrame:
+        spots = merge_locations(side_points(req, which), ["spec_id"])
+        return spots.select("spec_id", "x", "y", F.xxhash64("node").alias("_hid"), "weight", F.col("x").alias("at_x"), F.col("y").alias("at_y"))
+
+    columns = ["weight", "at_x", "at_y"]
+    reach = (steps + 1) * 2**0.5 * (1 + 1e-9)  # radii from the middle of the tried shifts to their farthest corner
+    near = pair_rows(rows("a"), rows("b"), joinplans.param_table(req, "grid", eps_factor=reach), columns, columns, methods=["grid"])
+    near = near.join(F.broadcast(req.spec_table().select("spec_id", "eps")), "spec_id")
+    eps, shifts = F.col("eps"), {}
+    for name, c in (("i", "x"), ("j", "y")):
+        about = F.floor((F.col(f"a_at_{c}") - F.col(f"b_at_{c}")) / eps)
+        first, last = F.greatest(about - 1, F.lit(-steps)), F.least(about + 2, F.lit(steps))
+        shifts[name] = F.when(first <= last, F.sequence(first, last))
+    near = near.withColumn("i", F.explode(shifts["i"])).withColumn("j", F.explode(shifts["j"]))
+    dx, dy = (F.col(f"a_at_{c}") - F.col(f"b_at_{c}") - F.col(k) * eps for c, k in (("x", "i"), ("y", "j")))
+    together = near.where(dx * dx + dy * dy <= eps * eps).groupBy("spec_id", "i", "j").agg(F.sum(F.col("a_weight") * F.col("b_weight")).alias("pairs"))
+    length = F.col("i") * F.col("i") + F.col("j") * F.col("j")
+    best = F.min(F.struct((-F.col("pairs")).alias("pairs"), length.alias("length"), "i", "j")).alias("best")
+    found = together.groupBy("spec_id").agg(best, F.max(F.when(length == 0, F.col("pairs"))).alias("unshifted"))
+    return req.spec_table().select("spec_id").join(found, "spec_id", "left").select(
+        "spec_id", *[F.coalesce(F.col(f"best.{k}"), F.lit(0)).cast("int").alias(k) for k in "ij"],
+        F.coalesce(-F.col("best.pairs"), F.lit(0)).cast("long").alias("pairs"), F.coalesce("unshifted", F.lit(0)).cast("long").alias("unshifted_pairs"),
+    )
+
+
+# Reference SQL (DuckDB): every shift counted by itself.
+LAYER_OFFSET_SQL = f"""WITH {PAIRS_CTE},
+asked AS (SELECT * FROM valid WHERE layer_a <> layer_b AND eps > 0),
+steps AS (SELECT range::INTEGER AS k FROM range(-5, 6)),
+shifts AS (SELECT p.k AS i, q.k AS j FROM steps p CROSS JOIN steps q),
+counted AS (SELECT v.spec_id, i, j, count(*) AS pairs FROM asked v CROSS JOIN shifts
+  JOIN clean a ON a.layer = v.layer_a JOIN clean b ON b.layer = v.layer_b
+    AND (a.x - b.x - i * v.eps) * (a.x - b.x - i * v.eps) + (a.y - b.y - j * v.eps) * (a.y - b.y - j * v.eps) <= v.eps * v.eps
+  GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY spec_id ORDER BY pairs DESC, i * i + j * j, i, j) AS place FROM counted)
+SELECT v.spec_id, coalesce(r.i, 0) AS i, coalesce(r.j, 0) AS j, coalesce(r.pairs, 0) AS pairs, coalesce(c.pairs, 0) AS unshifted_pairs
+FROM asked v LEFT JOIN ranked r ON r.spec_id = v.spec_id AND place = 1 LEFT JOIN counted c ON c.spec_id = v.spec_id AND c.i = 0 AND c.j = 0"""

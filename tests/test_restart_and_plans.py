@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pointjoin import distance_join
-from pointjoin.plans import cells, hygiene, ingest, neighbourhoods, pairs, runs, synthetic
+from pointjoin.plans import cells, hygiene, ingest, neighbourhoods, pairs, runs, shapes, synthetic
 from pointjoin.plans.increments import merge_pairs
 from pointjoin.sources.tables import read_table
 from pointjoin.streaming import jobs as streams
@@ -166,6 +166,7 @@ def nothing_delivered(spark, small, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     ingest.ingest_point_files, ingest.incremental_point_load, cells.cluster_points_by_cell, streams.incremental_pair_merge,
     neighbourhoods.density_clusters, neighbourhoods.thin_layer, neighbourhoods.match_layers,
+    shapes.layer_outline, shapes.adaptive_density_map, shapes.stray_points, shapes.box_point_store,
 ])
 def test_empty_point_tables_give_empty_results(spark, nothing_delivered, job):
     assert job(spark, nothing_delivered).collect() == []
