@@ -37,11 +37,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keyed = texts.select(
         "id", "body", F.octet_length("body").alias("length"), F.xxhash64(F.substring("body", 1, PREFIX_CHARS)).alias("prefix")
     )
-    same_length = keyed.groupBy("length").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select("length")
-    survivors = (
-        keyed.join(same_length, "length", "left_semi").groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 1).select("length", "prefix")
-    )
+    # Counted in one pass and combined before the shuffle: a text alone with its length is alone here too.
+    survivors = keyed.groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select("length", "prefix")
     marked = mark_members(keyed, survivors, ["length", "prefix"], "crowded")
     crowded = F.col("crowded")
     digest = F.sha2(F.col("body").cast("binary"), 256)

@@ -131,13 +131,14 @@ def fit_quality(labelled: DataFrame, seed: int = 0) -> QualityModel:
 
     Without any label every text scores 0.5; with one class only, all scores are that class.
     """
+    shared_folder(labelled.sparkSession)
     usable = labelled.where(F.col("label").isNotNull())
     n = usable.count()
     part = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000))
     rows = usable.where(part < int(1_000_000 * min(1.0, TRAINING_ROWS / max(n, 1)))).select(
         F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.lit(FOLDS)).cast("int").alias("fold"),
         F.col("label").cast("double").alias("label"), "statistics",
-    )
+    ).checkpoint()  # a bounded table, so the few tasks that add it up read nothing else
     moments = _add_up(rows, lambda fold, label, x: np.stack([np.full(x.shape[1], len(x)), x.sum(0), (x * x).sum(0)]), (3, 14))
     count = max(moments[0, 0], 1)
     centre = moments[1] / count
