@@ -7,7 +7,6 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -151,7 +150,7 @@ def test_nearest_neighbours_match_brute_force(spark):
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
     useless = [(1000, None), (1001, [0.0] * 16), (1002, [float("nan")] * 16), (1003, [None] * 16), (1004, [])]
     df = spark.createDataFrame(rows + useless, "vec_id long, embedding array<double>")
-    got = nearest.nearest_neighbours(df, df.where(F.col("vec_id") % 100 == 0)).collect()
+    got = nearest.nearest_neighbours(df, df.where(F.col("vec_id") % 100 == 0), missed=0).collect()
     found = {}
     for r in sorted(got, key=lambda r: (r.query_id, r["rank"])):
         found.setdefault(r.query_id, []).append(r.vec_id)
@@ -164,10 +163,11 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(df.limit(0), df.limit(0)).collect() == []
 
 
-def test_permutation_index_finds_nine_of_ten_before_reranking_all(spark):
+@pytest.mark.parametrize("size", [24, 64, 256])
+def test_permutation_index_finds_nine_of_ten_in_a_small_share_of_rows(spark, size):
     rng = np.random.default_rng(2)
-    centres = rng.normal(size=(60, 24)) * 3
-    vectors = centres[rng.integers(0, 60, 8_000)] + rng.normal(size=(8_000, 24))
+    centres = rng.normal(size=(60, size)) * 3
+    vectors = centres[rng.integers(0, 60, 8_000)] + rng.normal(size=(8_000, size))
     df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     got = nearest.nearest_neighbours(df, df.where(F.col("vec_id") % 400 == 0)).groupBy("query_id").agg(F.collect_list("vec_id").alias("ids")).collect()
     hits = 0
@@ -176,18 +176,39 @@ def test_permutation_index_finds_nine_of_ten_before_reranking_all(spark):
         distance[r.query_id] = np.inf
         hits += len(set(np.argsort(distance)[:10].tolist()) & set(r.ids))
     assert hits >= 0.9 * 200
+    index = nearest.fit_index(vectors, 8_000, 10, 0.02)
+    posted = nearest.pivot_order(vectors, index.pivots, nearest.POSTED)
+    read = [np.isin(posted, files).any(1).mean() for files in nearest.pivot_order(vectors[::400], index.pivots, index.files)]
+    assert np.mean(read) < 0.1
 
 
-def test_copies_beyond_the_measured_share_are_found_by_smallest_id():
+def test_closeness_is_the_footrule_distance_upside_down():
+    rng = np.random.default_rng(4)
+    orders = np.array([rng.permutation(12)[:5] for _ in range(40)])
+    places = np.full((40, 12), 5)
+    np.put_along_axis(places, orders, np.arange(5), 1)
+    footrule = np.abs(places - places[0]).sum(1)
+    assert (nearest.closeness(orders[0], orders, 12) == 15 - footrule / 2).all()
+
+
+def test_many_copies_of_a_vector_are_found_by_smallest_id(spark):
     rng = np.random.default_rng(3)
-    vectors = rng.normal(size=(6_000, 8))
-    copies = rng.permutation(6_000)[:2_500]
+    vectors = rng.normal(size=(3_000, 8))
+    copies = np.sort(rng.permutation(3_000)[:1_200])
     vectors[copies] = vectors[copies[0]]
-    ids = rng.permutation(6_000)
-    ranks = nearest.pivot_ranks(vectors, vectors[:32])
-    rows = pa.table({"id": ids, "vector": vectors.tolist(), "ranks": ranks.tolist()})
-    found = nearest.search_block(rows, rows.slice(int(copies[0]), 1), 10)
-    assert found["vec_id"].to_pylist() == sorted(set(ids[copies].tolist()) - {int(ids[copies[0]])})[:10]
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = copies[[0, 5, 700]].tolist()
+    got = nearest.nearest_neighbours(df, df.where(F.col("vec_id").isin(asked))).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(q, i) for q in asked for i in [i for i in copies.tolist() if i != q][:10]]
+
+
+def test_lone_vectors_and_tiny_tables_get_all_the_neighbours_there_are(spark):
+    rows = [(k, [1000.0 * k, 1.0]) for k in range(6)] + [(50 + k, [0.001 * k, 1.0]) for k in range(1, 30)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(df, df).groupBy("query_id").count().collect()
+    assert len(found) == 35 and {r["count"] for r in found} == {10}
+    few = nearest.nearest_neighbours(df.where("vec_id < 4"), df).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, few)) == [(k, 3) for k in range(4)]
 
 
 def test_repeated_lines_go_from_later_documents_only(spark):
