@@ -8,13 +8,16 @@ seed and the document, so a rerun or a retried task makes the same copies.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pointjoin.llm.columns import unused
 from pointjoin.sources.tables import read_table
 
-#: Up to this many sources, their table of rates (about 1 kB each) is broadcast.
+#: Up to this many sources, their table of probabilities (about 1 kB each at moderate rates) is broadcast.
 BROADCAST_SOURCES = 20_000
 #: Beyond that, each source's rows are spread over this many join keys.
 SPREAD = 64
@@ -22,18 +25,23 @@ SPREAD = 64
 TEMPER = 0.7
 
 
-def poisson_steps(rate: Column) -> Column:
-    """Cumulative Poisson probabilities from 0 up, as far as a 53-bit number can tell them from 1."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct(-rate, F.exp(-rate), F.array(F.exp(-rate)))
-    start = F.struct(start["col1"].alias("log_p"), start["col2"].alias("total"), start["col3"].alias("steps"))
+def log_poisson(rate: Column, k: Column) -> Column:
+    """Logarithm of the probability that a Poisson number with this mean is k."""
+    stirling = F.log(2 * math.pi * k) / 2 + 1 / (12 * k) - 1 / (360 * F.pow(k, F.lit(3))) + 1 / (1260 * F.pow(k, F.lit(5)))
+    return F.when(k <= 20, k * F.log(rate) - rate - F.log(F.factorial(k.cast("int")))).otherwise(k * F.log(rate / k) + k - rate - stirling)
+
 
-    def step(acc: Column, k: Column) -> Column:
-        log_p = acc["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        total = acc["total"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("total"), F.concat(acc["steps"], F.array(total)).alias("steps"))
+def poisson_steps(rates: DataFrame) -> DataFrame:
+    """(source, least, steps): cumulative Poisson probabilities of each source's numbers from `least` up.
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step, lambda acc: acc["steps"])).otherwise(F.array(F.lit(1.0)))
+    Only numbers within 12 standard deviations of the rate are listed; all
+    others together are less likely than a 53-bit number can tell from 0.
+    """
+    reach = 12 * F.sqrt("rate")
+    numbers = F.sequence(F.greatest(F.floor(F.col("rate") - reach), F.lit(0)), F.ceil(F.col("rate") + reach + 20))
+    likely = rates.where("rate > 0").withColumn("k", F.explode(numbers)).withColumn("p", F.exp(log_poisson(F.col("rate"), F.col("k"))))
+    likely = likely.withColumn("p", F.sum("p").over(W.partitionBy("source").orderBy("k")))
+    return likely.groupBy("source").agg(F.min("k").alias("least"), F.sort_array(F.collect_list("p")).alias("steps"))
 
 
 def source_rates(docs: DataFrame, source_col: str, weights: DataFrame | None, growth: float) -> DataFrame:
@@ -71,12 +79,12 @@ def mix_sources(
     `docs` and, if named, `copy_col` counting a document's copies from 1; if
     `docs` has a column of that name, the new one gets a leading underscore.
     """
-    rates = source_rates(docs, source_col, weights, growth).select("source", poisson_steps(F.col("rate")).alias("steps"))
+    rates = poisson_steps(source_rates(docs, source_col, weights, growth))
     few = len(rates.select("source").take(BROADCAST_SOURCES + 1)) <= BROADCAST_SOURCES
-    draw, steps, source, spread, copy, place = (unused(docs, c) for c in ("draw", "steps", "rate_source", "spread", "copy_no", "place"))
+    draw, least, steps, source, spread, copy, place = (unused(docs, c) for c in ("draw", "least", "steps", "rate_source", "spread", "copy_no", "place"))
     hashed = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     drawn = docs.withColumn(draw, F.shiftrightunsigned(hashed, 11) * F.lit(2.0**-53))
-    rates = rates.select(F.col("source").alias(source), F.col("steps").alias(steps))
+    rates = rates.select(F.col("source").alias(source), F.col("least").alias(least), F.col("steps").alias(steps))
     same = drawn[source_col].eqNullSafe(rates[source])
     if few:
         joined = drawn.join(F.broadcast(rates), same)
@@ -84,7 +92,7 @@ def mix_sources(
         drawn = drawn.withColumn(spread, F.pmod(hashed, F.lit(SPREAD)))
         spread_rates = rates.withColumn(f"{spread}_of", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
         joined = drawn.join(spread_rates, drawn[source_col].eqNullSafe(spread_rates[source]) & (drawn[spread] == spread_rates[f"{spread}_of"]))
-    copies = F.size(F.filter(F.col(steps), lambda p: p <= F.col(draw)))
+    copies = (F.col(least) + F.size(F.filter(F.col(steps), lambda p: p <= F.col(draw)))).cast("int")
     mixed = (
         joined.withColumn(copy, copies).where(F.col(copy) > 0)
         .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy))))

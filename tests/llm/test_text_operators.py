@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -409,6 +410,18 @@ def test_mixing_meets_the_target_weights(spark):
         assert seen[k] == pytest.approx(2_000 * np.exp(-rate) * rate**k / float(np.prod(np.arange(1, k + 1))), rel=0.25)
 
 
+def test_copy_numbers_invert_the_poisson_distribution_at_any_rate(spark):
+    rates = [(None, 0.3), ("b", 7.5), ("c", 40.0), ("d", 1_000_000.0), ("none", 0.0)]
+    table = {r.source: r for r in mixing.poisson_steps(spark.createDataFrame(rates, "source string, rate double")).collect()}
+    assert set(table) == {None, "b", "c", "d"}
+    for source, rate in rates[:-1]:
+        row = table[source]
+        k = np.arange(row.least, row.least + len(row.steps))
+        logs = np.array([n * math.log(rate) - rate - math.lgamma(n + 1) for n in k.tolist()])
+        assert np.abs(np.cumsum(np.exp(logs)) - row.steps).max() < 1e-8
+        assert row.steps[-1] == pytest.approx(1, abs=1e-8) and len(row.steps) < 24 * math.sqrt(rate) + 23
+
+
 def test_line_stage_drops_only_texts_that_it_emptied(spark, small):
     text = sentence(random.Random(13), 12)
     docs = table(spark, [text, None, "", text, "short"])
