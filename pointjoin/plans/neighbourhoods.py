@@ -15,6 +15,7 @@ from pointjoin.functions.geometry import squared_distance
 from pointjoin.operators.components import connected_components
 from pointjoin.operators.join import pair_rows
 from pointjoin.operators.locations import merge_locations, number_rows, tell_points
+from pointjoin.operators.relabel import TOLERANCE, highest_scores, score
 from pointjoin.plans import joins as joinplans
 from pointjoin.plans.pairs import PAIRS_CTE, requests
 from pointjoin.sources.shared import stored
@@ -217,6 +218,36 @@ def layer_offset(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:
     )
 
 
+def hot_spots(spark: SparkSession, folder: str, side: float = 8.0, seed: int = 0) -> DataFrame:
+    """Squares where one layer has more points than another leads one to expect, with their significance.
+
+    For each requested pair of different layers, the points of both are counted
+    in squares.  `score` tells how far layer_a exceeds its share of a square's
+    points, and `p_value` how often the best square of the whole map would
+    score as high if the points were dealt to the two layers at random.
+    """
+    req = requests(spark, folder, lambda s: s["layer_a"] != s["layer_b"])
+    pairs = sorted({(s["layer_a"], s["layer_b"]) for s in req.specs})
+    maps = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "map long, layer_a string, layer_b string")
+    counts = stored(
+        req.points.groupBy("layer", F.floor(F.col("x") / side).alias("gx"), F.floor(F.col("y") / side).alias("gy")).agg(F.count(F.lit(1)).alias("points")),
+        "squares",
+    )
+    sides = [
+        counts.join(F.broadcast(maps.select("map", F.col(f"layer_{which}").alias("layer"))), "layer")
+        .select("map", "gx", "gy", "points", (F.col("points") * labelled).alias("a_points"))
+        for which, labelled in (("a", 1), ("b", 0))
+    ]
+    squares = sides[0].unionByName(sides[1]).groupBy("map", "gx", "gy").agg(F.sum("a_points").alias("a_points"), F.sum("points").alias("points"))
+    totals = squares.groupBy("map").agg(F.sum("a_points").alias("all_labelled"), F.sum("points").alias("everything"))
+    squares = stored(squares.join(F.broadcast(totals.where("0 < all_labelled AND all_labelled < everything")), "map"), "maps")
+    numbers = [F.col(c).cast("double") for c in ("a_points", "points", "all_labelled", "everything")]
+    scored = squares.withColumn("score", score(*numbers)).join(F.broadcast(highest_scores(squares, seed)), "map").join(F.broadcast(maps), "map")
+    reached = F.size(F.filter("highest", lambda best: best >= F.col("score") - TOLERANCE))
+    # The map as it is counts as one of the possible ones.
+    return scored.select("layer_a", "layer_b", "gx", "gy", "a_points", "points", "score", ((reached + 1) / (F.size("highest") + 1)).alias("p_value"))
+
+
 # Reference SQL (DuckDB): every shift counted by itself.
 LAYER_OFFSET_SQL = f"""WITH {PAIRS_CTE},
 asked AS (SELECT * FROM valid WHERE layer_a <> layer_b AND eps > 0),

@@ -3,8 +3,10 @@
 import os
 
 import duckdb
+import numpy as np
 import pytest
 
+from pointjoin.operators import relabel
 from pointjoin.plans import neighbourhoods
 from pointjoin.plans.pairs import PAIRS_CTE
 from tests.helpers import TABLES
@@ -101,3 +103,53 @@ def test_crowded_locations_are_matched_by_id(spark):
     ids = [{(r.node, r.nth): r.pt_id for r in points.collect()} for points, _ in numbered]
     got = neighbourhoods.closest_first(near, numbered[0][0], numbered[1][0]).collect()
     assert {(ids[0][r.u, r.a_nth], ids[1][r.v, r.b_nth]) for r in got} == want and len(got) == len(want)
+
+
+@TABLE_SETS
+def test_hot_spots_match_points_dealt_one_by_one(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    pairs = "SELECT DISTINCT layer_a, layer_b FROM valid WHERE layer_a <> layer_b"
+    sql = f"""WITH {PAIRS_CTE}, maps AS ({pairs})
+    SELECT layer_a, layer_b, floor(x / 8)::BIGINT, floor(y / 8)::BIGINT, layer = layer_a FROM maps JOIN clean ON layer IN (layer_a, layer_b)"""
+    maps = {}
+    for a, b, gx, gy, own in query(folder, sql):
+        maps.setdefault((a, b), []).append((gx, gy, own))
+    got = {}
+    for r in neighbourhoods.hot_spots(spark, folder).collect():
+        got.setdefault((r.layer_a, r.layer_b), {})[r.gx, r.gy] = r
+    rng = np.random.default_rng(0)
+    for pair, rows in maps.items():
+        own = np.array([r[2] for r in rows])
+        if own.all() or not own.any():
+            assert pair not in got
+            continue
+        squares, place = np.unique([r[:2] for r in rows], axis=0, return_inverse=True)
+        points, n, a = np.bincount(place), len(own), own.sum()
+        counted = np.bincount(place, own)
+        scores = (counted * n - points * a) / np.sqrt(points * float(a) * (n - a))
+        dealt = np.array([np.bincount(place, rng.permutation(own)) for _ in range(1_000)])
+        highest = ((dealt * n - points * a) / np.sqrt(points * float(a) * (n - a))).max(1)
+        found = got.pop(pair)
+        assert set(found) == set(map(tuple, squares.tolist()))
+        for square, size, labelled, value in zip(squares.tolist(), points, counted, scores, strict=True):
+            r = found[tuple(square)]
+            assert (r.points, r.a_points) == (size, labelled) and r.score == pytest.approx(value, abs=1e-9)
+            assert r.p_value == pytest.approx((highest >= value - 1e-9).mean(), abs=0.08)
+    assert not got
+
+
+def test_a_planted_hot_spot_stands_out_over_many_blocks(spark):
+    """Squares of ten points each, a tenth of them labelled; the best one has nine."""
+    squares = spark.range(5_000).selectExpr("0L AS map", "id AS gx", "0L AS gy", "10L AS points", "5000L AS all_labelled", "50000L AS everything")
+    highest = relabel.highest_scores(squares).first().highest
+    assert len(highest) == relabel.PARTS * relabel.PART_SIZE
+    assert relabel.score(9.0, 10.0, 5_000.0, 50_000.0) > highest[-1]
+    assert relabel.score(2.0, 10.0, 5_000.0, 50_000.0) < highest[0]
+
+
+def test_labels_of_very_large_maps_keep_their_mean_and_spread():
+    points, labels = np.array([5, 2_000_000_000, 3_000_000_000]), np.full(20_000, 1_000_000_000)
+    dealt = relabel.deal(np.random.default_rng(1), points, labels)
+    assert (dealt.sum(0) == labels).all() and (dealt >= 0).all() and (dealt.max(1) <= points).all()
+    assert dealt.mean(1) == pytest.approx(points / 5, rel=0.02)
+    assert dealt[1].std() == pytest.approx((1e9 * 0.4 * 0.6 * 0.8) ** 0.5, rel=0.03)
