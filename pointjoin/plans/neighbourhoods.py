@@ -248,6 +248,90 @@ def hot_spots(spark: SparkSession, folder: str, side: float = 8.0, seed: int = 0
     return scored.select("layer_a", "layer_b", "gx", "gy", "a_points", "points", "score", ((reached + 1) / (F.size("highest") + 1)).alias("p_value"))
 
 
+#: A time within its span is compared digit by digit, each of so many bits.
+_DIGIT_BITS = 8
+
+
+def _later_pairs(early: DataFrame, late: DataFrame, bits: int) -> DataFrame:
+    """(spec_id, pairs): pairs of one span whose `late` member has at least the offset of its `early` one.
+
+    Two offsets differ first at some digit.  For each digit, the rows that agree
+    on all digits before it are counted by its value, so only counts are
+    compared, and no group has more rows than a digit has values.
+    """
+    digits = [(shift, (1 << _DIGIT_BITS) - 1) for shift in range(0, bits, _DIGIT_BITS)]
+    levels = F.array(*[
+        F.struct(F.lit(shift).alias("shift"), F.shiftright("offset", shift + _DIGIT_BITS).alias("before"), F.shiftright("offset", shift).bitwiseAND(mask).alias("digit"))
+        for shift, mask in digits
+    ], F.struct(F.lit(-1).alias("shift"), F.col("offset").alias("before"), F.lit(0).cast("long").alias("digit")))
+    both = early.withColumns({"first": F.lit(1), "second": F.lit(0)}).unionByName(late.withColumns({"first": F.lit(0), "second": F.lit(1)}))
+    counts = (
+        both.withColumn("level", F.explode(levels)).groupBy("spec_id", "span", "level.shift", "level.before", "level.digit")
+        .agg(F.sum("first").alias("first"), F.sum("second").alias("second"))
+    )
+    above = W.partitionBy("spec_id", "span", "shift", "before").orderBy("digit").rowsBetween(1, W.unboundedFollowing)
+    # Equal offsets differ at no digit and are counted at the last level.
+    partners = F.when(F.col("shift") < 0, F.col("second")).otherwise(F.coalesce(F.sum("second").over(above), F.lit(0)))
+    return counts.withColumn("partners", partners).groupBy("spec_id").agg(F.sum(F.col("first") * F.col("partners")).alias("pairs"))
+
+
+def timely_pairs(a: DataFrame, b: DataFrame, window: int) -> DataFrame:
+    """(spec_id, timely): pairs of rows (spec_id, at) of `a` and `b` at most `window` apart, without listing them.
+
+    Time is cut into spans of that length.  All pairs of one span are timely,
+    and of two neighbouring spans those whose offsets are in the right order.
+    """
+    a, b = (t.select("spec_id", F.floor(F.col("at") / window).alias("span"), F.pmod("at", F.lit(window)).alias("offset")) for t in (a, b))
+    held = [t.groupBy("spec_id", "span").agg(F.count(F.lit(1)).alias(name)) for t, name in ((a, "in_a"), (b, "in_b"))]
+    same = held[0].join(held[1], ["spec_id", "span"]).groupBy("spec_id").agg(F.sum(F.col("in_a") * F.col("in_b")).alias("pairs"))
+    bits = window.bit_length()
+    after = [_later_pairs(late, early.withColumn("span", F.col("span") + 1), bits) for late, early in ((a, b), (b, a))]
+    return same.unionByName(after[0]).unionByName(after[1]).groupBy("spec_id").agg(F.sum("pairs").alias("timely"))
+
+
+def space_time_clustering(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
+    """Whether points near each other were also seen at nearly the same time (Knox test), for each request.
+
+    `ratio` compares the share of timely pairs among near ones with that among
+    all pairs; near 1, space and time are unrelated.  Points without a time of
+    observation are left out.
+    """
+    req = requests(spark, folder, payload=True)
+    window = hours * 3_600_000_000
+    sides = []
+    for which in ("a", "b"):
+        seen = req.side(which, ["pt_id", "layer", "x", "y", "seen_at"]).where(F.col("seen_at").isNotNull())
+        sides.append(stored(seen.select("spec_id", "pt_id", "x", "y", F.xxhash64("pt_id").alias("_hid"), F.unix_micros(F.col("seen_at").cast("timestamp")).alias("at")), "seen"))
+    near = pair_rows(*sides, joinplans.param_table(req, "grid"), ["pt_id", "at"], ["pt_id", "at"], methods=["grid"]).where("a_pt_id <> b_pt_id")
+    near = near.groupBy("spec_id").agg(
+        F.count(F.lit(1)).alias("near_pairs"), F.count_if(F.abs(F.col("a_at") - F.col("b_at")) <= window).alias("both_pairs")
+    )
+    sizes = [t.groupBy("spec_id").agg(F.count(F.lit(1)).alias(name)) for t, name in zip(sides, ("in_a", "in_b"), strict=True)]
+    found = req.spec_table()
+    for table in (*sizes, timely_pairs(*sides, window), near):
+        found = found.join(table, "spec_id", "left")
+    found = found.fillna(0, ["in_a", "in_b", "timely", "near_pairs", "both_pairs"])
+    itself = F.when(F.col("layer_a") == F.col("layer_b"), F.col("in_a")).otherwise(0)
+    found = found.select(
+        "spec_id", (F.col("in_a") * F.col("in_b") - itself).alias("all_pairs"), "near_pairs", (F.col("timely") - itself).alias("timely_pairs"), "both_pairs"
+    )
+    ratio = (F.col("both_pairs") / F.col("near_pairs")) / (F.col("timely_pairs") / F.col("all_pairs"))
+    return found.withColumn("ratio", F.when((F.col("near_pairs") > 0) & (F.col("timely_pairs") > 0), ratio))
+
+
+# Reference SQL (DuckDB): all pairs, one by one.
+SPACE_TIME_CLUSTERING_SQL = f"""WITH {PAIRS_CTE},
+seen AS (SELECT * FROM clean WHERE seen_at IS NOT NULL),
+tested AS (SELECT v.spec_id, (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= v.eps * v.eps AS near,
+    abs(epoch_us(a.seen_at) - epoch_us(b.seen_at)) <= 86400000000 AS timely
+  FROM valid v JOIN seen a ON a.layer = v.layer_a JOIN seen b ON b.layer = v.layer_b AND a.pt_id <> b.pt_id),
+counted AS (SELECT spec_id, count(*) AS all_pairs, count_if(near) AS near_pairs, count_if(timely) AS timely_pairs, count_if(near AND timely) AS both_pairs
+  FROM tested GROUP BY spec_id)
+SELECT v.spec_id, coalesce(all_pairs, 0)::BIGINT AS all_pairs, coalesce(near_pairs, 0)::BIGINT AS near_pairs, coalesce(timely_pairs, 0)::BIGINT AS timely_pairs,
+  coalesce(both_pairs, 0)::BIGINT AS both_pairs,
+  CASE WHEN near_pairs > 0 AND timely_pairs > 0 THEN (both_pairs / near_pairs) / (timely_pairs / all_pairs) END AS ratio
+FROM valid v LEFT JOIN counted USING (spec_id)"""
+
 # Reference SQL (DuckDB): every shift counted by itself.
 LAYER_OFFSET_SQL = f"""WITH {PAIRS_CTE},
 asked AS (SELECT * FROM valid WHERE layer_a <> layer_b AND eps > 0),

@@ -9,7 +9,7 @@ import pytest
 from pointjoin.operators import relabel
 from pointjoin.plans import neighbourhoods
 from pointjoin.plans.pairs import PAIRS_CTE
-from tests.helpers import TABLES
+from tests.helpers import TABLES, assert_matches_sql
 
 TABLE_SETS = pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 
@@ -153,3 +153,17 @@ def test_labels_of_very_large_maps_keep_their_mean_and_spread():
     assert (dealt.sum(0) == labels).all() and (dealt >= 0).all() and (dealt.max(1) <= points).all()
     assert dealt.mean(1) == pytest.approx(points / 5, rel=0.02)
     assert dealt[1].std() == pytest.approx((1e9 * 0.4 * 0.6 * 0.8) ** 0.5, rel=0.03)
+
+
+@TABLE_SETS
+def test_space_time_clustering_matches_all_pairs(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    assert_matches_sql(neighbourhoods.space_time_clustering(spark, folder), folder, neighbourhoods.SPACE_TIME_CLUSTERING_SQL)
+
+
+@pytest.mark.parametrize("window", [1, 7, 256, 1_000])
+def test_timely_pairs_match_all_pairs(spark, window):
+    rng = np.random.default_rng(window)
+    a, b = (np.concatenate((rng.integers(-3_000, 3_000, 200), rng.integers(0, 3, 20) * window)) for _ in range(2))
+    tables = [spark.createDataFrame([(1, int(t)) for t in times], "spec_id long, at long") for times in (a, b)]
+    assert neighbourhoods.timely_pairs(*tables, window).first().timely == (np.abs(a[:, None] - b) <= window).sum()
