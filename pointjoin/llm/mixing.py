@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pointjoin.llm.columns import unused
 from pointjoin.sources.tables import read_table
 
-#: Up to this many sources, their table of probabilities (about 1 kB each at moderate rates) is broadcast.
-BROADCAST_SOURCES = 20_000
+#: Up to this many probabilities (16 MB), the table of all sources is broadcast.
+BROADCAST_STEPS = 2_000_000
 #: Beyond that, each source's rows are spread over this many join keys.
 SPREAD = 64
 #: Default weights are source sizes to this power: large sources still lead, but less.
@@ -80,7 +80,7 @@ def mix_sources(
     `docs` has a column of that name, the new one gets a leading underscore.
     """
     rates = poisson_steps(source_rates(docs, source_col, weights, growth))
-    few = len(rates.select("source").take(BROADCAST_SOURCES + 1)) <= BROADCAST_SOURCES
+    few = (rates.agg(F.sum(F.size("steps"))).first()[0] or 0) <= BROADCAST_STEPS
     draw, least, steps, source, spread, copy, place = (unused(docs, c) for c in ("draw", "least", "steps", "rate_source", "spread", "copy_no", "place"))
     hashed = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     drawn = docs.withColumn(draw, F.shiftrightunsigned(hashed, 11) * F.lit(2.0**-53))

@@ -422,6 +422,13 @@ def test_copy_numbers_invert_the_poisson_distribution_at_any_rate(spark):
         assert row.steps[-1] == pytest.approx(1, abs=1e-8) and len(row.steps) < 24 * math.sqrt(rate) + 23
 
 
+def test_mixing_is_the_same_with_a_table_too_large_to_broadcast(spark, monkeypatch):
+    docs = table(spark, [f"text {k}" for k in range(300)])
+    broadcast = mixing.mix_sources(docs, growth=2.0).collect()
+    monkeypatch.setattr(mixing, "BROADCAST_STEPS", 0)
+    assert sorted(mixing.mix_sources(docs, growth=2.0).collect()) == sorted(broadcast)
+
+
 def test_line_stage_drops_only_texts_that_it_emptied(spark, small):
     text = sentence(random.Random(13), 12)
     docs = table(spark, [text, None, "", text, "short"])
