@@ -7,6 +7,8 @@ later step.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -248,45 +250,23 @@ def hot_spots(spark: SparkSession, folder: str, side: float = 8.0, seed: int = 0
     return scored.select("layer_a", "layer_b", "gx", "gy", "a_points", "points", "score", ((reached + 1) / (F.size("highest") + 1)).alias("p_value"))
 
 
-#: A time within its span is compared digit by digit, each of so many bits.
-_DIGIT_BITS = 8
-
-
-def _later_pairs(early: DataFrame, late: DataFrame, bits: int) -> DataFrame:
-    """(spec_id, pairs): pairs of one span whose `late` member has at least the offset of its `early` one.
-
-    Two offsets differ first at some digit.  For each digit, the rows that agree
-    on all digits before it are counted by its value, so only counts are
-    compared, and no group has more rows than a digit has values.
-    """
-    digits = [(shift, (1 << _DIGIT_BITS) - 1) for shift in range(0, bits, _DIGIT_BITS)]
-    levels = F.array(*[
-        F.struct(F.lit(shift).alias("shift"), F.shiftright("offset", shift + _DIGIT_BITS).alias("before"), F.shiftright("offset", shift).bitwiseAND(mask).alias("digit"))
-        for shift, mask in digits
-    ], F.struct(F.lit(-1).alias("shift"), F.col("offset").alias("before"), F.lit(0).cast("long").alias("digit")))
-    both = early.withColumns({"first": F.lit(1), "second": F.lit(0)}).unionByName(late.withColumns({"first": F.lit(0), "second": F.lit(1)}))
-    counts = (
-        both.withColumn("level", F.explode(levels)).groupBy("spec_id", "span", "level.shift", "level.before", "level.digit")
-        .agg(F.sum("first").alias("first"), F.sum("second").alias("second"))
-    )
-    above = W.partitionBy("spec_id", "span", "shift", "before").orderBy("digit").rowsBetween(1, W.unboundedFollowing)
-    # Equal offsets differ at no digit and are counted at the last level.
-    partners = F.when(F.col("shift") < 0, F.col("second")).otherwise(F.coalesce(F.sum("second").over(above), F.lit(0)))
-    return counts.withColumn("partners", partners).groupBy("spec_id").agg(F.sum(F.col("first") * F.col("partners")).alias("pairs"))
-
-
 def timely_pairs(a: DataFrame, b: DataFrame, window: int) -> DataFrame:
     """(spec_id, timely): pairs of rows (spec_id, at) of `a` and `b` at most `window` apart, without listing them.
 
-    Time is cut into spans of that length.  All pairs of one span are timely,
-    and of two neighbouring spans those whose offsets are in the right order.
+    Each row of `a` asks how many rows of `b` lie before the end of its window
+    and how many before the start.  Questions and rows are sorted by time over
+    all tasks, so that running counts answer them, however many times are equal.
     """
-    a, b = (t.select("spec_id", F.floor(F.col("at") / window).alias("span"), F.pmod("at", F.lit(window)).alias("offset")) for t in (a, b))
-    held = [t.groupBy("spec_id", "span").agg(F.count(F.lit(1)).alias(name)) for t, name in ((a, "in_a"), (b, "in_b"))]
-    same = held[0].join(held[1], ["spec_id", "span"]).groupBy("spec_id").agg(F.sum(F.col("in_a") * F.col("in_b")).alias("pairs"))
-    bits = window.bit_length()
-    after = [_later_pairs(late, early.withColumn("span", F.col("span") + 1), bits) for late, early in ((a, b), (b, a))]
-    return same.unionByName(after[0]).unionByName(after[1]).groupBy("spec_id").agg(F.sum("pairs").alias("timely"))
+    events = b.select("spec_id", "at", F.lit(0).alias("asks"))
+    for edge, sign in ((window, 1), (-window - 1, -1)):
+        events = events.unionByName(a.select("spec_id", (F.col("at") + F.lit(edge)).alias("at"), F.lit(sign).alias("asks")))
+    row, order = (F.col("asks") == 0).cast("long"), ["at", F.abs("asks")]  # rows come before the questions of their time
+    dealt = stored(events.repartitionByRange("spec_id", *order).withColumn("part", F.spark_partition_id()), "times")
+    parts = dealt.groupBy("spec_id", "part").agg(F.sum(row).alias("held"))  # a row for each request and task
+    earlier = F.coalesce(F.sum("held").over(W.partitionBy("spec_id").orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    here = F.sum(row).over(W.partitionBy("spec_id", "part").orderBy(*order).rowsBetween(W.unboundedPreceding, 0))
+    counted = dealt.withColumn("here", here).join(F.broadcast(parts.select("spec_id", "part", earlier.alias("earlier"))), ["spec_id", "part"])
+    return counted.groupBy("spec_id").agg(F.sum(F.col("asks") * (F.col("here") + F.col("earlier"))).alias("timely"))
 
 
 def space_time_clustering(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
@@ -294,22 +274,26 @@ def space_time_clustering(spark: SparkSession, folder: str, hours: int = 24) ->
 
     `ratio` compares the share of timely pairs among near ones with that among
     all pairs; near 1, space and time are unrelated.  Points without a time of
-    observation are left out.
+    observation are left out.  Requests for the same two layers share one count
+    of timely pairs, which depends on neither the radius nor the order of the layers.
     """
     req = requests(spark, folder, payload=True)
     window = hours * 3_600_000_000
-    sides = []
-    for which in ("a", "b"):
-        seen = req.side(which, ["pt_id", "layer", "x", "y", "seen_at"]).where(F.col("seen_at").isNotNull())
-        sides.append(stored(seen.select("spec_id", "pt_id", "x", "y", F.xxhash64("pt_id").alias("_hid"), F.unix_micros(F.col("seen_at").cast("timestamp")).alias("at")), "seen"))
-    near = pair_rows(*sides, joinplans.param_table(req, "grid"), ["pt_id", "at"], ["pt_id", "at"], methods=["grid"]).where("a_pt_id <> b_pt_id")
+    at = F.unix_micros(F.col("seen_at").cast("timestamp")).alias("at")
+    seen = stored(req.points.where(F.col("seen_at").isNotNull()).select("pt_id", "layer", "x", "y", at), "seen")
+    near = joinplans.pairs(replace(req, points=seen), "grid", columns=["pt_id", "at"]).where("a_pt_id <> b_pt_id")
     near = near.groupBy("spec_id").agg(
         F.count(F.lit(1)).alias("near_pairs"), F.count_if(F.abs(F.col("a_at") - F.col("b_at")) <= window).alias("both_pairs")
     )
-    sizes = [t.groupBy("spec_id").agg(F.count(F.lit(1)).alias(name)) for t, name in zip(sides, ("in_a", "in_b"), strict=True)]
-    found = req.spec_table()
-    for table in (*sizes, timely_pairs(*sides, window), near):
-        found = found.join(table, "spec_id", "left")
+    both = {s["spec_id"]: tuple(sorted((s["layer_a"], s["layer_b"]))) for s in req.specs}
+    numbers = {pair: k for k, pair in enumerate(sorted(set(both.values())))}
+    table = spark.createDataFrame([(k, *pair) for pair, k in numbers.items()], "spec_id long, first string, second string")
+    sides = [seen.join(F.broadcast(table.select("spec_id", F.col(c).alias("layer"))), "layer").select("spec_id", "at") for c in ("first", "second")]
+    timely = timely_pairs(*sides, window).withColumnRenamed("spec_id", "pair")
+    pairs = spark.createDataFrame([(k, numbers[pair]) for k, pair in both.items()], "spec_id long, pair long")
+    found = req.spec_table().join(pairs, "spec_id").join(timely, "pair", "left").join(near, "spec_id", "left")
+    for side in ("a", "b"):
+        found = found.join(seen.groupBy(F.col("layer").alias(f"layer_{side}")).agg(F.count(F.lit(1)).alias(f"in_{side}")), f"layer_{side}", "left")
     found = found.fillna(0, ["in_a", "in_b", "timely", "near_pairs", "both_pairs"])
     itself = F.when(F.col("layer_a") == F.col("layer_b"), F.col("in_a")).otherwise(0)
     found = found.select(

@@ -167,3 +167,10 @@ def test_timely_pairs_match_all_pairs(spark, window):
     a, b = (np.concatenate((rng.integers(-3_000, 3_000, 200), rng.integers(0, 3, 20) * window)) for _ in range(2))
     tables = [spark.createDataFrame([(1, int(t)) for t in times], "spec_id long, at long") for times in (a, b)]
     assert neighbourhoods.timely_pairs(*tables, window).first().timely == (np.abs(a[:, None] - b) <= window).sum()
+
+
+def test_timely_pairs_sort_no_more_than_three_rows_a_point(spark, monkeypatch):
+    tables, sizes = [spark.range(n).selectExpr("0L AS spec_id", "id * 7919 % 100003 AS at") for n in (300, 500)], []
+    monkeypatch.setattr(neighbourhoods, "stored", lambda df, name: sizes.append(df.count()) or df.persist())
+    neighbourhoods.timely_pairs(*tables, 5000).collect()
+    assert sizes == [2 * 300 + 500]
