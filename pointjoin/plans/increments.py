@@ -1,7 +1,9 @@
 """Incremental pair table: keep every request's pairs current as load batches arrive.
 
 Batches are merged in ascending batch_id, a run of consecutive batches per
-commit (see `pointjoin.plans.ingest.incremental_load`).  For commit C the
+commit (see `pointjoin.plans.ingest.incremental_load`).  A commit that finds
+more batches waiting takes as many rows as the table holds, so that reading
+the table again in each commit stays in proportion to the rows merged.  For commit C the
 new clean points are joined against the old and new points of the other
 side (new A with all B, old A with new B), so every pair is produced in
 the one commit where its later point arrives, and is appended to the pair
@@ -11,11 +13,12 @@ skips recorded commits, and a retried commit overwrites its own folders.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointjoin.operators import clean as cleanops
-from pointjoin.operators import join as joinops
 from pointjoin.operators.stats import layer_summary
 from pointjoin.plans import joins as joinplans
 from pointjoin.plans import specs as specops
@@ -26,6 +29,10 @@ from pointjoin.sources.tables import read_table
 PAIR_TABLE_COLUMNS = ["spec_id", "a_pt_id", "b_pt_id", "first_batch"]
 
 
+def _name(first: int, last: int) -> str:
+    return f"{first:012d}-{last:012d}"
+
+
 def _new_points(source: DataFrame, data: str, name: str, first: int, last: int) -> DataFrame:
     spark = source.sparkSession
     rows = source.where(F.col("batch_id").between(first, last)).dropDuplicates(["pt_id"])
@@ -58,38 +65,21 @@ def merge_pairs(
         for r in source.where(F.col("batch_id") > last_done).groupBy("batch_id").agg(F.count(F.lit(1))).orderBy("batch_id").collect()
     ]
     made = 0
-    for first, last in _commit_ranges(batch_rows, rows_per_commit, batches_per_commit):
+    held = spark.read.parquet(points_data).where(F.col("commit") <= _name(last_done, last_done)).count() if last_done >= 0 else 0
+    for first, last in _commit_ranges(batch_rows, rows_per_commit, batches_per_commit, held):
         if stop_after is not None and made >= stop_after:
             break
-        name = f"{first:012d}-{last:012d}"
+        name = _name(first, last)
         _new_points(source, points_data, name, first, last).write.mode("overwrite").parquet(
             f"{points_data}/commit={name}"
         )
         pts = spark.read.parquet(points_data).where(F.col("commit") <= F.lit(name))
-        pts = pts.withColumn("_new", F.col("commit") == F.lit(name))
         req = joinplans.JoinRequests(spark, specs, pts, layer_summary(pts.select("layer", "x", "y")))
-        params = joinplans.param_table(req)
-
-        def side(which: str, new_only: bool | None) -> DataFrame:
-            s = req.side(which, ["pt_id", "layer", "x", "y", "batch_id", "_new"])
-            if new_only is not None:
-                s = s.where(F.col("_new") == F.lit(new_only))
-            return s.select(
-                "spec_id", "x", "y", F.xxhash64("pt_id").alias("_hid"),
-                F.col("pt_id").alias("_v_pt_id"), F.col("batch_id").alias("_v_batch"),
-            )
-
-        cols = ["_v_pt_id", "_v_batch"]
-        hot = max((v.get("n") or 0 for v in req.stats.values()), default=0) > joinops.DEFAULT_HOT_ROWS
-        kw = dict(salt=hot, methods=sorted({s["method"] for s in specs}) or ["grid"])
-        fresh = joinops.pair_rows(side("a", True), side("b", None), params, cols, cols, **kw).unionByName(
-            joinops.pair_rows(side("a", False), side("b", True), params, cols, cols, **kw)
-        )
+        is_new, params = F.col("commit") == F.lit(name), joinplans.param_table(req)
+        parts = joinplans.new_pairs(req, pts.where(is_new), pts.where(~is_new) if held or made else None)
+        fresh = reduce(DataFrame.unionByName, [joinplans.pairs(part, columns=["pt_id", "batch_id"], params=params) for part in parts])
         fresh.select(
-            "spec_id",
-            F.col("a__v_pt_id").alias("a_pt_id"),
-            F.col("b__v_pt_id").alias("b_pt_id"),
-            F.greatest("a__v_batch", "b__v_batch").alias("first_batch"),
+            "spec_id", "a_pt_id", "b_pt_id", F.greatest("a_batch_id", "b_batch_id").alias("first_batch")
         ).write.mode("overwrite").parquet(f"{pairs_data}/commit={name}")
         touch(spark, f"{log}/{name}")
         made += 1

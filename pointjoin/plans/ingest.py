@@ -76,13 +76,21 @@ def export_layer_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
 DEFAULT_ROWS_PER_COMMIT = 5_000_000
 
 
-def _commit_ranges(batch_rows: list[tuple[int, int]], rows_per_commit: int, batches_per_commit: int | None):
-    """Group consecutive batch ids into commits under a row or batch budget."""
-    ranges, cur, rows = [], [], 0
+def _commit_ranges(batch_rows: list[tuple[int, int]], rows_per_commit: int, batches_per_commit: int | None, held: int | None = None):
+    """Group consecutive batch ids into commits under a row or batch budget.
+
+    With `held`, the number of rows that the table has already, a commit may
+    also take as many rows as there are before it.  Where each commit reads
+    the whole table, a long backlog then costs in proportion to its rows.
+    """
+    ranges, cur, rows, budget = [], [], 0, max(rows_per_commit, held or 0)
     for b, n in batch_rows:
-        full = (batches_per_commit and len(cur) >= batches_per_commit) or (cur and rows + n > rows_per_commit)
+        full = (batches_per_commit and len(cur) >= batches_per_commit) or (cur and rows + n > budget)
         if full:
             ranges.append((cur[0], cur[-1]))
+            if held is not None:
+                held += rows
+                budget = max(rows_per_commit, held)
             cur, rows = [], 0
         cur.append(b)
         rows += n
