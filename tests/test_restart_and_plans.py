@@ -88,6 +88,7 @@ def test_restarted_pair_counts_match_those_of_one_run(spark, small, out_dir):
     points.where("NOT coalesce(pt_id % 2 = 0 AND abs(x) < 20, false)").coalesce(1).write.mode("append").parquet(f"{folder}/plane_points.parquet")
     got = streams.stream_pair_counts(spark, folder, f"{out_dir}/counts").collect()
     assert bag(got) == bag(pairs.pair_counts(spark, small).select("spec_id", "pair_count").collect())
+    assert not os.path.exists(f"{out_dir}/counts/_checkpoints/counts/state")  # no state store holds the points
 
 
 def test_resume_with_only_a_request_without_pairs_left(spark, small, out_dir):
@@ -148,6 +149,30 @@ def test_join_plan_has_no_cross_product_or_python(spark):
             assert bad not in plan
 
 
+def test_splitting_crowded_cells_moves_no_copy_twice(spark):
+    a = spark.range(100).selectExpr("id", "cast(id as double) as x", "cast(id % 7 as double) as y")
+    plan = _plan(distance_join(a, a, 1.5, id_col="id", hot_rows=10))
+    assert plan.count("SortMergeJoin") - plan.count("FullOuter") <= 1
+
+
+def test_a_backlog_is_merged_in_growing_commits():
+    ranges = ingest._commit_ranges([(k, 10) for k in range(1000)], 20, None, 0)
+    assert ranges[0] == (0, 1) and len(ranges) < 12
+    assert [k for first, last in ranges for k in range(first, last + 1)] == list(range(1000))
+
+
+def test_points_are_not_shuffled_by_box(spark):
+    from pointjoin.plans.boxes import matches_by_levels
+
+    points = spark.range(100).selectExpr("id AS pt_id", "'a' AS layer", "id / 10 AS x", "id % 10 / 1 AS y")
+    # The last box spans all doubles, whose width is infinite.
+    edges = [(1, "a", 0.0, 0.5, 0.0, 9.0), (2, "a", 3.0, 3.0, 0.0, 0.0), (3, "a", -1.7e308, 1.7e308, -1e9, float("inf")), (4, "a", 1.0, 0.0, 0.0, 1.0)]
+    boxes = spark.createDataFrame(edges, "box_id long, layer string, xmin double, xmax double, ymin double, ymax double")
+    found = matches_by_levels(points, boxes)
+    assert "SortMergeJoin" not in _plan(found) and "ShuffledHashJoin" not in _plan(found)
+    assert {r.box_id: r["count"] for r in found.groupBy("box_id").count().collect()} == {1: 6, 2: 1, 3: 100}
+
+
 def test_archive_join_reads_only_needed_columns(spark, small):
     plan = _plan(pairs.distance_join_grid(spark, small))
     assert "note" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
