@@ -140,3 +140,21 @@ def test_box_store_reads_few_files(spark, data_root, tables, out_dir):
     assert len(shapes.files_meeting(spark, store, layer, box)) <= 6
     read = re.search(r"PartitionFilters: \[.*?\]", found._jdf.queryExecution().toString())[0]
     assert "layer" in read and "file" in read
+
+
+def test_search_of_many_locations_takes_little_memory():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    def places(n, first):
+        at = np.random.default_rng(first).random((2, n))
+        return pa.table({"x": at[0], "y": at[1], "node": np.arange(first, first + n), "weight": np.ones(n, np.int64)})
+
+    asking, tile = places(20_000, 0), places(50, 10_000)
+    tracemalloc.start()
+    found = nearest._search(asking, tile, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 20_000 and peak < 20_000 * 400
