@@ -173,6 +173,15 @@ def test_points_are_not_shuffled_by_box(spark):
     assert {r.box_id: r["count"] for r in found.groupBy("box_id").count().collect()} == {1: 6, 2: 1, 3: 100}
 
 
+def test_streamed_points_meet_boxes_by_cell(spark, small, out_dir, capsys):
+    edges = [(1, "uni_a", -1e9, 1e9, -1e9, 1e9), (2, "uni_a", 200.0, 300.0, 0.0, 1.0)]
+    boxes = spark.createDataFrame(edges, "box_id long, layer string, xmin double, xmax double, ymin double, ymax double")
+    query = streams.box_alerts_query(streams.point_stream(spark, f"{small}/plane_points.parquet"), boxes, out_dir)
+    query.awaitTermination()
+    query.explain()
+    assert "gx#" in capsys.readouterr().out
+
+
 def test_archive_join_reads_only_needed_columns(spark, small):
     plan = _plan(pairs.distance_join_grid(spark, small))
     assert "note" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
