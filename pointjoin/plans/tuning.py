@@ -102,7 +102,7 @@ def choose_join_method(spark: SparkSession, folder: str, seed: int = 0) -> DataF
             rows.append(joinops.grid_param_row(key, float(s["eps"]), sa, sb, gx, gy))
         else:
             rows.append(
-                joinops.kd_param_row(key, float(s["eps"]), sa, sb, splits[(spec_id, depth)], depth, joinplans.defining(req, s))
+                joinops.kd_param_row(key, float(s["eps"]), splits[(spec_id, depth)], depth)
             )
     params = spark.createDataFrame(rows, joinops.PARAM_SCHEMA)
     keys = spark.createDataFrame([(c[0], c[1]) for c in cands], "key long, spec_id long")

@@ -4,11 +4,12 @@ import math
 import statistics
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pointjoin import distance_join
-from pointjoin.operators.join import may_match, number_copies, shared_extent
+from pointjoin.operators.join import fine_width, may_match, number_copies, shared_extent, thin_width
 from pointjoin.plans import cells, ingest, joins, layers, pairs
 from pointjoin.sources.tables import read_table
 from tests.helpers import bag, brute_pairs
@@ -92,3 +93,21 @@ def test_identical_rows_get_keys_of_their_own(spark):
     rows = spark.createDataFrame([(1.0, 2.0)] * 60 + [(None, 2.0)] * 2, "x double, y double")
     assert number_copies(rows).distinct().count() == 62
     assert distance_join(rows, rows, 0.5, hot_rows=10).count() == 3600
+
+
+def test_neighbours_are_counted_where_the_join_found_them(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joins.neighbour_counts(pairs.requests(spark, small))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan.split("SortMergeJoin")[0]
+
+
+def test_sub_cells_are_wide_where_points_lie_thinly():
+    rng = np.random.default_rng(0)
+    a, b = rng.random((2, 2000, 2)) * 100
+    assert thin_width(0.001, a, b, 2000, 2000) > 100 * fine_width(0.001)
+    assert thin_width(5.0, a, b, 2_000_000, 2_000_000) == fine_width(5.0)
+    assert thin_width(0.0, a, b, 2000, 2000) == fine_width(0.0)
