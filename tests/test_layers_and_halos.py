@@ -111,3 +111,9 @@ def test_sub_cells_are_wide_where_points_lie_thinly():
     assert thin_width(0.001, a, b, 2000, 2000) > 100 * fine_width(0.001)
     assert thin_width(5.0, a, b, 2_000_000, 2_000_000) == fine_width(5.0)
     assert thin_width(0.0, a, b, 2000, 2000) == fine_width(0.0)
+
+
+def test_notes_are_not_copied_to_cells(spark, small):
+    plan = pairs.distance_join_with_payload(spark, small)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    copied = [below for line, below in zip(plan, plan[1:], strict=False) if "Generate explode" in line]
+    assert copied and not any("note" in rows for rows in copied)
