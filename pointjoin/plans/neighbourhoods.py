@@ -31,13 +31,13 @@ def near_locations(req: joinplans.JoinRequests, a: DataFrame, b: DataFrame) -> D
     """(spec_id, u, v, d2, u_weight, v_weight) for the locations u of `a` and v of `b` within each request's radius."""
 
     def rows(spots: DataFrame) -> DataFrame:
-        return spots.select("spec_id", "x", "y", F.xxhash64("node").alias("_hid"), "node", "weight", F.col("x").alias("at_x"), F.col("y").alias("at_y"))
+        return spots.select("spec_id", "x", "y", F.xxhash64("node").alias("_hid"), "node", "weight")
 
-    columns = ["node", "weight", "at_x", "at_y"]
+    columns = ["x", "y", "node", "weight"]
     near = pair_rows(rows(a), rows(b), joinplans.param_table(req, "grid"), columns, columns, methods=["grid"])
     return near.select(
         "spec_id", F.col("a_node").alias("u"), F.col("b_node").alias("v"),
-        squared_distance("a_at_x", "a_at_y", "b_at_x", "b_at_y").alias("d2"), F.col("a_weight").alias("u_weight"), F.col("b_weight").alias("v_weight"),
+        squared_distance("a_x", "a_y", "b_x", "b_y").alias("d2"), F.col("a_weight").alias("u_weight"), F.col("b_weight").alias("v_weight"),
     )
 
 
@@ -120,7 +120,7 @@ def closest_first(near: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
     """Match points one to one by going through all pairs by distance, ties by both ids.
 
     `near` has the pairs of near locations, `a` and `b` the numbered points of
-    each.  A pair that comes before all others of both its ends is matched at
+    each side's crowded ones, others may be missing.  A pair that comes before all others of both its ends is matched at
     once, whatever happens elsewhere, so each round settles all such pairs.
     Points of one location are taken in the order of their ids; two locations
     without rivals at their distance are matched as a whole.  Returns
@@ -163,25 +163,38 @@ def closest_first(near: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
+def crowds_in_reach(points: DataFrame, spots: DataFrame, near: DataFrame, end: str) -> DataFrame:
+    """(spec_id, pt_id, x, y): the points of locations that hold several and are the `end` ('u' or 'v') of a near pair."""
+    met = near.where(F.col(f"{end}_weight") > 1).select("spec_id", F.col(end).alias("node")).distinct()
+    crowds = stored(spots.where("weight > 1").join(met, ["spec_id", "node"]).select("spec_id", "layer", "x", "y"), "crowds")
+    return stored(points.join(crowds, ["layer", "x", "y"]).select("spec_id", "pt_id", "x", "y"), "crowded")
+
+
 def match_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Match the points of two layers one to one, closest first, within each request's radius.
 
     One row per point of either layer; a point without a partner has nulls.
+    Locations are merged once for each layer, and only the points of crowded
+    ones in reach of the other layer are numbered.
     """
     req = requests(spark, folder, lambda s: s["layer_a"] != s["layer_b"])
-    (a, a_spots), (b, b_spots) = (_numbered(side_points(req, which)) for which in ("a", "b"))
-    matches = closest_first(near_locations(req, a_spots, b_spots), a, b)
-    a_id = a.select("spec_id", F.col("node").alias("u"), F.col("nth").alias("a_nth"), F.col("pt_id").alias("a_id"))
-    b_id = b.select("spec_id", F.col("node").alias("v"), F.col("nth").alias("b_nth"), F.col("pt_id").alias("b_id"))
-    found = stored(matches.join(a_id, ["spec_id", "u", "a_nth"]).join(b_id, ["spec_id", "v", "b_nth"]).select("spec_id", "a_id", "b_id", "d2"), "matches")
-
-    def report(points: DataFrame, side: str, own: str, other: str) -> DataFrame:
-        partners = found.select("spec_id", F.col(own).alias("pt_id"), F.col(other).alias("partner"), "d2")
-        return points.select("spec_id", "pt_id").join(partners, ["spec_id", "pt_id"], "left").select(
-            "spec_id", "pt_id", F.lit(side).alias("side"), "partner", "d2"
-        )
-
-    return report(a, "a", "a_id", "b_id").unionByName(report(b, "b", "b_id", "a_id"))
+    located = replace(req, points=stored(merge_locations(req.points, ["layer"]), "locations"))
+    spots = [joinplans.near_other_layer(req, located.side(which), 1.0) for which in ("a", "b")]
+    near = stored(near_locations(req, *spots), "near")
+    crowds = [_numbered(crowds_in_reach(req.points, s, near, end))[0] for s, end in zip(spots, "uv", strict=True)]
+    found = closest_first(near, *crowds)
+    for points, end, side in zip(crowds, "uv", "ab", strict=True):
+        ids = points.select("spec_id", F.col("node").alias(end), F.col("nth").alias(f"{side}_nth"), "pt_id")
+        # A location is named by its smallest pt_id, which is the only one where no crowd is.
+        found = found.join(ids, ["spec_id", end, f"{side}_nth"], "left").withColumn(f"{side}_id", F.coalesce("pt_id", end)).drop("pt_id")
+    found = stored(found.select("spec_id", "a_id", "b_id", "d2"), "matches")
+
+    def report(side: str, other: str) -> DataFrame:
+        partners = found.select("spec_id", F.col(f"{side}_id").alias("pt_id"), F.col(f"{other}_id").alias("partner"), "d2")
+        points = req.side(side, ["pt_id", "layer"]).select("spec_id", "pt_id")
+        return points.join(partners, ["spec_id", "pt_id"], "left").select("spec_id", "pt_id", F.lit(side).alias("side"), "partner", "d2")
+
+    return report("a", "b").unionByName(report("b", "a"))
 
 
 def layer_offset(spark: SparkSession, folder: str, steps: int = 5) -> DataFrame:

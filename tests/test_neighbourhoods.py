@@ -105,6 +105,19 @@ def test_crowded_locations_are_matched_by_id(spark):
     assert {(ids[0][r.u, r.a_nth], ids[1][r.v, r.b_nth]) for r in got} == want and len(got) == len(want)
 
 
+def test_only_crowds_in_reach_of_the_other_layer_are_numbered(spark, small, monkeypatch):
+    """Points with a place of their own and crowds far from the other layer need no numbers to be matched."""
+    numbered, number = [], neighbourhoods._numbered
+    monkeypatch.setattr(neighbourhoods, "_numbered", lambda points: numbered.append(points) or number(points))
+    neighbourhoods.match_layers(spark, small)
+    crowded = """SELECT s.spec_id, s.pt_id FROM (SELECT v.spec_id, c.*, count(*) OVER (PARTITION BY v.spec_id, x, y) AS n
+        FROM valid v JOIN clean c ON c.layer = v.layer_{0} WHERE layer_a <> layer_b) s
+      WHERE n > 1 AND EXISTS (SELECT 1 FROM pairs p WHERE p.spec_id = s.spec_id AND p.{0}_pt_id = s.pt_id)"""
+    for points, side in zip(numbered, "ab", strict=True):
+        want = query(small, f"WITH {PAIRS_CTE} {crowded.format(side)}")
+        assert sorted((r.spec_id, r.pt_id) for r in points.collect()) == sorted(want)
+
+
 @TABLE_SETS
 def test_hot_spots_match_points_dealt_one_by_one(spark, data_root, tables):
     folder = os.path.join(data_root, tables)
