@@ -273,6 +273,14 @@ def test_large_nodes_are_split_like_small_ones(spark, monkeypatch):
     assert kd.fit_splits(points, {0: 7}, exact=True) == whole
 
 
+def test_a_layer_that_fits_a_task_is_not_split_level_by_level(spark, monkeypatch):
+    from pointjoin.operators import kd
+
+    monkeypatch.setattr(kd, "select_rank", None)
+    points = spark.range(300_000).selectExpr("0 AS spec_id", "id AS pt_id", "cast(id AS double) AS x", "cast(-id AS double) AS y")
+    assert kd.fit_splits(points, {0: 2}, exact=True) == {0: [149_999.0, -75_000.0, -225_000.0]}
+
+
 def test_trees_do_not_depend_on_the_number_of_tasks(spark):
     from pointjoin.operators.kd import fit_splits
 
