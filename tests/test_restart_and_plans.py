@@ -155,6 +155,25 @@ def test_splitting_crowded_cells_moves_no_copy_twice(spark):
     assert plan.count("SortMergeJoin") - plan.count("FullOuter") <= 1
 
 
+def test_methods_that_agree_are_compared_without_joining_their_pairs(spark, small):
+    assert "FullOuter" not in _plan(pairs.method_agreement_check(spark, small))
+
+
+def test_pairs_that_one_method_misses_are_counted(spark, small, monkeypatch):
+    find = pairs.joinplans.pairs
+    spec = next(s["spec_id"] for s in pairs.requests(spark, small).specs if s["layer_a"] == s["layer_b"])
+
+    def forgetful(req, method=None, **kw):
+        found = find(req, method=method, **kw)
+        return found.where(f"spec_id <> {spec} OR a_pt_id <> b_pt_id") if method == "kd" else found
+
+    monkeypatch.setattr(pairs.joinplans, "pairs", forgetful)
+    got = {r.spec_id: r for r in pairs.method_agreement_check(spark, small).collect()}
+    missed = got[spec].grid_pairs - got[spec].kd_pairs
+    assert missed > 0
+    assert {k: (r.only_grid, r.only_kd) for k, r in got.items()} == {k: (missed if k == spec else 0, 0) for k in got}
+
+
 def test_a_backlog_is_merged_in_growing_commits():
     ranges = ingest._commit_ranges([(k, 10) for k in range(1000)], 20, None, 0)
     assert ranges[0] == (0, 1) and len(ranges) < 12
