@@ -113,7 +113,11 @@ class QualityModel:
 
 
 def _add_up(rows: DataFrame, terms, shape: tuple[int, ...]) -> np.ndarray:
-    """Sum of terms(fold, label, statistics) over all rows; each of a few partitions sends its own sum."""
+    """Sum of terms(fold, label, statistics) over all rows.
+
+    Each of a few partitions adds up its own rows and one task adds up their
+    sums, so the driver gets a single one.
+    """
 
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
@@ -122,7 +126,16 @@ def _add_up(rows: DataFrame, terms, shape: tuple[int, ...]) -> np.ndarray:
                 total += terms(batch["fold"].to_numpy(), batch["label"].to_numpy(), _matrix(batch["statistics"]))
         yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
 
-    sums = rows.coalesce(8).mapInArrow(partition_sum, "total binary").collect()
+    def sum_of_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            for part in batch["total"]:
+                total += np.frombuffer(part.as_py()).reshape(shape)
+        yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
+
+    parts = rows.coalesce(8).mapInArrow(partition_sum, "total binary").repartition(1)
+    # Sorted, so that a rerun adds them up in the same order.
+    sums = parts.sortWithinPartitions("total").mapInArrow(sum_of_sums, "total binary").collect()
     return sum((np.frombuffer(r["total"]).reshape(shape) for r in sums), np.zeros(shape))
 
 

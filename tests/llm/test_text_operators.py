@@ -369,6 +369,14 @@ def test_shards_keep_equal_texts_together_and_number_their_rows(spark):
     assert max(sums) < 1.3 * min(sums)
 
 
+def test_the_driver_gets_one_sum_of_all_partitions(spark, monkeypatch):
+    rows = spark.range(0, 100, 1, 8).selectExpr("0 AS fold", "1D AS label", "array(cast(id AS double), 1D) AS statistics")
+    collect, collected = type(rows).collect, []
+    monkeypatch.setattr(type(rows), "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    assert quality._add_up(rows, lambda fold, label, x: x.sum(0), (2,)).tolist() == [4950, 100]
+    assert [len(c) for c in collected] == [1]
+
+
 def test_quality_scores_separate_held_out_texts(spark):
     rng = random.Random(10)
     good = [". ".join(sentence(rng, rng.randint(5, 12)).capitalize() for _ in range(12)) for _ in range(150)]
