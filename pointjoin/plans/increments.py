@@ -5,7 +5,7 @@ commit (see `pointjoin.plans.ingest.incremental_load`).  A commit that finds
 more batches waiting takes as many rows as the table holds, so that reading
 the table again in each commit stays in proportion to the rows merged.  For commit C the
 new clean points are joined against the old and new points of the other
-side (new A with all B, old A with new B), so every pair is produced in
+side (all A with new B, new A with old B), so every pair is produced in
 the one commit where its later point arrives, and is appended to the pair
 table in C's own folder.  A marker per commit records progress; a restart
 skips recorded commits, and a retried commit overwrites its own folders.

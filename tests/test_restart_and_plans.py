@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pointjoin import distance_join
-from pointjoin.plans import cells, hygiene, ingest, neighbourhoods, pairs, runs, shapes, synthetic
+from pointjoin.plans import cells, hygiene, ingest, joins, neighbourhoods, pairs, runs, shapes, synthetic
 from pointjoin.plans.increments import merge_pairs
 from pointjoin.sources.tables import read_table
 from pointjoin.streaming import jobs as streams
@@ -37,6 +37,16 @@ def test_pair_merge_resumes_to_the_same_pairs(spark, small, out_dir):
     assert bag(got) == bag(want)
 
 
+def test_pairs_with_new_points_copy_only_new_points(spark, small):
+    req = pairs.requests(spark, small)
+    parts = joins.new_pairs(req, req.points.where("pt_id % 3 = 0"), req.points.where("pt_id % 3 <> 0"))
+    for part in parts:
+        copied = part.b_points if part.copied == "b" else part.points
+        assert copied.where("pt_id % 3 <> 0").isEmpty()
+    got = [r for part in parts for r in joins.pairs(part).select(*joins.PAIR_COLUMNS).collect()]
+    assert bag(got) == bag(joins.pairs(req).where("a_pt_id % 3 = 0 OR b_pt_id % 3 = 0").select(*joins.PAIR_COLUMNS).collect())
+
+
 def test_run_join_specs_skips_finished_requests(spark, small, out_dir):
     first = {r.spec_id: r.pair_count for r in runs.run_join_specs(spark, small, out_dir).collect()}
     runs_before = os.listdir(f"{out_dir}/runs")
