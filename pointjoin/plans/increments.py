@@ -74,7 +74,8 @@ def merge_pairs(
             f"{points_data}/commit={name}"
         )
         pts = spark.read.parquet(points_data).where(F.col("commit") <= F.lit(name))
-        req = joinplans.JoinRequests(spark, specs, pts, layer_summary(pts.select("layer", "x", "y")))
+        stats = layer_summary(pts.select("layer", "x", "y"))
+        req = joinplans.JoinRequests(spark, specs, pts, stats, spots=joinplans.layer_spots(pts, stats))
         is_new, params = F.col("commit") == F.lit(name), joinplans.param_table(req)
         parts = joinplans.new_pairs(req, pts.where(is_new), pts.where(~is_new) if held or made else None)
         fresh = reduce(DataFrame.unionByName, [joinplans.pairs(part, columns=["pt_id", "batch_id"], params=params) for part in parts])

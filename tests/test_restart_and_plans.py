@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pointjoin import distance_join
+from pointjoin.operators.join import fine_width
 from pointjoin.plans import cells, hygiene, ingest, joins, neighbourhoods, pairs, runs, shapes, synthetic
 from pointjoin.plans.increments import merge_pairs
 from pointjoin.sources.tables import read_table
@@ -47,6 +48,13 @@ def test_pairs_with_new_points_copy_only_new_points(spark, small):
     assert bag(got) == bag(joins.pairs(req).where("a_pt_id % 3 = 0 OR b_pt_id % 3 = 0").select(*joins.PAIR_COLUMNS).collect())
 
 
+def test_pair_merge_widens_cells_where_points_lie_thinly(spark, small, out_dir, monkeypatch):
+    made, param_table = [], joins.param_table
+    monkeypatch.setattr(joins, "param_table", lambda req: made.append(param_table(req)) or made[-1])
+    merge_pairs(spark, small, out_dir)
+    assert any(r["g"] > fine_width(r["eps"]) for table in made for r in table.collect())
+
+
 def test_run_join_specs_skips_finished_requests(spark, small, out_dir):
     first = {r.spec_id: r.pair_count for r in runs.run_join_specs(spark, small, out_dir).collect()}
     runs_before = os.listdir(f"{out_dir}/runs")
