method_agreement_check: find the tree cell of a layer_a point once

Symptom: Joins by median splits spent much of their time finding the cells of points.
Evidence: The plan walked down the tree twice for each layer_a point: once to drop null cells before the join, which do not occur, and once for the cell itself.
Fix: The cell is marked as never null, so the join adds no such filter. All distance joins by median splits share this.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1555 -> 1549 s, shuffle 6.14 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.89 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 8214 -> 7970 s, shuffle 44.00 -> 44.33 GB, spill 0.00 -> 0.00 GB, read 33.93 -> 23.14 GB, longest task 90 -> 98 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1799 -> 1474 s, shuffle 6.13 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 3.89 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -226,7 +226,9 @@ def keyed(side_rows: DataFrame, params, side: str, methods=None) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     if side == "a":
         at = [F.when(F.col("eps") == 0, _same_value(v)).otherwise(_fine_cell(v)) for v in (x, y)]
-        return rows.withColumns({"_cell": _own_cell(methods), "_gx": at[0], "_gy": at[1]})
+        # No cell is null.  An inner join would compute each of them twice, to drop null keys first.
+        cell = F.coalesce(_own_cell(methods), F.lit(0).cast("long"))
+        return rows.withColumns({"_cell": cell, "_gx": at[0], "_gy": at[1]})
     # No array is empty.  `explode` would compute each of them twice, to filter the rows by its size first.
     return (
         rows.withColumn("_cell", F.explode_outer(coarse_cells(side, tuple(methods))))

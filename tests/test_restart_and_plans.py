@@ -48,6 +48,11 @@ def test_pairs_with_new_points_copy_only_new_points(spark, small):
     assert bag(got) == bag(joins.pairs(req).where("a_pt_id % 3 = 0 OR b_pt_id % 3 = 0").select(*joins.PAIR_COLUMNS).collect())
 
 
+def test_joins_find_the_tree_cell_of_a_point_once(spark, small):
+    plan = joins.pairs(pairs.requests(spark, small), method="kd")._jdf.queryExecution().optimizedPlan().toString()
+    assert "aggregate(" in plan and "isnotnull((aggregate(" not in plan
+
+
 def test_pair_merge_widens_cells_where_points_lie_thinly(spark, small, out_dir, monkeypatch):
     made, param_table = [], joins.param_table
     monkeypatch.setattr(joins, "param_table", lambda req: made.append(param_table(req)) or made[-1])
