@@ -247,6 +247,12 @@ KEYS = ["_gx", "_gy", "_cell", "spec_id"]
 HOT_SAMPLE_ROWS = 2000
 
 
+def in_hot_sample(hid: Column, hot_rows: int = DEFAULT_HOT_ROWS) -> Column:
+    """Whether the count of hot keys looks at the row with this key."""
+    q = HOT_SAMPLE_ROWS / float(hot_rows)
+    return uniform01(F.lit(0), hid, "hot") < F.lit(q) if q < 1.0 else F.lit(True)
+
+
 def _hot_keys(
     a_rows: DataFrame, b_rows: DataFrame, params, hot_rows: int, methods=None
 ) -> DataFrame:
@@ -255,11 +261,10 @@ def _hot_keys(
     Counted on a hashed sample of the rows (scaled back up), so detection
     reads the inputs but keys and shuffles only a small share of them.
     """
-    q = min(1.0, HOT_SAMPLE_ROWS / float(hot_rows))
-    scale = F.lit(1.0 / q)
+    scale = F.lit(max(1.0, float(hot_rows) / HOT_SAMPLE_ROWS))
 
     def counts(rows: DataFrame, side: str, name: str) -> DataFrame:
-        kept = rows.where(uniform01(F.lit(0), F.col("_hid"), "hot") < F.lit(q)) if q < 1.0 else rows
+        kept = rows.where(in_hot_sample(F.col("_hid"), hot_rows))
         return keyed(kept, params, side, methods).groupBy(*KEYS).agg((F.count(F.lit(1)) * scale).alias(name))
 
     ca, cb = counts(a_rows, "a", "_na"), counts(b_rows, "b", "_nb")
@@ -294,6 +299,7 @@ def near_rows(
     hot_rows: int = DEFAULT_HOT_ROWS,
     salt: bool = True,
     methods=None,
+    counted: tuple[DataFrame, DataFrame] | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """The join of both sides within each request's eps, and the columns that it spread the rows by.
 
@@ -301,13 +307,15 @@ def near_rows(
     partners in one task, so that grouping by the returned columns and the
     row's own key moves nothing again.  `apart` is a further condition
     on a_<a_cols> and b_<b_cols>.  x and y come as a_x, a_y, b_x and b_y.
+    `counted` has those rows of both sides that are `in_hot_sample`, and
+    maybe others, so that hot keys are found without reading all rows.
     """
     ak = keyed(a_rows, params, "a", methods)
     bk = keyed(b_rows, params, "b", methods)
     join_keys = list(KEYS)
     hot = None
     if salt:
-        found = _hot_keys(a_rows, b_rows, params, hot_rows, methods)
+        found = _hot_keys(*(counted or (a_rows, b_rows)), params, hot_rows, methods)
         few = found.collect()  # at most a few keys for every `hot_rows` rows
         hot = F.broadcast(a_rows.sparkSession.createDataFrame(few, found.schema)) if few else None
     if hot is not None:

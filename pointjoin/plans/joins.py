@@ -39,6 +39,7 @@ class JoinRequests:
     stats: dict
     b_points: DataFrame | None = None  # the points of layer_b, where they are not those of layer_a's table
     spots: dict | None = None  # (x, y) of a few points of each layer
+    sampled: DataFrame | None = None  # a small part of the points, from which the join's samples are taken
     copied: str = "b"  # the side whose points the join copies to every cell in reach, best the smaller one
 
     @property
@@ -75,13 +76,16 @@ def load_requests(
     where=None,
     payload: bool = False,
     keep: bool = False,
+    sample: bool = False,
 ) -> JoinRequests:
     """Validate requests and prepare the clean points of the layers they name.
 
     `where` optionally filters the valid request dicts (for example, only
     grid requests).  With `payload`, every plane_points column is carried.
     With `keep`, the clean points are stored, so that copies are dropped once
-    and not again by every step that reads the points.
+    and not again by every step that reads the points.  With `sample` too,
+    the points that joins of single points sample are stored apart, if any
+    layer is so large that its keys may need splitting.
     """
     specs = specops.valid_join_specs(join_specs, layers)
     if where is not None:
@@ -92,16 +96,32 @@ def load_requests(
     if keep:
         pts = stored(pts, "clean-points")
     stats = layer_summary(pts.select("layer", "x", "y")) if specs else {}
-    return JoinRequests(spark, specs, pts, stats, spots=layer_spots(pts, stats) if keep else None)
+    large = any(s["n"] > joinops.DEFAULT_HOT_ROWS for s in stats.values())
+    sampled = stored(sampled_points(pts, stats), "sampled-points") if keep and sample and large else None
+    spots = layer_spots(pts if sampled is None else sampled, stats) if keep else None
+    return JoinRequests(spark, specs, pts, stats, spots=spots, sampled=sampled)
+
+
+def _with_spot_share(points: DataFrame, stats: dict) -> DataFrame:
+    """Add `_share`, the share of the layer's points that are spots."""
+    shares = [(layer, SPOTS / s["n"]) for layer, s in stats.items() if s["n"]]
+    return points.join(F.broadcast(points.sparkSession.createDataFrame(shares, "layer string, _share double")), "layer")
 
 
 def layer_spots(points: DataFrame, stats: dict) -> dict:
     """(x, y) of about SPOTS points of each layer, picked by their pt_id."""
-    shares = [(layer, SPOTS / s["n"]) for layer, s in stats.items() if s["n"]]
-    table = points.sparkSession.createDataFrame(shares, "layer string, _share double")
-    picked = points.join(F.broadcast(table), "layer").where(sample_mask(1, "pt_id", F.col("_share"))).select("layer", "x", "y").toArrow()
+    picked = _with_spot_share(points, stats).where(sample_mask(1, "pt_id", F.col("_share"))).select("layer", "x", "y").toArrow()
     layers, at = np.array(picked["layer"].to_pylist()), np.stack([picked[c].to_numpy() for c in ("x", "y")], axis=1)
-    return {layer: at[layers == layer] for layer, _ in shares}
+    return {layer: at[layers == layer] for layer, s in stats.items() if s["n"]}
+
+
+def sampled_points(points: DataFrame, stats: dict) -> DataFrame:
+    """The points that are spots or in the sample for hot keys.
+
+    Both samples are picked by pt_id, so they are the same taken from here as from all points.
+    """
+    picked = sample_mask(1, "pt_id", F.col("_share")) | joinops.in_hot_sample(F.xxhash64("pt_id"))
+    return _with_spot_share(points, stats).where(picked).select(*points.columns)
 
 
 def cell_width(req: JoinRequests, spec: dict, eps: float) -> float:
@@ -199,7 +219,7 @@ def pairs(
     if params is None:
         params = param_table(req, method, eps_factor)
 
-    def side_rows(which: str) -> DataFrame:
+    def side_rows(which: str, req: JoinRequests = req) -> DataFrame:
         s = near_other_layer(req, req.side(which), eps_factor)
         if which == "a" and a_fraction is not None:
             frac = req.spark.createDataFrame(
@@ -208,9 +228,18 @@ def pairs(
             s = s.join(F.broadcast(frac), "spec_id").where(sample_mask(seed, "pt_id", F.col("_frac")))
         return _rows(s, *cols)
 
+    kw = _counted(req, side_rows, kw)
     return _joined(req, side_rows("a"), side_rows("b"), params, cols, _join_options(req, method, kw))
 
 
+def _counted(req: JoinRequests, side_rows, kw: dict) -> dict:
+    """`kw` with the sampled rows of both sides, if there are any and they suit the join."""
+    if req.sampled is None or req.b_points is not None or "hot_rows" in kw:
+        return kw
+    few = replace(req, points=req.sampled)
+    return {"counted": (side_rows("a", few), side_rows("b", few)), **kw}
+
+
 def _joined(req: JoinRequests, a: DataFrame, b: DataFrame, params: DataFrame, cols: list[str], options: dict) -> DataFrame:
     """spec_id plus a_<col> and b_<col> for the pairs of both sides, of which the join copies `req.copied`."""
     if req.copied == "b":

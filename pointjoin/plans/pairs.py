@@ -27,7 +27,7 @@ SWEEP_FACTORS = (0.5, 1.0, 2.0)
 HISTOGRAM_BANDS = 10
 
 
-def requests(spark: SparkSession, folder: str, where=None, payload: bool = False) -> joinplans.JoinRequests:
+def requests(spark: SparkSession, folder: str, where=None, payload: bool = False, sample: bool = False) -> joinplans.JoinRequests:
     """Valid join requests of the archive in `folder`, with their clean points."""
     return joinplans.load_requests(
         spark,
@@ -37,6 +37,7 @@ def requests(spark: SparkSession, folder: str, where=None, payload: bool = False
         where=where,
         payload=payload,
         keep=True,
+        sample=sample,
     )
 
 
@@ -223,7 +224,7 @@ def method_agreement_check(spark: SparkSession, folder: str) -> DataFrame:
     Sets are compared by count and digest.  Only where these differ are both
     sets joined, to count the pairs that one method alone has found.
     """
-    req = requests(spark, folder)
+    req = requests(spark, folder, sample=True)
     grid, kd = ({r["spec_id"]: r for r in pair_digest(joinplans.pairs(req, method=m)).collect()} for m in ("grid", "kd"))
     unlike = [s for s in req.specs if grid.get(s["spec_id"]) != kd.get(s["spec_id"])]
     alone = {r["spec_id"]: r for r in _found_by_one(replace(req, specs=unlike)).collect()} if unlike else {}

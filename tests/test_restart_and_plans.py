@@ -4,9 +4,11 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from pointjoin import distance_join
-from pointjoin.operators.join import fine_width
+from pointjoin.operators import join
+from pointjoin.operators.join import fine_width, in_hot_sample
 from pointjoin.plans import cells, hygiene, ingest, joins, neighbourhoods, pairs, runs, shapes, synthetic
 from pointjoin.plans.increments import merge_pairs
 from pointjoin.sources.tables import read_table
@@ -48,6 +50,17 @@ def test_pairs_with_new_points_copy_only_new_points(spark, small):
     assert bag(got) == bag(joins.pairs(req).where("a_pt_id % 3 = 0 OR b_pt_id % 3 = 0").select(*joins.PAIR_COLUMNS).collect())
 
 
+def test_joins_take_the_same_samples_from_stored_points(spark, small, monkeypatch):
+    monkeypatch.setattr(joins, "SPOTS", 20)
+    assert pairs.requests(spark, small, sample=True).sampled is None  # small layers need no count of hot keys
+    monkeypatch.setattr(join, "DEFAULT_HOT_ROWS", 10)
+    plain, apart = pairs.requests(spark, small), pairs.requests(spark, small, sample=True)
+    assert apart.sampled.count() < plain.points.count() / 2
+    assert {k: bag(v.tolist()) for k, v in apart.spots.items()} == {k: bag(v.tolist()) for k, v in plain.spots.items()}
+    hot = in_hot_sample(F.xxhash64("pt_id"))
+    assert bag(apart.sampled.where(hot).collect()) == bag(plain.points.where(hot).collect()) != []
+
+
 def test_joins_find_the_tree_cell_of_a_point_once(spark, small):
     plan = joins.pairs(pairs.requests(spark, small), method="kd")._jdf.queryExecution().optimizedPlan().toString()
     assert "aggregate(" in plan and "isnotnull((aggregate(" not in plan
