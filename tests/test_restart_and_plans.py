@@ -13,7 +13,7 @@ from pointjoin.plans import cells, hygiene, ingest, joins, neighbourhoods, pairs
 from pointjoin.plans.increments import merge_pairs
 from pointjoin.sources.tables import read_table
 from pointjoin.streaming import jobs as streams
-from tests.helpers import bag
+from tests.helpers import assert_matches_sql, bag
 
 
 def test_incremental_load_resumes_to_the_same_table(spark, small, out_dir):
@@ -61,6 +61,15 @@ def test_joins_take_the_same_samples_from_stored_points(spark, small, monkeypatc
     assert bag(apart.sampled.where(hot).collect()) == bag(plain.points.where(hot).collect()) != []
 
 
+def test_nearest_partners_count_hot_keys_on_the_sample(spark, small, monkeypatch):
+    counted, hot_keys = [], join._hot_keys
+    monkeypatch.setattr(join, "_hot_keys", lambda a, b, *rest: counted.extend([a, b]) or hot_keys(a, b, *rest))
+    monkeypatch.setattr(join, "DEFAULT_HOT_ROWS", 10)
+    got = pairs.nearest_within_eps(spark, small)
+    assert all("sampled-points" in file for rows in counted for file in rows.inputFiles()) and len(counted) == 2
+    assert_matches_sql(got, small, pairs.NEAREST_WITHIN_EPS_SQL)
+
+
 def test_joins_find_the_tree_cell_of_a_point_once(spark, small):
     plan = joins.pairs(pairs.requests(spark, small), method="kd")._jdf.queryExecution().optimizedPlan().toString()
     assert "aggregate(" in plan and "isnotnull((aggregate(" not in plan
